@@ -1,0 +1,41 @@
+"""Joins against per-file dimension tables, broadcast only behind a measured size bound."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) that is shipped to every executor; beyond it a shuffle join is used.
+DEFAULT_BROADCAST_MAX_ROWS = 200_000
+_CONF_KEY = "lakeload.broadcast.maxRows"
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    """Row limit for broadcasting, from the session option ``lakeload.broadcast.maxRows``."""
+    value = df.sparkSession.conf.get(_CONF_KEY, None)
+    return int(value) if value else DEFAULT_BROADCAST_MAX_ROWS
+
+
+def sized_broadcast(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Return ``dim`` marked for broadcast when a count proves it has at most ``max_rows`` rows.
+
+    The count is a cheap job over a narrow dimension (one row per landed file, per load, per
+    day). When the bound is exceeded the frame is returned unmarked, and Spark plans a
+    shuffle (sort-merge) join instead, so the broadcast never grows with the data.
+    """
+    limit = broadcast_limit(dim) if max_rows is None else max_rows
+    n = dim.limit(limit + 1).count()
+    return F.broadcast(dim) if n <= limit else dim
+
+
+def join_dimension(
+    fact: DataFrame,
+    dim: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    max_rows: int | None = None,
+) -> DataFrame:
+    """Join a large fact frame to a small dimension, broadcasting it only when proven small."""
+    return fact.join(sized_broadcast(dim, max_rows), on=on, how=how)
