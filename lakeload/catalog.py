@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from lakeload import workspace
+
 
 def quote_ident(name: str) -> str:
     """Backtick-quote a possibly qualified name: ``db.t`` becomes ```db`.`t```."""
@@ -68,7 +70,7 @@ def create_table(
     if properties:
         sql += " TBLPROPERTIES (" + ", ".join(f"{_sql_string(k)} = {_sql_string(v)}" for k, v in properties.items()) + ")"
     spark.sql(sql)
-    if partition_by and location:
+    if partition_by and location and workspace.path_exists(spark, location):
         discover_partitions(spark, name)
 
 

@@ -1,0 +1,59 @@
+"""Heavy-hitter sketch: the most frequent keys and their counts in one pass.
+
+Spark has built-in sketches for distinct counts and quantiles but none for frequent items, so
+this one runs as ``mapInPandas``: each task reduces its partition to at most ``counters``
+Misra-Gries counters (exact per-partition counts, then the standard decrement by the
+``counters + 1``-th largest count). The summaries of all tasks are merged by summing counts per
+key and reducing once more. Misra-Gries summaries are mergeable: every estimate is at most the
+true count and at least the true count minus ``N / (counters + 1)``, for ``N`` input rows.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+
+# Ship this module's task code by value, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _reduce(counts: pd.Series, counters: int) -> pd.Series:
+    """Keep the ``counters`` largest counts, each lowered by the next largest count."""
+    if len(counts) <= counters:
+        return counts
+    ordered = counts.sort_values(ascending=False, kind="mergesort")
+    cut = ordered.iloc[counters]
+    kept = ordered.iloc[:counters] - cut
+    return kept[kept > 0]
+
+
+def heavy_hitters(df: DataFrame, key: str, counters: int = 2000) -> DataFrame:
+    """``key, estimate`` for the keys that survive a merged Misra-Gries summary of ``df``."""
+    key_type = df.schema[key].dataType
+    schema = StructType([StructField(key, key_type), StructField("estimate", LongType())])
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = pd.Series(dtype="int64")
+        for batch in batches:
+            counts = batch[key].value_counts()
+            total = total.add(counts, fill_value=0).astype("int64")
+            total = _reduce(total, counters)
+        yield pd.DataFrame({key: total.index.to_numpy(), "estimate": total.to_numpy(dtype="int64")})
+
+    partial = df.select(key).mapInPandas(summarise, schema)
+    merged = partial.groupBy(key).agg(F.sum("estimate").alias("estimate"))
+    # Final reduction: subtract the (counters + 1)-th largest merged count, as Misra-Gries does.
+    # The merged summary holds at most counters x tasks rows; only one number returns to the driver.
+    top = merged.orderBy(F.col("estimate").desc()).limit(counters + 1).agg(
+        F.count(F.lit(1)).alias("n"), F.min("estimate").alias("smallest")
+    ).first()
+    cut = top["smallest"] if top["n"] > counters else 0
+    out = merged.select(key, (F.col("estimate") - F.lit(cut)).alias("estimate"))
+    return out.where(F.col("estimate") > 0)

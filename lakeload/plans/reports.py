@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.functions.conform import TARGET_COLUMNS
+from lakeload.functions.dates import utc_date
 from lakeload.operators.joins import sized_broadcast
+from lakeload.operators.sketches import heavy_hitters
 from lakeload.plans import ingest
 from lakeload.sources.csv_text import csv_records
 from lakeload.sources.json_text import CORRUPT, json_records
@@ -107,7 +109,7 @@ def reconcile_declared_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_files(zone: LandingZone) -> DataFrame:
-    arrival_day = F.to_date(F.col("arrived_ts"))
+    arrival_day = utc_date(F.col("arrived_ts"))
     return zone.files().where(arrival_day > F.col("drop_date")).select(
         "file_id",
         F.col("format").alias("source_system"),
@@ -196,3 +198,96 @@ SELECT count(*) AS keys, avg(n) AS mean_rows, stddev_samp(n) AS stddev_rows,
        (SELECT customer_id FROM g ORDER BY n DESC, customer_id ASC NULLS FIRST LIMIT 1) AS top_key
 FROM g
 """
+
+
+# --- the consolidated and daily tables -----------------------------------------------------
+
+
+def count_table_rows(spark: SparkSession, source_dir: str, load_date: dt.date | str | None = None) -> DataFrame:
+    """Consolidate the sources, then count the consolidated table's rows."""
+    table = ingest.consolidate_sources(spark, source_dir, load_date)
+    return table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(ingest.CONSOLIDATED_TABLE).alias("table_name"), "rows")
+
+
+def cross_source_overlap(spark: SparkSession, source_dir: str, load_date: dt.date | str | None = None) -> DataFrame:
+    """How many customers arrive through each combination of sources.
+
+    Each customer's sources are folded into a bit mask with ``bit_or``, which is partially
+    aggregated, so the shuffle carries one small row per customer and map task.
+    """
+    rows = ingest.consolidated_rows(LandingZone(spark, source_dir), load_date).where(F.col("customer_id").isNotNull())
+    bit = F.when(F.col("source_system") == "csv", 1).when(F.col("source_system") == "json", 2).otherwise(4)
+    masks = rows.groupBy("customer_id").agg(F.bit_or(bit).alias("mask"))
+    names = F.concat_ws(
+        ",",
+        *[F.when(F.col("mask").bitwiseAND(b) > 0, F.lit(n)) for n, b in (("csv", 1), ("json", 2), ("parquet", 4))],
+    )
+    return masks.groupBy(names.alias("sources")).agg(F.count(F.lit(1)).alias("customers"))
+
+
+def audit_by_day(table: DataFrame) -> DataFrame:
+    """Per load day and source: rows, distinct customers, active rows and exact balance total."""
+    return table.groupBy("load_dt", "source_system").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.countDistinct("customer_id").alias("customers"),
+        F.count(F.when(F.col("is_active"), 1)).alias("active_rows"),
+        F.sum("amount").cast("decimal(28,2)").alias("amount_total"),
+    )
+
+
+def load_audit_of(table: DataFrame) -> DataFrame:
+    """Row count with the first and last load date of a loaded table."""
+    return table.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.min("load_dt").alias("first_load_dt"),
+        F.max("load_dt").alias("last_load_dt"),
+    )
+
+
+# --- sketches ------------------------------------------------------------------------------
+
+
+def approx_distinct_customers_by_day(spark: SparkSession, source_dir: str, exact_below: int = 1000) -> DataFrame:
+    """Estimated distinct customers per drop day of the Parquet drops.
+
+    A HyperLogLog++ sketch (``approx_count_distinct``, 1% relative error) is merged per day.
+    Days whose estimate is small get an exact count instead: those days have few distinct
+    customers by construction, so their exact pass is cheap however many rows they hold.
+    """
+    rows = LandingZone(spark, source_dir).drops("drop_date").where(F.col("customer_id").isNotNull())
+    est = rows.groupBy("drop_date").agg(F.approx_count_distinct("customer_id", 0.01).alias("estimate"))
+    small = sized_broadcast(est.where(F.col("estimate") <= exact_below).select("drop_date"))
+    exact = rows.join(small, "drop_date", "left_semi").groupBy("drop_date").agg(F.countDistinct("customer_id").alias("exact"))
+    all_days = LandingZone(spark, source_dir).drops("drop_date").select("drop_date").distinct()
+    return all_days.join(est, "drop_date", "left").join(exact, "drop_date", "left").select(
+        "drop_date", F.coalesce(F.col("exact"), F.col("estimate"), F.lit(0)).cast("double").alias("customers_estimate")
+    )
+
+
+def approx_amount_quantiles(
+    spark: SparkSession, source_dir: str, load_date: dt.date | str | None = None, accuracy: int = 10_000
+) -> DataFrame:
+    """Median, 90th and 99th percentile of cleaned balances per source, from a quantile sketch.
+
+    ``percentile_approx`` (a mergeable Greenwald-Khanna summary) returns values present in the
+    data with rank error at most ``1/accuracy``; no global sort is needed.
+    """
+    rows = ingest.consolidated_rows(LandingZone(spark, source_dir), load_date).where(F.col("amount").isNotNull())
+    q = F.percentile_approx(F.col("amount").cast("double"), [0.5, 0.9, 0.99], accuracy)
+    return rows.groupBy("source_system").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
+        "source_system", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")
+    )
+
+
+def approx_top_customers(spark: SparkSession, source_dir: str, k: int = 10, counters: int = 2000) -> DataFrame:
+    """The customers with the most drop rows, with estimated counts, from a heavy-hitter sketch.
+
+    See ``lakeload.operators.sketches.heavy_hitters``: each map task keeps ``counters`` Misra-Gries
+    counters and the summaries are merged, so every estimate is within ``N / (counters + 1)`` of
+    the exact count.
+    """
+    rows = LandingZone(spark, source_dir).table("customer_drops").where(F.col("customer_id").isNotNull())
+    hh = heavy_hitters(rows, "customer_id", counters)
+    return hh.orderBy(F.col("estimate").desc(), F.col("customer_id")).limit(k).select(
+        "customer_id", F.col("estimate").cast("double").alias("rows_estimate")
+    )

@@ -20,9 +20,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from lakeload import catalog
+from lakeload import catalog, workspace
 
 MODES = {"overwrite": "overwrite", "append": "append", "ignore": "ignore", "error": "errorifexists", "errorifexists": "errorifexists"}
 
@@ -43,15 +43,6 @@ def validate_partition_columns(df: DataFrame, partition_by: Sequence[str] | None
     return cols
 
 
-def _files_exist(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
-
-
 def write_table(
     df: DataFrame,
     table: str,
@@ -71,7 +62,7 @@ def write_table(
     save_mode = normalize_mode(mode)
     cols = validate_partition_columns(df, partition_by)
     exists = catalog.table_exists(spark, table)
-    if path is not None and not exists and save_mode in ("append", "ignore") and _files_exist(spark, path):
+    if path is not None and not exists and save_mode in ("append", "ignore") and workspace.has_data_files(spark, path):
         catalog.register_location(spark, table, path, format=format, partition_by=cols or None)
         exists = True
     if exists and save_mode == "append":

@@ -31,11 +31,19 @@ class LandingZone:
 
     spark: SparkSession
     root: str
+    only_files: tuple[int, ...] | None = None
     _frames: dict = field(default_factory=dict, repr=False)
 
+    def restricted(self, file_ids) -> "LandingZone":
+        """The same zone seen through a short list of file ids, pushed to every scan as IN."""
+        return LandingZone(self.spark, self.root, tuple(file_ids))
+
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
+            df = self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
+            if self.only_files is not None and "file_id" in df.columns:
+                df = df.where(F.col("file_id").isin(list(self.only_files)))
+            self._frames[name] = df
         return self._frames[name]
 
     def files(self) -> DataFrame:
