@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload import catalog, workspace
+from lakeload import catalog, sinks, workspace
 from lakeload.functions.conform import TARGET_COLUMNS
 from lakeload.operators.joins import sized_broadcast
 from lakeload.plans import ingest
@@ -87,23 +87,18 @@ def restartable_ingest(
         .collect()
     )
     chunks = [pending[i : i + files_per_job] for i in range(0, len(pending), files_per_job)]
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    try:
-        for n, chunk in enumerate(chunks):
-            if stop_after is not None and n >= stop_after:
-                if write_without_commit:
-                    _write_chunk(spark, zone, table, chunk, key)
-                raise Interrupted(f"stopped after {n} chunks")
-            _write_chunk(spark, zone, table, chunk, key)
-            spark.createDataFrame([(r.file_id,) for r in chunk], "file_id bigint").write.mode("append").parquet(commit_log)
-            log.info("committed %d files", len(chunk))
-    finally:
-        spark.conf.set(key, before)
+    for n, chunk in enumerate(chunks):
+        if stop_after is not None and n >= stop_after:
+            if write_without_commit:
+                _write_chunk(spark, zone, table, chunk)
+            raise Interrupted(f"stopped after {n} chunks")
+        _write_chunk(spark, zone, table, chunk)
+        spark.createDataFrame([(r.file_id,) for r in chunk], "file_id bigint").write.mode("append").parquet(commit_log)
+        log.info("committed %d files", len(chunk))
     return spark.table(table).select(*RESTART_COLUMNS)
 
 
-def _write_chunk(spark: SparkSession, zone: LandingZone, table: str, chunk: Sequence, key: str) -> None:
+def _write_chunk(spark: SparkSession, zone: LandingZone, table: str, chunk: Sequence) -> None:
     frames = []
     for fmt in FORMATS:
         ids = [r.file_id for r in chunk if r.format == fmt]
@@ -114,8 +109,7 @@ def _write_chunk(spark: SparkSession, zone: LandingZone, table: str, chunk: Sequ
     rows = frames[0]
     for f in frames[1:]:
         rows = rows.unionByName(f)
-    spark.conf.set(key, "dynamic")
-    rows.select(*spark.table(table).columns).write.insertInto(table, overwrite=True)
+    sinks.replace_partitions(rows, table)
 
 
 def restart_interrupted_ingest(

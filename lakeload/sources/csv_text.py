@@ -13,11 +13,11 @@ huge file never lands in a single task. Only lines of multi-line records are reg
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.operators.joins import sized_broadcast
-from lakeload.operators.scan import prefix_aggregate
+from lakeload.operators.scan import DEFAULT_BLOCK_ROWS, prefix_aggregate
 
 # Java regular expressions for the dialect. Possessive quantifiers keep matching linear and
 # stack-safe on lines of several kilobytes.
@@ -51,6 +51,61 @@ def split_fields(text: Column) -> Column:
     return F.transform(raw, clean)
 
 
+def _quote_states(body: DataFrame, block_rows: int) -> DataFrame:
+    """Add ``starts_inside``: whether each line begins inside a quoted field.
+
+    Each line acts on the quote state as one of four functions: keep it (no quote), toggle it,
+    or force it outside/inside (``eo`` and ``ei`` are the end states from outside and inside).
+    The state at a line is the composition of all earlier lines' functions, computed exactly in
+    one two-level pass: inside each block of ``block_rows`` lines a window gives the toggle
+    parity and the last forcing line before each row; a table with one row per block composes
+    whole blocks in order; joining it back settles the rows that precede their block's first
+    forcing line. No group larger than one block is ever formed.
+    """
+    blk = F.floor(F.col("line_no") / F.lit(block_rows)).cast("bigint")
+    staged = body.select(
+        "*",
+        blk.alias("blk"),
+        (F.col("eo") & ~F.col("ei")).cast("int").alias("tog"),
+        (F.col("eo") == F.col("ei")).alias("forcing"),
+    )
+    w = Window.partitionBy("file_id", "blk").orderBy("line_no")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parity = staged.select(
+        "*",
+        (F.coalesce(F.sum("tog").over(before), F.lit(0)) % 2).cast("int").alias("p_before"),
+        (F.sum("tog").over(upto) % 2).cast("int").alias("p_upto"),
+    )
+    mark = F.when(F.col("forcing"), F.struct(F.col("line_no"), F.col("eo").cast("int").bitwiseXOR(F.col("p_before")).alias("q")))
+    local = parity.withColumn("mark", mark).select(
+        "*", F.max("mark").over(before).alias("last_force"), F.max("mark").over(upto).alias("last_force_upto")
+    )
+    ends = local.groupBy("file_id", "blk").agg(F.max_by(F.struct("p_upto", "last_force_upto"), F.col("line_no")).alias("e"))
+    blocks = ends.select(
+        "file_id",
+        "blk",
+        F.col("e.p_upto").alias("tog_b"),
+        F.col("e.last_force_upto").isNotNull().alias("forcing_b"),
+        F.col("e.last_force_upto.q").bitwiseXOR(F.col("e.p_upto")).alias("end_b"),
+    )
+    wb = Window.partitionBy("file_id").orderBy("blk")
+    tb_before = (F.coalesce(F.sum("tog_b").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2).cast("int")
+    tb_upto = (F.sum("tog_b").over(wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)) % 2).cast("int")
+    blocks = blocks.select("*", tb_before.alias("tb_before"), tb_upto.alias("tb_upto"))
+    mark_b = F.when(F.col("forcing_b"), F.struct(F.col("blk"), F.col("end_b").bitwiseXOR(F.col("tb_upto")).alias("q")))
+    blocks = blocks.withColumn("mark_b", mark_b).select(
+        "file_id",
+        "blk",
+        F.coalesce(F.max("mark_b").over(wb.rowsBetween(Window.unboundedPreceding, -1))["q"], F.lit(0))
+        .bitwiseXOR(F.col("tb_before"))
+        .alias("start_b"),
+    )
+    joined = local.join(blocks, ["file_id", "blk"], "inner")
+    state = F.when(F.col("last_force").isNotNull(), F.col("last_force.q")).otherwise(F.col("start_b")).bitwiseXOR(F.col("p_before"))
+    return joined.select("file_id", "line_no", "line", "eo", "ei", (state == 1).alias("starts_inside"))
+
+
 def csv_records(lines: DataFrame, block_rows: int | None = None) -> DataFrame:
     """Assemble records from ``(file_id, line_no, line)`` rows of CSV files.
 
@@ -58,7 +113,7 @@ def csv_records(lines: DataFrame, block_rows: int | None = None) -> DataFrame:
     line, ``fields`` its values in file order and ``header`` the file's column names. Blank lines
     between records are skipped; repeated records are kept.
     """
-    scan_opts = {} if block_rows is None else {"block_rows": block_rows}
+    block_rows = block_rows or DEFAULT_BLOCK_ROWS
     headers = lines.where(F.col("line_no") == 1).select(
         "file_id", split_fields(F.col("line")).alias("header")
     )
@@ -69,22 +124,16 @@ def csv_records(lines: DataFrame, block_rows: int | None = None) -> DataFrame:
         F.col("line").rlike(ENDS_QUOTED_FROM_OUTSIDE).alias("eo"),
         F.col("line").rlike(ENDS_QUOTED_FROM_INSIDE).alias("ei"),
     )
-    toggles = (F.col("eo") & ~F.col("ei")).cast("int")
-    body = prefix_aggregate(body, ["file_id"], "line_no", {"toggles": ("sum", toggles)}, **scan_opts)
-    parity = (F.col("toggles") % 2).cast("int")
-    is_const = F.col("eo") == F.col("ei")
-    const_mark = F.when(is_const, F.struct(F.col("line_no"), F.col("eo").cast("int").bitwiseXOR(parity).alias("q")))
-    body = prefix_aggregate(body, ["file_id"], "line_no", {"last_const": ("max", const_mark)}, **scan_opts)
-    in_quote = F.coalesce(F.col("last_const.q"), F.lit(0)).bitwiseXOR(parity) == 1
-    body = body.select(
+    body = _quote_states(body, block_rows).select(
         "file_id",
         "line_no",
         "line",
-        in_quote.alias("starts_inside"),
-        F.when(in_quote, F.col("ei")).otherwise(F.col("eo")).alias("ends_inside"),
+        "starts_inside",
+        F.when(F.col("starts_inside"), F.col("ei")).otherwise(F.col("eo")).alias("ends_inside"),
     )
     starts = ~F.col("starts_inside") & (F.col("line") != F.lit(""))
     single = body.where(starts & ~F.col("ends_inside")).select("file_id", "line_no", F.col("line").alias("text"))
+    # Lines of records that span several physical lines: a small share of all lines.
     multi = body.where((starts & F.col("ends_inside")) | F.col("starts_inside"))
     multi = prefix_aggregate(
         multi,
@@ -92,7 +141,7 @@ def csv_records(lines: DataFrame, block_rows: int | None = None) -> DataFrame:
         "line_no",
         {"record_start": ("max", F.when(~F.col("starts_inside"), F.col("line_no")))},
         inclusive=True,
-        **scan_opts,
+        block_rows=block_rows,
     ).where(F.col("record_start").isNotNull())
     joined = (
         multi.groupBy("file_id", "record_start")
