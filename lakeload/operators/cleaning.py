@@ -10,7 +10,7 @@ import datetime as dt
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -65,10 +65,10 @@ def cast_columns(df: DataFrame, cast_map: Mapping[str, str] | None) -> DataFrame
     types = dict((f.name, f.dataType) for f in df.schema.fields)
     for c, t in present.items():
         src = F.col(_quoted(c))
-        expr = conform_text(src, t) if isinstance(types[c], StringType) else src.try_cast(t.lower())
         try:
+            expr = conform_text(src, t) if isinstance(types[c], StringType) else src.try_cast(t.lower())
             df.select(expr.alias(c)).schema
-        except (AnalysisException, Exception) as exc:
+        except (AnalysisException, ParseException) as exc:
             log.warning("skipping cast of %s to %s: %s", c, t, str(exc).splitlines()[0])
             continue
         updates[c] = expr
