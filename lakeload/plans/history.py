@@ -156,6 +156,27 @@ def snapshot_changes(spark: SparkSession, source_dir: str, v1: int = 2, v2: int
     return snapshot_changes_of(snapshots(spark, source_dir), v1, v2)
 
 
+_IMAGE_COLUMNS_SQL = (
+    "customer_id, customer_name, email, phone, address, city, state, zip_code, country, "
+    "registration_date, is_active, amount"
+)
+
+# Changes between loads 2 and 4 (the defaults of ``snapshot_changes``), stated with set operations.
+SNAPSHOT_CHANGES_SQL = f"""
+WITH a AS (SELECT DISTINCT {_IMAGE_COLUMNS_SQL} FROM customer_snapshots WHERE load_id = 2 AND customer_id IS NOT NULL),
+     b AS (SELECT DISTINCT {_IMAGE_COLUMNS_SQL} FROM customer_snapshots WHERE load_id = 4 AND customer_id IS NOT NULL),
+     changed AS (
+       SELECT customer_id FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
+       UNION SELECT customer_id FROM (SELECT * FROM b EXCEPT SELECT * FROM a))
+SELECT *, 'delete' AS change_type FROM a WHERE customer_id NOT IN (SELECT customer_id FROM b)
+UNION ALL SELECT *, 'insert' FROM b WHERE customer_id NOT IN (SELECT customer_id FROM a)
+UNION ALL SELECT *, 'update_preimage' FROM a
+  WHERE customer_id IN (SELECT customer_id FROM b) AND customer_id IN (SELECT customer_id FROM changed)
+UNION ALL SELECT *, 'update_postimage' FROM b
+  WHERE customer_id IN (SELECT customer_id FROM a) AND customer_id IN (SELECT customer_id FROM changed)
+"""
+
+
 def consecutive_loads(snaps: DataFrame) -> DataFrame:
     """``(from_load, to_load)`` for each load and the load right before it."""
     loads = snaps.select("load_id").distinct()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lakeload import catalog, sinks, workspace
 from lakeload.functions.conform import DEFAULT_TRIM_COLUMNS, TARGET_COLUMNS, TARGET_TYPES
 from lakeload.operators.cleaning import Transform, add_load_date, standardize, trim_columns
-from lakeload.sources.csv_text import bind_by_header, csv_records
+from lakeload.sources.csv_text import bind_by_header, csv_records, landed_csv_records
 from lakeload.sources.json_text import CORRUPT, json_records
 from lakeload.sources.landing import FORMATS, LandingZone
 
@@ -43,13 +43,13 @@ def table_location(spark: SparkSession, database: str, table: str) -> str:
 
 def read_csv_as_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records of all landed CSV files, the twelve columns as written (``file_id, line_no`` key)."""
-    return bind_by_header(csv_records(LandingZone(spark, source_dir).lines("csv")), TARGET_COLUMNS)
+    return bind_by_header(landed_csv_records(LandingZone(spark, source_dir)), TARGET_COLUMNS)
 
 
 def raw_source(zone: LandingZone, fmt: str) -> DataFrame:
     """A source's records as its reader returns them, before any cleaning."""
     if fmt == "csv":
-        return bind_by_header(csv_records(zone.lines("csv")), TARGET_COLUMNS)
+        return bind_by_header(landed_csv_records(zone), TARGET_COLUMNS)
     if fmt == "json":
         return json_records(zone).select("file_id", "line_no", "element", *TARGET_COLUMNS, CORRUPT)
     if fmt == "parquet":
@@ -274,21 +274,30 @@ def path_day(path_col: str = "path") -> Column:
     return F.when(p.rlike(_DAY_FOLDER), text.try_cast("date"))
 
 
-def cleaned_drops_of_day(zone: LandingZone, day: dt.date) -> DataFrame:
-    """Cleaned rows of the Parquet files in one day's folder, stamped with that day.
+def drop_files_by_day(zone: LandingZone, day: dt.date | None = None) -> dict[dt.date, list[int]]:
+    """Parquet file ids per YYYY/MM/DD day folder (one listing query; a row per file)."""
+    files = zone.files_of("parquet").select("file_id", path_day().alias("day")).where(F.col("day").isNotNull())
+    if day is not None:
+        files = files.where(F.col("day") == F.lit(day))
+    out: dict[dt.date, list[int]] = {}
+    for r in files.collect():
+        out.setdefault(r.day, []).append(r.file_id)
+    return out
+
+
+def cleaned_drops_of_files(zone: LandingZone, file_ids: Sequence[int], load_date: dt.date) -> DataFrame:
+    """Cleaned rows of the given Parquet files, stamped with ``load_date``.
 
-    The day's file ids are a short list (files of one folder), so they are pushed to the
-    Parquet scan as an ``IN`` filter and only the matching row groups are read.
+    A day's file ids are a short list, so they are pushed to the Parquet scan as an ``IN``
+    filter and only the matching row groups are read.
     """
-    ids = [r.file_id for r in zone.files_of("parquet").where(path_day() == F.lit(day)).select("file_id").collect()]
-    drops = zone.table("customer_drops").where(F.col("file_id").isin(ids)) if ids else zone.table("customer_drops").limit(0)
-    return clean_source(drops, "parquet", day)
+    return clean_source(zone.restricted(file_ids).table("customer_drops"), "parquet", load_date)
 
 
-def append_day(spark: SparkSession, zone: LandingZone, day: dt.date, name: str, location: str | None) -> int:
+def append_day(zone: LandingZone, day: dt.date, file_ids: Sequence[int], name: str, location: str | None) -> int:
     """Append one day's cleaned drop into the table partitioned by ``load_dt``."""
     obs = Observation(f"day_{day}")
-    rows = cleaned_drops_of_day(zone, day).observe(obs, F.count(F.lit(1)).alias("rows"))
+    rows = cleaned_drops_of_files(zone, file_ids, day).observe(obs, F.count(F.lit(1)).alias("rows"))
     sinks.write_table(rows, name, "append", path=location, partition_by=["load_dt"])
     return (obs.get or {}).get("rows", 0)
 
@@ -306,8 +315,8 @@ def ingest_dated_drop(
     name = f"{database}.{table}"
     catalog.create_database(spark, database)
     zone = LandingZone(spark, source_dir)
-    if zone.files_of("parquet").where(path_day() == F.lit(day)).limit(1).count():
-        append_day(spark, zone, day, name, location or table_location(spark, database, table))
+    for d, ids in drop_files_by_day(zone, day).items():
+        append_day(zone, d, ids, name, location or table_location(spark, database, table))
     if not catalog.table_exists(spark, name):
         return clean_source(zone.table("customer_drops").limit(0), "parquet", day)
     return spark.table(name).where(F.col("load_dt") == F.lit(day))
@@ -328,10 +337,9 @@ def ingest_incremental_daily(
     name = f"{database}.{table}"
     catalog.create_database(spark, database)
     zone = LandingZone(spark, source_dir)
-    days = [r.d for r in zone.files_of("parquet").select(path_day().alias("d")).distinct().orderBy("d").collect() if r.d]
     loc = location or table_location(spark, database, table)
-    for day in days:
-        append_day(spark, zone, day, name, loc)
+    for day, ids in sorted(drop_files_by_day(zone).items()):
+        append_day(zone, day, ids, name, loc)
     if not catalog.table_exists(spark, name):
         return clean_source(zone.table("customer_drops").limit(0), "parquet", None)
     return spark.table(name)

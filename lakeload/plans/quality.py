@@ -16,7 +16,7 @@ from lakeload import catalog, sinks, workspace
 from lakeload.functions.conform import TARGET_COLUMNS, conform_text
 from lakeload.operators.joins import sized_broadcast
 from lakeload.plans import ingest
-from lakeload.sources.csv_text import bind_by_header, csv_records, split_fields
+from lakeload.sources.csv_text import bind_by_header, csv_records, landed_csv_records, split_fields
 from lakeload.sources.json_text import CORRUPT, json_records
 from lakeload.sources.landing import LandingZone
 
@@ -56,7 +56,7 @@ def accepted_file_ids(spark: SparkSession, source_dir: str, required: list[str]
 
 def malformed_csv_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """CSV records whose field count differs from their header's, as a lenient reader pads or cuts."""
-    recs = csv_records(LandingZone(spark, source_dir).lines("csv"))
+    recs = landed_csv_records(LandingZone(spark, source_dir))
     return recs.where(F.size("fields") != F.size("header")).select(
         "file_id",
         "line_no",
@@ -103,7 +103,7 @@ def _accepts(v: Column) -> dict[str, Column]:
 
 def infer_csv_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Column names (header order, first file first) and the narrowest type fitting every value."""
-    recs = csv_records(LandingZone(spark, source_dir).lines("csv"))
+    recs = landed_csv_records(LandingZone(spark, source_dir))
     cells = recs.select(
         "file_id",
         F.posexplode("header").alias("pos", "column_name"),
@@ -212,7 +212,7 @@ def infer_json_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _raw_text_sources(zone: LandingZone) -> DataFrame:
-    csv = bind_by_header(csv_records(zone.lines("csv")), TARGET_COLUMNS).select(F.lit("csv").alias("source"), *TARGET_COLUMNS)
+    csv = bind_by_header(landed_csv_records(zone), TARGET_COLUMNS).select(F.lit("csv").alias("source"), *TARGET_COLUMNS)
     js = json_records(zone).where(F.col(CORRUPT).isNull()).select(F.lit("json").alias("source"), *TARGET_COLUMNS)
     return csv.unionByName(js)
 
@@ -288,7 +288,7 @@ def validate_and_quarantine(
     same rows and every record lands in exactly one of the two tables.
     """
     zone = LandingZone(spark, source_dir)
-    recs = csv_records(zone.lines("csv"))
+    recs = landed_csv_records(zone)
     text = bind_by_header(recs, TARGET_COLUMNS, keep=("file_id", "line_no", "fields", "header"))
     cleaned = ingest.clean_source(text, "csv", load_date, keep=("file_id", "line_no"))
     tagged = text.select(

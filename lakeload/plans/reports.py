@@ -17,7 +17,7 @@ from lakeload.functions.dates import utc_date
 from lakeload.operators.joins import sized_broadcast
 from lakeload.operators.sketches import heavy_hitters
 from lakeload.plans import ingest
-from lakeload.sources.csv_text import csv_records
+from lakeload.sources.csv_text import csv_records, landed_csv_records
 from lakeload.sources.json_text import CORRUPT, json_records
 from lakeload.sources.landing import FORMATS, LandingZone
 
@@ -39,7 +39,7 @@ def records_per_file(zone: LandingZone) -> DataFrame:
         zone.lines("csv").select("file_id").unionByName(zone.lines("json").select("file_id"))
         .groupBy("file_id").agg(F.lit(True).alias("has_lines"))
     )
-    csv_counts = csv_records(zone.lines("csv")).groupBy("file_id").agg(
+    csv_counts = landed_csv_records(zone).groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n"), F.lit(0).cast("bigint").alias("bad")
     )
     json_counts = json_records(zone).groupBy("file_id").agg(

@@ -26,6 +26,26 @@ def trim_columns(spark: SparkSession, source_dir: str, columns: Sequence[str] =
     return cleaning.trim_columns(LandingZone(spark, source_dir).table("customer_drops"), columns)
 
 
+_DROP_COLUMNS_SQL = (
+    "file_id, customer_id, {customer_name}, {email}, {phone}, {address}, {city}, {state}, {zip_code}, "
+    "{country}, registration_date, is_active, amount, tags, updated_ts"
+)
+_TEXT_COLUMNS = ["customer_name", "email", "phone", "address", "city", "state", "zip_code", "country"]
+
+
+def _drops_sql(trimmed: Sequence[str]) -> str:
+    cols = {c: (f"trim({c}, ' ') AS {c}" if c in trimmed else c) for c in _TEXT_COLUMNS}
+    return f"SELECT {_DROP_COLUMNS_SQL.format(**cols)} FROM customer_drops"
+
+
+# The drops with the example trim list applied (only the two names the drops have).
+TRIM_COLUMNS_SQL = _drops_sql(["customer_name", "email"])
+# The drops with every top-level text column space-trimmed.
+TRIM_ALL_STRINGS_SQL = _drops_sql(_TEXT_COLUMNS)
+# The drops stamped with today's date.
+ADD_LOAD_DATE_SQL = "SELECT *, current_date AS load_dt FROM customer_drops"
+
+
 def trim_all_strings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Space-trim every top-level text column of the Parquet drops."""
     return cleaning.trim_all_strings(LandingZone(spark, source_dir).table("customer_drops"))

@@ -39,7 +39,8 @@ def split_fields(text: Column) -> Column:
 
     Unquoted and quoted empty fields are NULL; nothing is trimmed.
     """
-    raw = F.regexp_extract_all(text, F.lit(FIELD_SPLIT), 1)
+    # Text without a quote splits on commas directly; only quoted records need the regex.
+    raw = F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(FIELD_SPLIT), 1)).otherwise(F.split(text, ",", -1))
 
     def clean(f: Column) -> Column:
         inner = F.regexp_extract(f, _QUOTED_PARTS, 1)
@@ -106,14 +107,16 @@ def _quote_states(body: DataFrame, block_rows: int) -> DataFrame:
     return joined.select("file_id", "line_no", "line", "eo", "ei", (state == 1).alias("starts_inside"))
 
 
-def csv_records(lines: DataFrame, block_rows: int | None = None) -> DataFrame:
+def csv_records(lines: DataFrame, block_rows: int | None = None, per_file=None) -> DataFrame:
     """Assemble records from ``(file_id, line_no, line)`` rows of CSV files.
 
     Returns ``file_id, line_no, fields, header``: ``line_no`` is the record's first physical
     line, ``fields`` its values in file order and ``header`` the file's column names. Blank lines
-    between records are skipped; repeated records are kept.
+    between records are skipped; repeated records are kept. ``per_file`` marks the per-file
+    header table for broadcast (default: a size-checked broadcast).
     """
     block_rows = block_rows or DEFAULT_BLOCK_ROWS
+    per_file = per_file or sized_broadcast
     headers = lines.where(F.col("line_no") == 1).select(
         "file_id", split_fields(F.col("line")).alias("header")
     )
@@ -121,8 +124,9 @@ def csv_records(lines: DataFrame, block_rows: int | None = None) -> DataFrame:
         "file_id",
         "line_no",
         "line",
-        F.col("line").rlike(ENDS_QUOTED_FROM_OUTSIDE).alias("eo"),
-        F.col("line").rlike(ENDS_QUOTED_FROM_INSIDE).alias("ei"),
+        # A line without a quote keeps the state as it is, so only quoted lines need the regexes.
+        (F.col("line").contains('"') & F.col("line").rlike(ENDS_QUOTED_FROM_OUTSIDE)).alias("eo"),
+        (~F.col("line").contains('"') | F.col("line").rlike(ENDS_QUOTED_FROM_INSIDE)).alias("ei"),
     )
     body = _quote_states(body, block_rows).select(
         "file_id",
@@ -153,7 +157,12 @@ def csv_records(lines: DataFrame, block_rows: int | None = None) -> DataFrame:
         )
     )
     records = single.unionByName(joined).select("file_id", "line_no", split_fields(F.col("text")).alias("fields"))
-    return records.join(sized_broadcast(headers), "file_id", "inner")
+    return records.join(per_file(headers), "file_id", "inner")
+
+
+def landed_csv_records(zone) -> DataFrame:
+    """Records of every CSV file listed in a landing zone (see ``csv_records``)."""
+    return csv_records(zone.lines("csv"), per_file=zone.per_file)
 
 
 def bind_by_header(records: DataFrame, columns: list[str], keep: tuple[str, ...] = ("file_id", "line_no")) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.functions.conform import TARGET_COLUMNS
-from lakeload.operators.joins import sized_broadcast
 from lakeload.operators.scan import prefix_aggregate
 from lakeload.sources.landing import LandingZone
 
@@ -138,7 +137,7 @@ def json_texts(zone: LandingZone) -> DataFrame:
             | ((F.col("n_last") == 1) & (F.col("last_plain") == F.col("last_elem")))
         )
     )
-    verdict = sized_broadcast(shape.select("file_id", regular.alias("regular")))
+    verdict = zone.per_file(shape.select("file_id", regular.alias("regular")))
     multi = multi.join(verdict, "file_id", "inner")
 
     fast = multi.where(F.col("regular") & F.col("kind").startswith("elem"))
