@@ -4,9 +4,9 @@ There is no transaction log: versions are just the rows of each load. A customer
 a load is the set of its distinct rows (the twelve customer columns), so reruns that repeat
 rows do not count as changes. All comparisons are null-safe.
 
-The diff between versions is one shuffle on ``customer_id``: rows of both sides are tagged,
-distinct rows are found with a group-by whose clustering is satisfied by the customer
-partitioning, and a window over each customer's few rows classifies the change.
+The diff between versions tags the rows of both sides, finds distinct rows with a group-by on
+all columns, derives per-customer flags with partial aggregates and joins them back; no step
+gathers one customer's rows into a single group, so a hot customer cannot stall a task.
 """
 
 from __future__ import annotations
@@ -116,33 +116,58 @@ def _images(snaps: DataFrame) -> DataFrame:
     return snaps.where(F.col("customer_id").isNotNull()).select("load_id", *TARGET_COLUMNS)
 
 
-def changes_between(snaps: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Row-level changes for each ``(from_load, to_load)`` pair of ``pairs``.
+def _tagged_pairs(snaps: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Distinct image rows per ``(from_load, to_load)`` pair with ``sides``: 1 old, 2 new, 3 both.
 
-    Returns ``from_load, to_load``, the twelve columns and ``change_type``. Each snapshot row
-    is routed to the pairs it belongs to (as the old or the new side), so all pairs are diffed
-    in the same single pass.
+    Each snapshot row is routed to the pairs it belongs to (as the old or the new side), so
+    all pairs are handled in one pass. The group-by hashes on every column, so even a customer
+    holding a large share of all rows is spread over many tasks.
     """
     pairs = sized_broadcast(pairs.select("from_load", "to_load"))
     rows = _images(snaps)
     old = rows.join(pairs, rows.load_id == pairs.from_load).select("from_load", "to_load", *TARGET_COLUMNS, F.lit(1).alias("side"))
     new = rows.join(pairs, rows.load_id == pairs.to_load).select("from_load", "to_load", *TARGET_COLUMNS, F.lit(2).alias("side"))
-    tagged = old.unionByName(new).repartition("customer_id")
-    distinct_rows = tagged.groupBy("from_load", "to_load", *TARGET_COLUMNS).agg(F.bit_or("side").alias("sides"))
-    per_customer = Window.partitionBy("from_load", "to_load", "customer_id")
-    marked = distinct_rows.select(
-        "*",
-        F.bit_or("sides").over(per_customer).alias("present"),
-        F.max((F.col("sides") != 3).cast("int")).over(per_customer).alias("differs"),
+    return old.unionByName(new).groupBy("from_load", "to_load", *TARGET_COLUMNS).agg(F.bit_or("side").alias("sides"))
+
+
+def customer_flags(distinct_rows: DataFrame) -> DataFrame:
+    """Per pair and customer: which sides it is present on and whether its images differ.
+
+    Both are partial aggregates, so the shuffle carries one row per customer and map task.
+    """
+    return distinct_rows.groupBy("from_load", "to_load", "customer_id").agg(
+        F.bit_or("sides").alias("present"),
+        F.max((F.col("sides") != 3).cast("int")).alias("differs"),
     )
+
+
+def changes_between(snaps: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Row-level changes for each ``(from_load, to_load)`` pair of ``pairs``.
+
+    Returns ``from_load, to_load``, the twelve columns and ``change_type``. The per-customer
+    flags are joined back to the distinct rows with a shuffle join, which adaptive execution
+    splits if one customer's partition is skewed.
+    """
+    distinct_rows = _tagged_pairs(snaps, pairs)
+    marked = distinct_rows.join(customer_flags(distinct_rows), ["from_load", "to_load", "customer_id"], "inner")
     only_old = F.col("present") == 1
     only_new = F.col("present") == 2
     changed = (F.col("present") == 3) & (F.col("differs") == 1)
-    deletes = marked.where(only_old).withColumn("change_type", F.lit("delete"))
-    inserts = marked.where(only_new).withColumn("change_type", F.lit("insert"))
-    pre = marked.where(changed & (F.col("sides").bitwiseAND(1) == 1)).withColumn("change_type", F.lit("update_preimage"))
-    post = marked.where(changed & (F.col("sides").bitwiseAND(2) == 2)).withColumn("change_type", F.lit("update_postimage"))
-    out = deletes.unionByName(inserts).unionByName(pre).unionByName(post)
+    change = (
+        F.when(only_old, F.array(F.lit("delete")))
+        .when(only_new, F.array(F.lit("insert")))
+        .when(
+            changed,
+            F.filter(
+                F.array(
+                    F.when(F.col("sides").bitwiseAND(1) == 1, F.lit("update_preimage")),
+                    F.when(F.col("sides").bitwiseAND(2) == 2, F.lit("update_postimage")),
+                ),
+                lambda x: x.isNotNull(),
+            ),
+        )
+    )
+    out = marked.withColumn("change_type", F.explode(change))
     return out.select("from_load", "to_load", *TARGET_COLUMNS, "change_type")
 
 
@@ -230,38 +255,40 @@ def rebuild_snapshot_by_replay(spark: SparkSession, source_dir: str, version: in
 
 
 def customer_validity_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For each customer version, the run of consecutive loads (and times) during which it held."""
+    """For each customer version, the run of consecutive loads (and times) during which it held.
+
+    Image equality between a load and the one before it comes from the same tagged diff as the
+    change sets (no image is ever collected into one row); a window over each customer's
+    loads, at most one row per load, numbers the runs.
+    """
     snaps = snapshots(spark, source_dir)
-    loads = snaps.groupBy("load_id").agg(F.max("load_ts").alias("load_ts"))
     order = Window.orderBy("load_id")
+    loads = snaps.groupBy("load_id").agg(F.max("load_ts").alias("load_ts"))
     loads = sized_broadcast(
         loads.select("load_id", "load_ts", F.row_number().over(order).alias("seq"), F.lead("load_ts").over(order).alias("next_ts"))
     )
-    rows = _images(snaps).distinct()
-    image_cols = [c for c in TARGET_COLUMNS if c != "customer_id"]
-    per_load = rows.groupBy("customer_id", "load_id").agg(
-        F.array_sort(F.collect_list(F.struct(*image_cols))).alias("image")
-    ).join(loads, "load_id", "inner")
+    pairs = consecutive_loads(snaps)
+    flags = customer_flags(_tagged_pairs(snaps, pairs))
+    # A customer present in load v and in the load before it with the same image continues its run.
+    continues = flags.where((F.col("present") == 3) & (F.col("differs") == 0)).select(
+        "customer_id", F.col("to_load").alias("load_id"), F.lit(1).alias("cont")
+    )
+    present = _images(snaps).select("customer_id", "load_id").distinct().join(loads, "load_id", "inner")
+    per_load = present.join(continues, ["customer_id", "load_id"], "left")
     w = Window.partitionBy("customer_id").orderBy("seq")
-    prev_seq = F.lag("seq").over(w)
-    prev_image = F.lag("image").over(w)
-    starts = per_load.select(
-        "*", (prev_seq.isNull() | (prev_seq != F.col("seq") - 1) | ~prev_image.eqNullSafe(F.col("image"))).cast("int").alias("brk")
+    runs = per_load.withColumn(
+        "run", F.sum(F.when(F.col("cont").isNull(), 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    runs = starts.withColumn("run", F.sum("brk").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     spans = runs.groupBy("customer_id", "run").agg(
-        F.min_by("image", "seq").alias("image"),
         F.min("load_id").alias("valid_from_load"),
         F.max("load_id").alias("valid_to_load"),
         F.min_by("load_ts", "seq").alias("valid_from_ts"),
         F.max_by("next_ts", "seq").alias("valid_to_ts"),
     )
-    out = spans.select(
-        "customer_id", F.explode("image").alias("r"), "valid_from_load", "valid_to_load", "valid_from_ts", "valid_to_ts"
-    )
+    image_rows = _images(snaps).distinct().withColumnRenamed("load_id", "valid_from_load")
+    out = spans.join(image_rows, ["customer_id", "valid_from_load"], "inner")
     return out.select(
-        "customer_id",
-        *[F.col(f"r.{c}").alias(c) for c in image_cols],
+        *TARGET_COLUMNS,
         "valid_from_load",
         "valid_to_load",
         "valid_from_ts",

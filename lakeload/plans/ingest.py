@@ -274,15 +274,16 @@ def path_day(path_col: str = "path") -> Column:
     return F.when(p.rlike(_DAY_FOLDER), text.try_cast("date"))
 
 
-def drop_files_by_day(zone: LandingZone, day: dt.date | None = None) -> dict[dt.date, list[int]]:
-    """Parquet file ids per YYYY/MM/DD day folder (one listing query; a row per file)."""
-    files = zone.files_of("parquet").select("file_id", path_day().alias("day")).where(F.col("day").isNotNull())
-    if day is not None:
-        files = files.where(F.col("day") == F.lit(day))
-    out: dict[dt.date, list[int]] = {}
-    for r in files.collect():
-        out.setdefault(r.day, []).append(r.file_id)
-    return out
+def drop_days(zone: LandingZone) -> list[dt.date]:
+    """The YYYY/MM/DD day folders that hold Parquet drops, ascending (one row per day)."""
+    days = zone.files_of("parquet").select(path_day().alias("day")).where(F.col("day").isNotNull()).distinct()
+    return [r.day for r in days.orderBy("day").collect()]
+
+
+def drop_files_of_day(zone: LandingZone, day: dt.date) -> list[int]:
+    """File ids of the Parquet drops in one day's folder (a short list)."""
+    files = zone.files_of("parquet").where(path_day() == F.lit(day)).select("file_id")
+    return [r.file_id for r in files.collect()]
 
 
 def cleaned_drops_of_files(zone: LandingZone, file_ids: Sequence[int], load_date: dt.date) -> DataFrame:
@@ -315,8 +316,9 @@ def ingest_dated_drop(
     name = f"{database}.{table}"
     catalog.create_database(spark, database)
     zone = LandingZone(spark, source_dir)
-    for d, ids in drop_files_by_day(zone, day).items():
-        append_day(zone, d, ids, name, location or table_location(spark, database, table))
+    ids = drop_files_of_day(zone, day)
+    if ids:
+        append_day(zone, day, ids, name, location or table_location(spark, database, table))
     if not catalog.table_exists(spark, name):
         return clean_source(zone.table("customer_drops").limit(0), "parquet", day)
     return spark.table(name).where(F.col("load_dt") == F.lit(day))
@@ -338,8 +340,8 @@ def ingest_incremental_daily(
     catalog.create_database(spark, database)
     zone = LandingZone(spark, source_dir)
     loc = location or table_location(spark, database, table)
-    for day, ids in sorted(drop_files_by_day(zone).items()):
-        append_day(zone, day, ids, name, loc)
+    for day in drop_days(zone):
+        append_day(zone, day, drop_files_of_day(zone, day), name, loc)
     if not catalog.table_exists(spark, name):
         return clean_source(zone.table("customer_drops").limit(0), "parquet", None)
     return spark.table(name)

@@ -1,6 +1,7 @@
 """Restartable, file-grained ingest of every landed file into the consolidated table.
 
-Files are loaded in arrival order, a chunk of files per Spark job. Each job overwrites, with
+Files are loaded in arrival order, a chunk of files per Spark job; the chunks are cut on the
+cluster and only one chunk's file ids reach the driver at a time. Each job overwrites, with
 dynamic partition overwrite, exactly the ``(load_dt, file_id)`` partitions of its own files,
 then appends the chunk's file ids to a commit log in the shared folder. On restart, committed
 files are skipped. A file whose output was written but not yet logged (the job stopped in
@@ -12,6 +13,7 @@ same table as one uninterrupted run.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,15 +85,27 @@ def restartable_ingest(
         .where(F.col("format").isin(list(FORMATS)))
         .join(done, "file_id", "left_anti")
         .select("file_id", "format", "arrived_ts")
-        .orderBy("arrived_ts", "file_id")
-        .collect()
     )
-    chunks = [pending[i : i + files_per_job] for i in range(0, len(pending), files_per_job)]
-    for n, chunk in enumerate(chunks):
-        if stop_after is not None and n >= stop_after:
+    n = pending.count()
+    if n == 0:
+        return spark.table(table).select(*RESTART_COLUMNS)
+    # The run's work plan: pending files cut into arrival-ordered chunks by a distributed range
+    # partitioning, written once so every chunk keeps the same files while the run proceeds.
+    plan_path = workspace.fresh_location(spark, "ingest-plan")
+    (
+        pending.repartitionByRange(math.ceil(n / files_per_job), "arrived_ts", "file_id")
+        .withColumn("chunk", F.spark_partition_id())
+        .write.partitionBy("chunk")
+        .parquet(plan_path)
+    )
+    plan = spark.read.parquet(plan_path)
+    chunks = [r.chunk for r in plan.select("chunk").distinct().orderBy("chunk").collect()]
+    for n_done, k in enumerate(chunks):
+        chunk = plan.where(F.col("chunk") == k).select("file_id", "format").collect()
+        if stop_after is not None and n_done >= stop_after:
             if write_without_commit:
                 _write_chunk(spark, zone, table, chunk)
-            raise Interrupted(f"stopped after {n} chunks")
+            raise Interrupted(f"stopped after {n_done} chunks")
         _write_chunk(spark, zone, table, chunk)
         spark.createDataFrame([(r.file_id,) for r in chunk], "file_id bigint").write.mode("append").parquet(commit_log)
         log.info("committed %d files", len(chunk))

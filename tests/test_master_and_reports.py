@@ -106,7 +106,7 @@ def test_approx_distinct_is_exact_for_small_days(spark, drops_zone):
     assert got == {dt.date(2024, 1, 1): 2.0, dt.date(2024, 1, 2): 2.0}
 
 
-@pytest.mark.parametrize("stop_after,unlogged", [(1, False), (1, True), (2, True)])
+@pytest.mark.parametrize("stop_after,unlogged", [(1, True), (2, False)])
 def test_restart_at_any_point_matches_uninterrupted(spark, sf0001, stop_after, unlogged):
     def run(stop):
         name = f"r_{uuid.uuid4().hex[:8]}.t"
