@@ -5,16 +5,21 @@ breaks) whose top-level array elements are the records; any other file holds one
 non-blank line. A line or document that does not parse is kept as one *corrupt* row: twelve NULL
 fields and ``_corrupt_record`` holding its text, as Spark's permissive JSON reader does.
 
-Parsing is Spark's own ``from_json`` on the JVM. Multi-line documents written one element per
-line (the usual pretty-printed export) are split into elements line by line, fully in parallel,
-after a per-file shape check; only documents of another shape are reassembled into one string
-per file before parsing.
+Parsing is Spark's own ``from_json`` on the JVM. Multi-line documents are cut into their
+top-level elements line by line, in parallel, whatever their layout; each element is then
+parsed on its own, so no document is ever gathered into a single row unless it fails to parse
+and its text has to be reported.
 """
 
 from __future__ import annotations
 
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 from lakeload.functions.conform import TARGET_COLUMNS
 from lakeload.operators.scan import prefix_aggregate
@@ -77,88 +82,186 @@ def _elements_or_corrupt(df: DataFrame, text: str) -> DataFrame:
     return arrays.unionByName(others)
 
 
-def json_texts(zone: LandingZone) -> DataFrame:
-    """One row per JSON record text: ``file_id, line_no, element, text, broken``.
+# Strings never span lines in valid JSON, so per line: brackets outside strings, and whether a
+# string is left open (which makes the document invalid).
+_STRINGS = r'"(?:[^"\\]++|\\.)*+"'
+PIECES_SCHEMA = StructType(
+    [
+        StructField("commas", IntegerType()),
+        StructField("tops", IntegerType()),
+        StructField("bad", BooleanType()),
+        StructField("pieces", ArrayType(StructType([StructField("k", IntegerType()), StructField("text", StringType())]))),
+    ]
+)
 
-    ``broken`` marks a line or document that is known not to parse (its text is the whole
-    line or document). Element numbers count from 1 within a multi-line document.
+
+def _split_line(line: str, depth: int, kind: str) -> tuple[int, int, bool, list[tuple[int, str]]]:
+    """Cut one line of a multi-line document into pieces of top-level elements.
+
+    ``depth`` is the bracket depth at the line's start and ``kind`` the document's first
+    character (``[`` for an array, ``{`` for a single object). Returns the number of top-level
+    commas, top-level openers, whether the line has content outside the document, and the
+    ``(k, text)`` pieces, ``k`` counting elements from the one open at the line's start.
     """
-    lines = zone.lines("json", "multiline")
-    stripped = F.trim(F.col("line"))
+    commas = tops = 0
+    bad = kind not in "[{"
+    pieces: list[tuple[int, str]] = []
+    buf: list[str] = []
+    k, in_str, esc = 0, False, False
+    for ch in line:
+        if in_str:
+            buf.append(ch)
+            if esc:
+                esc = False
+            elif ch == "\\":
+                esc = True
+            elif ch == '"':
+                in_str = False
+            continue
+        if depth == 0:
+            if ch.isspace():
+                continue
+            if ch == kind and not bad:
+                tops += 1
+                depth = 1
+                if kind == "{":
+                    buf.append(ch)
+                continue
+            bad = True
+            continue
+        if ch == '"':
+            in_str = True
+            buf.append(ch)
+        elif ch in "[{":
+            depth += 1
+            buf.append(ch)
+        elif ch in "]}":
+            depth -= 1
+            if depth == 0:
+                if kind == "{":
+                    buf.append(ch)
+                pieces.append((k, "".join(buf)))
+                buf = []
+            else:
+                buf.append(ch)
+        elif ch == "," and depth == 1 and kind == "[":
+            pieces.append((k, "".join(buf)))
+            buf, k, commas = [], k + 1, commas + 1
+        else:
+            buf.append(ch)
+    if depth > 0:
+        pieces.append((k, "".join(buf)))
+    return commas, tops, bad, pieces
 
-    single = lines.where(~F.col("multiline") & (stripped != F.lit(""))).select(
-        "file_id", "line_no", F.col("line").alias("text")
+
+def _split_lines(lines: pd.Series, depths: pd.Series, kinds: pd.Series) -> pd.DataFrame:
+    out = [_split_line(t, int(d), k or "") for t, d, k in zip(lines, depths, kinds)]
+    return pd.DataFrame(
+        {
+            "commas": [o[0] for o in out],
+            "tops": [o[1] for o in out],
+            "bad": [o[2] for o in out],
+            "pieces": [[{"k": k, "text": t} for k, t in o[3]] for o in out],
+        }
     )
-    single = _elements_or_corrupt(single, "text")
 
-    multi = lines.where(F.col("multiline")).select("file_id", "line_no", "line", stripped.alias("s"))
-    kind = (
-        F.when(F.col("s") == "", "blank")
-        .when(F.col("s") == "[", "open")
-        .when(F.col("s") == "]", "close")
-        .when(F.col("s").startswith("{") & F.col("s").endswith("},"), "elem_more")
-        .when(F.col("s").startswith("{") & F.col("s").endswith("}"), "elem_last")
-        .otherwise("other")
+
+# Ship this module's task code by value, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+split_document_lines = F.pandas_udf(_split_lines, PIECES_SCHEMA)
+
+
+def _documents(zone: LandingZone, lines: DataFrame) -> DataFrame:
+    """Records of multi-line documents, split into top-level elements without joining files.
+
+    Bracket depth at each line comes from a running sum (``prefix_aggregate``); a vectorised
+    per-line helper cuts the elements; element numbers are a second running sum of top-level
+    commas; each element's pieces are regrouped on their own. Per-file checks (one opener,
+    depth back to zero, nothing outside the document, every element valid JSON) decide
+    whether a document parses; only a document that does not is joined into one text, since
+    that text is what is reported.
+    """
+    body = lines.select("file_id", "line_no", "line")
+    no_strings = F.regexp_replace(F.col("line"), _STRINGS, "")
+
+    def count(chars: str) -> Column:
+        return F.length(no_strings) - F.length(F.regexp_replace(no_strings, chars, ""))
+
+    body = body.select(
+        "*",
+        (count(r"[\[{]") - count(r"[\]}]")).alias("delta"),
+        no_strings.contains('"').alias("open_string"),
     )
-    multi = multi.withColumn("kind", kind)
-    elem_text = F.when(F.col("kind") == "elem_more", F.expr("substring(s, 1, length(s) - 1)")).otherwise(F.col("s"))
-    multi = multi.withColumn("etext", F.when(F.col("kind").startswith("elem"), elem_text))
-    elem_ok = F.from_json(F.col("etext"), RECORD_SCHEMA, _PARSE_OPTIONS)
-    multi = multi.withColumn(
-        "bad_elem",
-        F.col("kind").startswith("elem") & (elem_ok.isNull() | elem_ok[CORRUPT].isNotNull()),
+    body = prefix_aggregate(body, ["file_id"], "line_no", {"depth": ("sum", F.col("delta"))})
+    first = (
+        body.where(F.trim("line") != "")
+        .groupBy("file_id")
+        .agg(F.min_by(F.substring(F.ltrim("line"), 1, 1), F.col("line_no")).alias("kind"))
     )
-
-    def line_of(cond: Column) -> Column:
-        return F.when(cond, F.col("line_no"))
-
-    shape = multi.groupBy("file_id").agg(
-        F.count(line_of(F.col("kind") == "open")).alias("n_open"),
-        F.count(line_of(F.col("kind") == "close")).alias("n_close"),
-        F.count(line_of(F.col("kind") == "other")).alias("n_other"),
-        F.count(line_of(F.col("bad_elem"))).alias("n_bad"),
-        F.count(line_of(F.col("kind") == "elem_last")).alias("n_last"),
-        F.min(line_of(F.col("kind") != "blank")).alias("first_line"),
-        F.max(line_of(F.col("kind") != "blank")).alias("last_line"),
-        F.min(line_of(F.col("kind") == "open")).alias("open_line"),
-        F.max(line_of(F.col("kind") == "close")).alias("close_line"),
-        F.max(line_of(F.col("kind").startswith("elem"))).alias("last_elem"),
-        F.max(line_of(F.col("kind") == "elem_last")).alias("last_plain"),
+    body = body.join(zone.per_file(first), "file_id", "left")
+    split = body.select("*", split_document_lines(F.col("line"), F.col("depth"), F.col("kind")).alias("sp"))
+    split = prefix_aggregate(split, ["file_id"], "line_no", {"commas_before": ("sum", F.col("sp.commas"))})
+    pieces = split.select(
+        "file_id", "line_no", "commas_before", F.explode("sp.pieces").alias("p")
+    ).select("file_id", "line_no", (F.col("commas_before") + F.col("p.k") + 1).cast("int").alias("element"), F.col("p.text").alias("piece"))
+    elements = pieces.groupBy("file_id", "element").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "piece"))), lambda x: x["piece"]), "\n").alias("text"),
+        F.min("line_no").alias("first_line"),
+    )
+    blank = F.trim(F.col("text")) == ""
+    element_checks = elements.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("n_elements"),
+        F.count(F.when(blank, 1)).alias("n_blank"),
+        F.count(F.when(~blank & F.expr("try_parse_json(text)").isNull(), 1)).alias("n_invalid"),
+    )
+    line_checks = split.groupBy("file_id").agg(
+        F.sum("delta").alias("final_depth"),
+        F.min("depth").alias("min_depth"),
+        F.sum("sp.tops").alias("tops"),
+        F.count(F.when(F.col("sp.bad") | F.col("open_string"), 1)).alias("n_bad"),
     )
-    regular = (
-        (F.col("n_open") == 1)
-        & (F.col("n_close") == 1)
-        & (F.col("n_other") == 0)
+    checks = line_checks.join(element_checks, "file_id", "left")
+    empty_array = (F.col("n_elements") == 1) & (F.col("n_blank") == 1)
+    valid = (
+        (F.col("final_depth") == 0)
+        & (F.col("min_depth") >= 0)
+        & (F.col("tops") == 1)
         & (F.col("n_bad") == 0)
-        & (F.col("open_line") == F.col("first_line"))
-        & (F.col("close_line") == F.col("last_line"))
-        & (
-            (F.col("last_elem").isNull() & (F.col("n_last") == 0))
-            | ((F.col("n_last") == 1) & (F.col("last_plain") == F.col("last_elem")))
-        )
+        & (F.coalesce(F.col("n_invalid"), F.lit(0)) == 0)
+        & ((F.coalesce(F.col("n_blank"), F.lit(0)) == 0) | empty_array)
     )
-    verdict = zone.per_file(shape.select("file_id", regular.alias("regular")))
-    multi = multi.join(verdict, "file_id", "inner")
-
-    fast = multi.where(F.col("regular") & F.col("kind").startswith("elem"))
-    fast = prefix_aggregate(fast, ["file_id"], "line_no", {"element": ("sum", F.lit(1))}, inclusive=True)
-    fast = fast.select(
-        "file_id", "line_no", F.col("element").cast("int").alias("element"), F.col("etext").alias("text"),
-        F.lit(False).alias("broken"),
+    verdict = zone.per_file(checks.select("file_id", valid.alias("valid")))
+    good = elements.join(verdict.where("valid"), "file_id", "inner").where(~blank).select(
+        "file_id", F.lit(1).alias("line_no"), "element", "text", F.lit(False).alias("broken")
     )
-
-    docs = (
-        multi.where(~F.col("regular"))
+    broken = (
+        lines.join(verdict.where(~F.col("valid")), "file_id", "inner")
         .groupBy("file_id")
         .agg(F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
         .select(
             "file_id",
             F.lit(1).alias("line_no"),
+            F.lit(1).alias("element"),
             F.array_join(F.transform("parts", lambda p: p["line"]), "\n").alias("text"),
+            F.lit(True).alias("broken"),
         )
     )
-    docs = _elements_or_corrupt(docs, "text")
-    return single.unionByName(fast).unionByName(docs)
+    return good.unionByName(broken)
+
+
+def json_texts(zone: LandingZone) -> DataFrame:
+    """One row per JSON record text: ``file_id, line_no, element, text, broken``.
+
+    ``broken`` marks a line or document that is known not to parse (its text is the whole
+    line or document). Element numbers count from 1 within a multi-line document, whose
+    records all report line 1.
+    """
+    lines = zone.lines("json", "multiline")
+    single = lines.where(~F.col("multiline") & (F.trim(F.col("line")) != F.lit(""))).select(
+        "file_id", "line_no", F.col("line").alias("text")
+    )
+    single = _elements_or_corrupt(single, "text")
+    return single.unionByName(_documents(zone, lines.where(F.col("multiline"))))
 
 
 def json_records(zone: LandingZone) -> DataFrame:

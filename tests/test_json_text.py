@@ -97,3 +97,46 @@ def test_landed_json_matches_python(spark, sf001):
     assert len(got) == len(expected)
     assert sorted(g[3] for g in got if g[3]) == sorted(e[3] for e in expected if e[3])
     assert sorted(g[2][0] or "" for g in got) == sorted(e[2][0] or "" for e in expected)
+
+
+def _doc_records(spark, root, fid):
+    rows = json_records(LandingZone(spark, root)).where(f"file_id = {fid}").orderBy("element").collect()
+    return [(r.element, tuple(r[c] for c in TARGET_COLUMNS), r._corrupt_record) for r in rows]
+
+
+def test_documents_of_any_layout_split_into_elements(spark, scratch):
+    import random
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    # Documents made up for the test: arrays of customer-like objects in several layouts,
+    # some cut short so that they no longer parse.
+    value = st.one_of(st.none(), st.integers(-5, 10**12), st.text(alphabet='ab ,[]{}"\\\n', max_size=4), st.booleans())
+    obj = st.dictionaries(st.sampled_from(["customer_id", "email", "zip_code", "tags", "x"]), value, max_size=4)
+
+    @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(obj, max_size=5), st.sampled_from([None, 0, 2, 4]), st.integers(0, 3), st.booleans())
+    def check(objs, indent, seed, cut):
+        text = json.dumps(objs, indent=indent)
+        if cut and len(text) > 3:
+            text = text[: random.Random(seed).randrange(1, len(text) - 1)]
+        lines = text.split("\n")
+        root = write_zone(
+            os.path.join(scratch, f"d{abs(hash((text, seed)))}"),
+            files=[file_row(9, "json", "2024-01-09", multiline=True)],
+            json=text_lines(9, lines),
+        )
+        got = _doc_records(spark, root, 9)
+        try:
+            parsed = json.loads(text)
+        except ValueError:
+            assert got == [(1, (None,) * 12, text)]
+            return
+        assert [g[0] for g in got] == list(range(1, len(parsed) + 1))
+        for (_, vals, corrupt), o in zip(got, parsed):
+            assert corrupt is None
+            assert vals[0] == (None if o.get("customer_id") is None else str(o["customer_id"]))
+            assert vals[2] == (None if o.get("email") is None else (o["email"] if isinstance(o["email"], str) else json.dumps(o["email"])))
+
+    check()
