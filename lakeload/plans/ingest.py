@@ -158,6 +158,17 @@ def ingest_parquet_source(spark: SparkSession, source_dir: str, load_date: dt.da
     return _load_job("parquet", spark, source_dir, load_date, database)
 
 
+# The Parquet load stated in SQL: email space-trimmed, the balance rounded half up to cents
+# from its shortest decimal text (NaN, infinities and overflow give NULL), stamped today.
+INGEST_PARQUET_SOURCE_SQL = """
+SELECT d.customer_id, d.customer_name, trim(d.email, ' ') AS email, d.phone, d.address, d.city, d.state,
+       d.zip_code, d.country, d.registration_date, d.is_active,
+       TRY_CAST(CAST(d.amount AS VARCHAR) AS DECIMAL(18,2)) AS amount, d.tags, d.updated_ts,
+       current_date AS load_dt
+FROM customer_drops d JOIN landing_files f USING (file_id)
+WHERE lower(f.source_system) = 'parquet'
+"""
+
 _REPORT_SCHEMA = "source string, table_name string, status string, rows bigint"
 
 

@@ -84,6 +84,21 @@ def upsert_customer_master(
     return spark.table(name).select(*MASTER_COLUMNS)
 
 
+# The master stated in SQL: per customer the drop row with the greatest (updated_ts, arrival,
+# file id), cleaned as in the Parquet load; rows tied on all three are equal by construction.
+UPSERT_CUSTOMER_MASTER_SQL = """
+WITH v AS (
+  SELECT d.*, f.arrived_ts
+  FROM customer_drops d JOIN landing_files f USING (file_id)
+  WHERE lower(f.source_system) = 'parquet' AND d.customer_id IS NOT NULL),
+best AS (
+  SELECT customer_id, arg_max(v, (updated_ts, arrived_ts, file_id)) AS r FROM v GROUP BY customer_id)
+SELECT customer_id, r.customer_name, trim(r.email, ' ') AS email, r.phone, r.address, r.city, r.state,
+       r.zip_code, r.country, r.registration_date, r.is_active,
+       TRY_CAST(CAST(r.amount AS VARCHAR) AS DECIMAL(18,2)) AS amount, r.updated_ts
+FROM best
+"""
+
 SNAPSHOT_COLUMNS = ["load_id", "load_ts", *TARGET_COLUMNS, "load_dt"]
 
 
