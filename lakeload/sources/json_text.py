@@ -5,10 +5,11 @@ breaks) whose top-level array elements are the records; any other file holds one
 non-blank line. A line or document that does not parse is kept as one *corrupt* row: twelve NULL
 fields and ``_corrupt_record`` holding its text, as Spark's permissive JSON reader does.
 
-Parsing is Spark's own ``from_json`` on the JVM. Multi-line documents are cut into their
-top-level elements line by line, in parallel, whatever their layout; each element is then
-parsed on its own, so no document is ever gathered into a single row unless it fails to parse
-and its text has to be reported.
+Parsing is Spark's own ``from_json`` on the JVM. Multi-line documents written one element per
+line (the usual export) are split by line after a per-file layout check; documents of any
+other layout are cut into their top-level elements line by line by a vectorised helper. Each
+element is parsed on its own, so no document is gathered into a single row unless it fails to
+parse and its text has to be reported.
 """
 
 from __future__ import annotations
@@ -249,6 +250,68 @@ def _documents(zone: LandingZone, lines: DataFrame) -> DataFrame:
     return good.unionByName(broken)
 
 
+def _line_per_element(multi: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents written one element per line, and the ids of documents of any other layout.
+
+    A per-file aggregate checks the layout: ``[`` first, ``]`` last, every line between is one
+    object ending in a comma except the last. Such documents are split by line and numbered
+    with a running count, with no helper and no regrouping.
+    """
+    stripped = F.trim(F.col("line"))
+    multi = multi.select("file_id", "line_no", "line", stripped.alias("s"))
+    kind = (
+        F.when(F.col("s") == "", "blank")
+        .when(F.col("s") == "[", "open")
+        .when(F.col("s") == "]", "close")
+        .when(F.col("s").startswith("{") & F.col("s").endswith("},"), "elem_more")
+        .when(F.col("s").startswith("{") & F.col("s").endswith("}"), "elem_last")
+        .otherwise("other")
+    )
+    multi = multi.withColumn("kind", kind)
+    elem_text = F.when(F.col("kind") == "elem_more", F.expr("substring(s, 1, length(s) - 1)")).otherwise(F.col("s"))
+    multi = multi.withColumn("etext", F.when(F.col("kind").startswith("elem"), elem_text))
+    multi = multi.withColumn("bad_elem", F.col("kind").startswith("elem") & F.expr("try_parse_json(etext)").isNull())
+
+    def line_of(cond: Column) -> Column:
+        return F.when(cond, F.col("line_no"))
+
+    shape = multi.groupBy("file_id").agg(
+        F.count(line_of(F.col("kind") == "open")).alias("n_open"),
+        F.count(line_of(F.col("kind") == "close")).alias("n_close"),
+        F.count(line_of(F.col("kind") == "other")).alias("n_other"),
+        F.count(line_of(F.col("bad_elem"))).alias("n_bad"),
+        F.count(line_of(F.col("kind") == "elem_last")).alias("n_last"),
+        F.min(line_of(F.col("kind") != "blank")).alias("first_line"),
+        F.max(line_of(F.col("kind") != "blank")).alias("last_line"),
+        F.min(line_of(F.col("kind") == "open")).alias("open_line"),
+        F.max(line_of(F.col("kind") == "close")).alias("close_line"),
+        F.max(line_of(F.col("kind").startswith("elem"))).alias("last_elem"),
+        F.max(line_of(F.col("kind") == "elem_last")).alias("last_plain"),
+    )
+    regular = (
+        (F.col("n_open") == 1)
+        & (F.col("n_close") == 1)
+        & (F.col("n_other") == 0)
+        & (F.col("n_bad") == 0)
+        & (F.col("open_line") == F.col("first_line"))
+        & (F.col("close_line") == F.col("last_line"))
+        & (
+            (F.col("last_elem").isNull() & (F.col("n_last") == 0))
+            | ((F.col("n_last") == 1) & (F.col("last_plain") == F.col("last_elem")))
+        )
+    )
+    verdict = shape.select("file_id", regular.alias("regular"))
+    fast = multi.join(F.broadcast(verdict.where("regular").select("file_id")), "file_id", "left_semi").where(
+        F.col("kind").startswith("elem")
+    )
+    fast = prefix_aggregate(fast, ["file_id"], "line_no", {"element": ("sum", F.lit(1))}, inclusive=True)
+    fast = fast.select(
+        "file_id", F.lit(1).alias("line_no"), F.col("element").cast("int").alias("element"), F.col("etext").alias("text"),
+        F.lit(False).alias("broken"),
+    )
+    return fast, verdict.where(~F.col("regular")).select("file_id")
+
+
 def json_texts(zone: LandingZone) -> DataFrame:
     """One row per JSON record text: ``file_id, line_no, element, text, broken``.
 
@@ -260,8 +323,16 @@ def json_texts(zone: LandingZone) -> DataFrame:
     single = lines.where(~F.col("multiline") & (F.trim(F.col("line")) != F.lit(""))).select(
         "file_id", "line_no", F.col("line").alias("text")
     )
-    single = _elements_or_corrupt(single, "text")
-    return single.unionByName(_documents(zone, lines.where(F.col("multiline"))))
+    out = _elements_or_corrupt(single, "text")
+    if zone.files_of("json").where(F.col("multiline")).limit(1).count() == 0:
+        return out
+    multi = lines.where(F.col("multiline"))
+    fast, other_ids = _line_per_element(multi)
+    out = out.unionByName(fast)
+    other = [r.file_id for r in other_ids.collect()]
+    if other:
+        out = out.unionByName(_documents(zone, multi.where(F.col("file_id").isin(other))))
+    return out
 
 
 def json_records(zone: LandingZone) -> DataFrame:

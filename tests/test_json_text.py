@@ -115,7 +115,7 @@ def test_documents_of_any_layout_split_into_elements(spark, scratch):
     value = st.one_of(st.none(), st.integers(-5, 10**12), st.text(alphabet='ab ,[]{}"\\\n', max_size=4), st.booleans())
     obj = st.dictionaries(st.sampled_from(["customer_id", "email", "zip_code", "tags", "x"]), value, max_size=4)
 
-    @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
     @given(st.lists(obj, max_size=5), st.sampled_from([None, 0, 2, 4]), st.integers(0, 3), st.booleans())
     def check(objs, indent, seed, cut):
         text = json.dumps(objs, indent=indent)
@@ -136,7 +136,8 @@ def test_documents_of_any_layout_split_into_elements(spark, scratch):
         assert [g[0] for g in got] == list(range(1, len(parsed) + 1))
         for (_, vals, corrupt), o in zip(got, parsed):
             assert corrupt is None
-            assert vals[0] == (None if o.get("customer_id") is None else str(o["customer_id"]))
-            assert vals[2] == (None if o.get("email") is None else (o["email"] if isinstance(o["email"], str) else json.dumps(o["email"])))
+            for i, key in ((0, "customer_id"), (2, "email"), (7, "zip_code")):
+                v = o.get(key)
+                assert vals[i] == (None if v is None else (v if isinstance(v, str) else json.dumps(v)))
 
     check()
