@@ -61,17 +61,27 @@ def cast_columns(df: DataFrame, cast_map: Mapping[str, str] | None) -> DataFrame
     if not cast_map:
         return df
     present = {c: t for c, t in cast_map.items() if c in df.columns}
-    updates = {}
     types = dict((f.name, f.dataType) for f in df.schema.fields)
+    exprs = {}
     for c, t in present.items():
         src = F.col(_quoted(c))
         try:
-            expr = conform_text(src, t) if isinstance(types[c], StringType) else src.try_cast(t.lower())
-            df.select(expr.alias(c)).schema
-        except (AnalysisException, ParseException) as exc:
+            exprs[c] = conform_text(src, t) if isinstance(types[c], StringType) else src.try_cast(t.lower())
+        except ParseException as exc:
             log.warning("skipping cast of %s to %s: %s", c, t, str(exc).splitlines()[0])
-            continue
-        updates[c] = expr
+    try:
+        # One analysis for the whole map; per-column checks only when some cast is impossible.
+        df.withColumns(exprs).schema
+        updates = exprs
+    except AnalysisException:
+        updates = {}
+        for c, expr in exprs.items():
+            try:
+                df.select(expr.alias(c)).schema
+            except AnalysisException as exc:
+                log.warning("skipping cast of %s to %s: %s", c, present[c], str(exc).splitlines()[0])
+                continue
+            updates[c] = expr
     return df.withColumns(updates) if updates else df
 
 

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from lakeload import catalog, sinks, workspace
 from lakeload.functions.conform import DEFAULT_TRIM_COLUMNS, TARGET_COLUMNS, TARGET_TYPES
 from lakeload.operators.cleaning import Transform, add_load_date, standardize, trim_columns
-from lakeload.sources.csv_text import bind_by_header, csv_records, landed_csv_records
+from lakeload.sources.columns import accepted_files
+from lakeload.sources.csv_text import bind_by_header, landed_csv_records
 from lakeload.sources.json_text import CORRUPT, json_records
 from lakeload.sources.landing import FORMATS, LandingZone
 
@@ -117,13 +118,21 @@ def load_source(
     location: str | None = None,
     partition_by: Sequence[str] | None = None,
     transforms: Iterable[Transform] | None = None,
+    required_columns: Sequence[str] | None = None,
 ) -> LoadReport:
-    """Read, count, clean and write one source; raises on failure."""
+    """Read, count, clean and write one source; raises on failure.
+
+    With ``required_columns``, files lacking any of them are rejected before casting: their
+    records never reach the table (see ``quality.require_columns`` for the report).
+    """
     table = table or SOURCE_TABLES[fmt]
     name = f"{database}.{table}"
     catalog.create_database(spark, database)
     read_obs, write_obs = Observation(f"read_{fmt}"), Observation(f"written_{fmt}")
-    raw = raw_source(zone, fmt).observe(read_obs, F.count(F.lit(1)).alias("rows"))
+    raw = raw_source(zone, fmt)
+    if required_columns is not None and fmt in ("csv", "json"):
+        raw = raw.join(zone.per_file(accepted_files(zone, required_columns)), "file_id", "left_semi")
+    raw = raw.observe(read_obs, F.count(F.lit(1)).alias("rows"))
     cleaned = clean_source(raw, fmt, load_date, transforms).observe(write_obs, F.count(F.lit(1)).alias("rows"))
     sinks.write_table(
         cleaned,

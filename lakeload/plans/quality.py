@@ -8,6 +8,7 @@ Each is one distributed pass; per-file facts are aggregated to one row per file.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from lakeload import catalog, sinks, workspace
 from lakeload.functions.conform import TARGET_COLUMNS, conform_text
 from lakeload.operators.joins import sized_broadcast
 from lakeload.plans import ingest
-from lakeload.sources.csv_text import bind_by_header, csv_records, landed_csv_records, split_fields
+from lakeload.sources.csv_text import bind_by_header, landed_csv_records, split_fields
 from lakeload.sources.json_text import CORRUPT, json_records
+from lakeload.sources.columns import missing_columns
 from lakeload.sources.landing import LandingZone
 
 CAST_CHECK_COLUMNS = ["customer_id", "registration_date", "is_active", "amount"]
@@ -26,32 +28,9 @@ CAST_CHECK_COLUMNS = ["customer_id", "registration_date", "is_active", "amount"]
 # --- file-level checks ---------------------------------------------------------------------
 
 
-def file_columns(zone: LandingZone) -> DataFrame:
-    """``file_id, columns``: header names of CSV files, keys seen in parsed JSON records."""
-    csv_cols = zone.lines("csv").where(F.col("line_no") == 1).select(
-        "file_id", split_fields(F.col("line")).alias("columns")
-    )
-    parsed = json_records(zone).where(F.col(CORRUPT).isNull())
-    keys = parsed.select("file_id", F.explode(F.json_object_keys("text")).alias("key")).distinct()
-    json_cols = keys.groupBy("file_id").agg(F.collect_set("key").alias("columns"))
-    json_files = zone.lines("json").select("file_id").distinct()
-    json_cols = json_files.join(json_cols, "file_id", "left").select(
-        "file_id", F.coalesce("columns", F.array().cast("array<string>")).alias("columns")
-    )
-    return csv_cols.unionByName(json_cols)
-
-
-def require_columns(spark: SparkSession, source_dir: str, required: list[str] | None = None) -> DataFrame:
+def require_columns(spark: SparkSession, source_dir: str, required: Sequence[str] | None = None) -> DataFrame:
     """Per CSV or JSON file with any line: the required columns it lacks, and whether accepted."""
-    need = F.array(*[F.lit(c) for c in (required or TARGET_COLUMNS)])
-    cols = file_columns(LandingZone(spark, source_dir))
-    missing = F.array_sort(F.array_except(need, F.coalesce("columns", F.array().cast("array<string>"))))
-    return cols.select("file_id", missing.alias("missing")).withColumn("accepted", F.size("missing") == 0)
-
-
-def accepted_file_ids(spark: SparkSession, source_dir: str, required: list[str] | None = None) -> DataFrame:
-    """File ids that carry every required column; joining a load to this stops rejected files."""
-    return require_columns(spark, source_dir, required).where("accepted").select("file_id")
+    return missing_columns(LandingZone(spark, source_dir), required)
 
 
 def malformed_csv_records(spark: SparkSession, source_dir: str) -> DataFrame:

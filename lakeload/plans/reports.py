@@ -12,12 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.functions.conform import TARGET_COLUMNS
 from lakeload.functions.dates import utc_date
 from lakeload.operators.joins import sized_broadcast
 from lakeload.operators.sketches import heavy_hitters
 from lakeload.plans import ingest
-from lakeload.sources.csv_text import csv_records, landed_csv_records
+from lakeload.sources.csv_text import landed_csv_records
 from lakeload.sources.json_text import CORRUPT, json_records
 from lakeload.sources.landing import FORMATS, LandingZone
 

@@ -123,3 +123,27 @@ def test_restart_at_any_point_matches_uninterrupted(spark, sf0001, stop_after, u
         for r in ingest.consolidated_rows(LandingZone(spark, sf0001), "2024-03-01").drop("load_dt", "source_system").collect()
     )
     assert Counter(k[:12] for k in clean.elements()) == consolidated
+
+
+def test_required_columns_stop_rejected_files(spark, scratch):
+    # Files made up for the test: one CSV file lacks the amount column, one JSON file has no
+    # record with a zip_code key.
+    full = ",".join(TARGET_COLUMNS)
+    short = ",".join(c for c in TARGET_COLUMNS if c != "amount")
+    files = [file_row(1, "csv", "2024-01-01"), file_row(2, "csv", "2024-01-01"), file_row(3, "json", "2024-01-02")]
+    csv = text_lines(1, [full, "1" + "," * 11]) + text_lines(2, [short, "2" + "," * 10])
+    root = write_zone(os.path.join(scratch, "z"), files=files, csv=csv, json=text_lines(3, ['{"customer_id": 3}']))
+    zone = LandingZone(spark, root)
+    report = {r.file_id: (r.missing, r.accepted) for r in reports_missing(zone).collect()}
+    assert report[1] == ([], True) and report[2] == (["amount"], False)
+    assert report[3][1] is False and "zip_code" in report[3][0]
+    db = f"g_{uuid.uuid4().hex[:8]}"
+    ingest.load_source(spark, zone, "csv", database=db, load_date="2024-03-01", required_columns=TARGET_COLUMNS,
+                       location=workspace.fresh_location(spark, "gate"))
+    assert [r.customer_id for r in spark.table(f"{db}.customer_csv").collect()] == [1]
+
+
+def reports_missing(zone):
+    from lakeload.sources.columns import missing_columns
+
+    return missing_columns(zone)
