@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.operators.joins import sized_broadcast
+from lakeload.workspace import cut_lineage
 from lakeload.operators.scan import DEFAULT_BLOCK_ROWS, prefix_aggregate
 
 # Java regular expressions for the dialect. Possessive quantifiers keep matching linear and
@@ -135,6 +136,9 @@ def csv_records(lines: DataFrame, block_rows: int | None = None, per_file=None)
         "starts_inside",
         F.when(F.col("starts_inside"), F.col("ei")).otherwise(F.col("eo")).alias("ends_inside"),
     )
+    # Both record branches below read these states; storing them once in the shared checkpoint
+    # folder keeps Spark from recomputing the scan for each branch.
+    body = cut_lineage(body)
     starts = ~F.col("starts_inside") & (F.col("line") != F.lit(""))
     single = body.where(starts & ~F.col("ends_inside")).select("file_id", "line_no", F.col("line").alias("text"))
     # Lines of records that span several physical lines: a small share of all lines.
