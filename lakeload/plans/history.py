@@ -226,6 +226,63 @@ def change_summary_by_load(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+_IMG = _IMAGE_COLUMNS_SQL
+
+# Customers inserted, deleted and updated between each load and the one before it.
+CHANGE_SUMMARY_BY_LOAD_SQL = f"""
+WITH loads AS (SELECT DISTINCT load_id FROM customer_snapshots),
+pairs AS (SELECT lag(load_id) OVER (ORDER BY load_id) AS from_load, load_id AS to_load FROM loads),
+img AS (SELECT DISTINCT load_id, {_IMG} FROM customer_snapshots WHERE customer_id IS NOT NULL),
+a AS (SELECT p.from_load, p.to_load, {_IMG} FROM pairs p JOIN img ON img.load_id = p.from_load),
+b AS (SELECT p.from_load, p.to_load, {_IMG} FROM pairs p JOIN img ON img.load_id = p.to_load),
+ka AS (SELECT DISTINCT from_load, to_load, customer_id FROM a),
+kb AS (SELECT DISTINCT from_load, to_load, customer_id FROM b),
+changed AS (
+  SELECT DISTINCT from_load, to_load, customer_id FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
+  UNION SELECT DISTINCT from_load, to_load, customer_id FROM (SELECT * FROM b EXCEPT SELECT * FROM a)),
+counts AS (
+  SELECT p.from_load, p.to_load,
+    (SELECT count(*) FROM kb WHERE kb.from_load = p.from_load AND kb.to_load = p.to_load
+       AND NOT EXISTS (SELECT 1 FROM ka WHERE ka.from_load = kb.from_load AND ka.to_load = kb.to_load AND ka.customer_id = kb.customer_id)) AS inserted,
+    (SELECT count(*) FROM ka WHERE ka.from_load = p.from_load AND ka.to_load = p.to_load
+       AND NOT EXISTS (SELECT 1 FROM kb WHERE kb.from_load = ka.from_load AND kb.to_load = ka.to_load AND kb.customer_id = ka.customer_id)) AS deleted,
+    (SELECT count(*) FROM changed c WHERE c.from_load = p.from_load AND c.to_load = p.to_load
+       AND EXISTS (SELECT 1 FROM ka WHERE ka.from_load = c.from_load AND ka.to_load = c.to_load AND ka.customer_id = c.customer_id)
+       AND EXISTS (SELECT 1 FROM kb WHERE kb.from_load = c.from_load AND kb.to_load = c.to_load AND kb.customer_id = c.customer_id)) AS updated
+  FROM pairs p WHERE p.from_load IS NOT NULL)
+SELECT from_load, to_load, CAST(inserted AS BIGINT) AS inserted, CAST(deleted AS BIGINT) AS deleted,
+       CAST(updated AS BIGINT) AS updated
+FROM counts
+"""
+
+# Runs of consecutive loads in which a customer kept the same image (set of distinct rows).
+CUSTOMER_VALIDITY_INTERVALS_SQL = f"""
+WITH loads AS (
+  SELECT load_id, max(load_ts) AS load_ts, row_number() OVER (ORDER BY load_id) AS seq,
+         lead(max(load_ts)) OVER (ORDER BY load_id) AS next_ts
+  FROM customer_snapshots GROUP BY load_id),
+img AS (SELECT DISTINCT load_id, {_IMG} FROM customer_snapshots WHERE customer_id IS NOT NULL),
+sig AS (
+  SELECT customer_id, load_id,
+         list(row(customer_name, email, phone, address, city, state, zip_code, country, registration_date,
+                  is_active, amount) ORDER BY customer_name, email, phone, address, city, state, zip_code, country,
+                  registration_date, is_active, amount) AS image
+  FROM img GROUP BY customer_id, load_id),
+seqd AS (SELECT s.*, l.seq, l.load_ts, l.next_ts FROM sig s JOIN loads l USING (load_id)),
+brk AS (
+  SELECT *, CASE WHEN lag(seq) OVER w IS NULL OR lag(seq) OVER w <> seq - 1
+                   OR lag(image) OVER w IS DISTINCT FROM image THEN 1 ELSE 0 END AS b
+  FROM seqd WINDOW w AS (PARTITION BY customer_id ORDER BY seq)),
+runs AS (SELECT *, sum(b) OVER (PARTITION BY customer_id ORDER BY seq) AS run FROM brk),
+spans AS (
+  SELECT customer_id, run, min(load_id) AS valid_from_load, max(load_id) AS valid_to_load,
+         arg_min(load_ts, seq) AS valid_from_ts, arg_max_null(next_ts, seq) AS valid_to_ts
+  FROM runs GROUP BY customer_id, run)
+SELECT {_IMG}, s.valid_from_load, s.valid_to_load, s.valid_from_ts, s.valid_to_ts, s.valid_to_ts IS NULL AS is_current
+FROM spans s JOIN img i USING (customer_id) WHERE i.load_id = s.valid_from_load
+"""
+
+
 def rebuild_snapshot_by_replay(spark: SparkSession, source_dir: str, version: int = 6) -> DataFrame:
     """Replay change sets from the first load up to ``version`` and check against the stored load.
 

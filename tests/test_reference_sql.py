@@ -28,6 +28,8 @@ CASES = {
     "load_history": (history.load_history, history.LOAD_HISTORY_SQL),
     "find_rerun_duplicates": (history.find_rerun_duplicates, history.FIND_RERUN_DUPLICATES_SQL),
     "snapshot_changes": (history.snapshot_changes, history.SNAPSHOT_CHANGES_SQL),
+    "change_summary_by_load": (history.change_summary_by_load, history.CHANGE_SUMMARY_BY_LOAD_SQL),
+    "customer_validity_intervals": (history.customer_validity_intervals, history.CUSTOMER_VALIDITY_INTERVALS_SQL),
     "trim_columns": (steps.trim_columns, steps.TRIM_COLUMNS_SQL),
     "trim_all_strings": (steps.trim_all_strings, steps.TRIM_ALL_STRINGS_SQL),
     "add_load_date": (steps.add_load_date, steps.ADD_LOAD_DATE_SQL),
@@ -72,3 +74,8 @@ def test_query_matches_reference_sql(spark, data_root, name, scale):
     got = Counter(tuple(_norm(v) for v in r) for r in fn(spark, sf_dir).collect())
     expected = Counter(tuple(_norm(v) for v in r) for r in duck(sf_dir, sql))
     assert got == expected
+
+
+def test_version_filter_reaches_the_scan(spark, data_root):
+    plan = history.snapshot_as_of_version(spark, os.path.join(data_root, "sf0.01"), 3)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(load_id), EqualTo(load_id,3)]" in plan
