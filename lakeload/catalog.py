@@ -70,7 +70,7 @@ def create_table(
     if properties:
         sql += " TBLPROPERTIES (" + ", ".join(f"{_sql_string(k)} = {_sql_string(v)}" for k, v in properties.items()) + ")"
     spark.sql(sql)
-    if partition_by and location and workspace.path_exists(spark, location):
+    if partition_by and location and workspace.has_data_files(spark, location, format):
         discover_partitions(spark, name)
 
 

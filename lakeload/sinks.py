@@ -62,7 +62,7 @@ def write_table(
     save_mode = normalize_mode(mode)
     cols = validate_partition_columns(df, partition_by)
     exists = catalog.table_exists(spark, table)
-    if path is not None and not exists and save_mode in ("append", "ignore") and workspace.has_data_files(spark, path):
+    if path is not None and not exists and save_mode in ("append", "ignore") and workspace.has_data_files(spark, path, format):
         catalog.register_location(spark, table, path, format=format, partition_by=cols or None)
         exists = True
     if exists and save_mode == "append":

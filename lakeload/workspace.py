@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -40,21 +41,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+def has_data_files(spark: SparkSession, path: str, format: str = "parquet") -> bool:
+    """Whether ``path`` holds readable data files of ``format``.
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (possibly remote) file system."""
-    fs, hpath = _fs_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def has_data_files(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds any entry other than hidden or metadata files."""
-    fs, hpath = _fs_path(spark, path)
-    if not fs.exists(hpath):
-        return False
-    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
+    Asked through the reader itself: a missing or empty location makes Spark report that the
+    path does not exist or that no schema can be inferred.
+    """
+    try:
+        spark.read.format(format).load(path).schema
+        return True
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
