@@ -190,3 +190,22 @@ def test_readers_on_small_files(spark, scratch):
     status, frame = readers.read_optional_source(spark, "missing/dir", "csv", root=scratch)
     assert status == "skipped" and frame is None
     assert readers.infer_schema(readers.read_csv(spark, csv_path)).collect()[0] == (1, "a", "int")
+
+
+def test_quoted_csv_with_schema_and_dated_folders(spark, scratch):
+    # A file made up for the test: an escaped quote, a comma and a line break inside quotes.
+    path = os.path.join(scratch, "q.csv")
+    with open(path, "w") as f:
+        f.write('id,name,note\n1,"Al \\"Big\\" Smith","a, b\nc"\n2,Bo,\n')
+    df = readers.read_csv_quoted(spark, path, schema="id bigint, name string, note string")
+    rows = sorted(tuple(r) for r in df.collect())
+    assert rows == [(1, 'Al "Big" Smith', "a, b\nc"), (2, "Bo", None)]
+    day = dt.date(2024, 3, 5)
+    folder = readers.day_paths(os.path.join(scratch, "drops"), day)
+    assert folder.endswith("drops/2024/03/05")
+    spark.range(4).write.parquet(folder)
+    assert readers.read_dated_path(spark, os.path.join(scratch, "drops"), day).count() == 4
+    assert readers.join_root("s3a://b/root", "x/y") == "s3a://b/root/x/y"
+    assert readers.join_root("s3a://b/root", "/abs/y") == "/abs/y"
+    with pytest.raises(Exception):
+        readers.read_by_format(spark, folder, "no_such_format").schema
