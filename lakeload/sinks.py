@@ -95,3 +95,5 @@ def replace_partitions(df: DataFrame, table: str) -> None:
         df.select(*target.columns).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, before)
+    # Replaced partitions leave earlier file listings of the table stale; drop them.
+    spark.catalog.refreshTable(table)

@@ -46,7 +46,11 @@ def arrivals(spark: SparkSession, arrivals_dir: str, files_per_batch: int = 1) -
 
 
 def run_until_caught_up(stream: DataFrame, batch: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
-    """Process everything announced so far, then stop; the checkpoint records progress."""
+    """Process everything announced so far, then stop; the checkpoint records progress.
+
+    Micro-batches run in a session cloned from the caller's, so callers refresh the tables the
+    batches wrote before reading them.
+    """
     query = (
         stream.writeStream.foreachBatch(batch)
         .outputMode(mode)
@@ -93,6 +97,7 @@ def stream_ingest_drops(
         sinks.replace_partitions(rows, table)
 
     run_until_caught_up(arrivals(spark, arrivals_dir, files_per_batch), write, checkpoint)
+    spark.catalog.refreshTable(table)
     return spark.table(table).select(*DROP_COLUMNS)
 
 
@@ -113,6 +118,7 @@ def stream_upsert_customers(
         master.merge_into_master(master.cleaned_versions(drops), table, location)
 
     run_until_caught_up(arrivals(spark, arrivals_dir, files_per_batch), merge, checkpoint)
+    spark.catalog.refreshTable(table)
     return spark.table(table).select(*master.MASTER_COLUMNS)
 
 
@@ -160,6 +166,7 @@ def stream_daily_record_counts(
         sinks.replace_partitions(facts, state_table)
 
     run_until_caught_up(arrivals(spark, arrivals_dir, files_per_batch), write, checkpoint)
+    spark.catalog.refreshTable(state_table)
     totals = spark.table(state_table).groupBy("drop_date", "source_system").agg(
         F.count(F.lit(1)).alias("files"),
         F.coalesce(F.sum("records"), F.lit(0)).cast("bigint").alias("records"),
@@ -193,4 +200,5 @@ def stream_corrupt_json_alerts(
         sinks.replace_partitions(alerts, table)
 
     run_until_caught_up(arrivals(spark, arrivals_dir, files_per_batch), write, checkpoint)
+    spark.catalog.refreshTable(table)
     return spark.table(table).select("file_id", "line_no", "line", "sender")
