@@ -10,7 +10,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm import corpus, curriculum, language_id, packing, quality, toxicity, url_templates
+from lakeload.llm import (
+    corpus,
+    curriculum,
+    edit_fingerprint,
+    language_id,
+    packing,
+    pii,
+    quality,
+    shingle_join,
+    toxicity,
+    url_templates,
+    warc,
+)
+from lakeload.workspace import cut_lineage, fresh_location
 
 #: Trusted documents the quality model learns from, at most.
 TRUSTED_ROWS = 10_000
@@ -90,3 +103,54 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     odds = toxicity.train(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), share)
     scored = toxicity.score(docs, odds)
     return scored.select("doc_id", (fold == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives, read them back and list every capture's payload."""
+    path = fresh_location(spark, "archives")
+    warc.write_archives(table(spark, folder, "pages"), path)
+    captures = warc.assemble(warc.read_records(spark, path))
+    return captures.select(
+        warc.page_of(F.col("capture_id")).alias("page_id"), "response.payload_bytes", "response.payload_digest",
+        F.col("response.type").alias("record_type"), warc.page_of(F.col("response.refers_to")).alias("refers_to"),
+    )
+
+
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they are.
+
+    The edit replaces the second half of a text by the start of the next document.
+    """
+    docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    both = edit_fingerprint.with_next(docs, "doc_id", ["doc_id", "text"])
+    size = F.length("text")
+    half = F.floor(size / 2).cast("int")
+    edited = F.concat(F.substr("text", F.lit(1), size - half), F.substr("next_text", F.lit(1), half))
+    staged = both.select("doc_id", "next_doc_id", size.cast("long").alias("n_chars"), "text", edited.alias("edited"))
+    staged = staged.withColumn("edited_sha256", F.sha2("edited", 256))
+    prints = cut_lineage(edit_fingerprint.fingerprints(staged, {"text": "fingerprint", "edited": "edited_fingerprint"}))
+    following = prints.select(F.col("doc_id").alias("next_doc_id"), F.col("fingerprint").alias("next_fingerprint"))
+    copies = edit_fingerprint.near_duplicates(prints)
+    own = F.col("fingerprint")
+    return prints.join(following, "next_doc_id").join(copies, "doc_id", "left").select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        edit_fingerprint.likeness(own, F.col("edited_fingerprint")).alias("near_edited"),
+        edit_fingerprint.likeness(own, F.col("next_fingerprint")).alias("near_next"), "duplicate_of",
+    )
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = pii.find_personal_data(table(spark, folder, "documents"))
+    rank = lambda s: F.array_position(F.array(*map(F.lit, pii.KINDS)), s["kind"])
+    name = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
+    joined = lambda spans: F.array_join(F.transform(spans, name), ",")
+    ranked = lambda spans: F.transform(spans, lambda s: F.struct(s["start"], F.when(rank(s) > 0, rank(s)).otherwise(9), s["end"], s["kind"]))
+    every = F.sort_array(ranked(F.concat("known", "discovered")))
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, pii.KINDS), F.sha2(joined(F.col("known")), 256).alias("base_sha256"), joined(every).alias("spans"))
+
+
+def link_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return shingle_join.link_texts(table(spark, folder, "documents"), shingle_join.Similarity(width=4, percent=85))
