@@ -175,12 +175,18 @@ def walk_tree(rows: DataFrame, similar: Similarity) -> DataFrame:
     return rows.mapInArrow(walked, "a long, b long")
 
 
+def to_all_if_small(rows: DataFrame) -> DataFrame:
+    """Mark stored rows for a broadcast join if they are at most SMALL_ROWS."""
+    return F.broadcast(rows) if rows.count() <= SMALL_ROWS else rows
+
+
 def test_pairs(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:
     """Those of the distinct ``pairs`` (head, id) whose sets are linked, as (a, b)."""
     dealt = pairs.withColumn("part", F.pmod(F.hash("id"), F.lit(SPREAD)))
     leaves = dealt.select("head", "part", F.lit(1).alias("role"), "id")
     heads = dealt.select("head", "part", F.lit(0).alias("role"), F.col("head").alias("id")).distinct()
-    rows = leaves.unionByName(heads).join(sets.select("id", "tokens"), "id")
+    wanted = to_all_if_small(cut_lineage(leaves.unionByName(heads)))
+    rows = sets.select("id", "tokens").join(wanted, "id")
     ordered = rows.repartition("head", "part").sortWithinPartitions("head", "part", "role", "tokens")
     return walk_tree(ordered.select("head", "role", "id", "tokens"), similar)
 
@@ -188,11 +194,12 @@ def test_pairs(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFr
 def link_texts(docs: DataFrame, similar: Similarity = Similarity(), *, key: str = "doc_id") -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id``, the smallest key reachable by links, per row.
 
-    Texts with equal sets are taken as one from the start. In every group of sets that share a
-    slice, all are tested against the smallest key; groups that this does not join are tested
-    further against eight times as many members each round, leaving out what is connected by then, until
-    none holds two components that were not compared. NULL and blank texts have no shingles and no links. Keys must be
-    unique; other columns are ignored.
+    Texts with equal sets are taken as one from the start. Every set is first tested against the
+    smallest key that it shares a slice with, which joins most copies. Groups of a slice that still
+    hold several components are then tested against ever more of their members, leaving out what
+    is connected by then, until no two of different components are left that were not compared.
+    NULL and blank texts have no shingles and no links. Keys must be unique; other columns are
+    ignored.
     """
     texts = docs.select(F.col(key).alias("id"), "text")
     seen = cut_lineage(read_sets(texts, similar, full=False))
@@ -200,19 +207,17 @@ def link_texts(docs: DataFrame, similar: Similarity = Similarity(), *, key: str
     keyed = distinct.select("first.id", F.explode("first.keys").alias("slice"))
     shared = keyed.groupBy("slice").agg(F.min("id").alias("head"), F.count("*").alias("members")).where("members > 1")
     groups = cut_lineage(keyed.join(shared, "slice").select("slice", "head", "id"))
-    wanted = groups.select("id").distinct()
-    if wanted.count() <= SMALL_ROWS:
-        wanted = F.broadcast(wanted)
+    wanted = to_all_if_small(cut_lineage(groups.select("id").distinct()))
     sets = cut_lineage(read_sets(texts.join(wanted, "id", "left_semi"), similar, full=True))
 
-    links = cut_lineage(test_pairs(groups.where("id != head").select("head", "id").distinct(), sets, similar))
+    links = cut_lineage(test_pairs(groups.groupBy("id").agg(F.min("head").alias("head")).where("id != head"), sets, similar))
     labels = component_labels(links)
-    tested, ranked = 1, None
+    tested, step, ranked = 0, 8, None
     while True:
         known = groups.select("slice", "id") if ranked is None else ranked
         labelled = known.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
         split = labelled.groupBy("slice").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
-        split = split.where((F.col("low") < F.col("high")) & (F.col("members") > tested + 1)).select("slice")
+        split = split.where((F.col("low") < F.col("high")) & (F.col("members") > tested)).select("slice")
         labelled = labelled.join(split, "slice")
         if ranked is None:
             order = Window.partitionBy("slice").orderBy("id")
@@ -221,13 +226,13 @@ def link_texts(docs: DataFrame, similar: Similarity = Similarity(), *, key: str
         if labelled.isEmpty():
             break
         ranked = labelled.drop("component")
-        heads = labelled.where((F.col("place") > tested) & (F.col("place") <= 8 * tested)).select(
+        heads = labelled.where((F.col("place") > tested) & (F.col("place") <= tested + step)).select(
             "slice", F.col("id").alias("head"), F.col("component").alias("of_head")
         )
         pairs = labelled.join(heads, "slice").where("id > head and component != of_head").select("head", "id").distinct()
         links = links.unionByName(cut_lineage(test_pairs(pairs, sets, similar)))
         labels = component_labels(links)
-        tested *= 8
+        tested, step = tested + step, 8 * step
 
     members = seen.select("id", "n", "sign").join(distinct.select("sign", F.col("first.id").alias("node")), "sign", "left")
     joined = members.join(labels, "node", "left")
