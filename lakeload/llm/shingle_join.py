@@ -25,9 +25,12 @@ from lakeload.workspace import cut_lineage
 
 #: Sets are grouped by size in steps of this factor; slices are numbered within a group.
 GROWTH = 1.5
-#: Large sets use this many of their slices: differences spread at random over the slices, so all
-#: of 64 are hit with a probability below 1e-12. Small sets are cut up to four times, differently.
-SLICES, CUTS = 64, 4
+#: Sets with more slices than NARROW get wider ones, each hit by WIDE differences on average at
+#: most, so that a common passage seldom fills a slice. SLICES of them, from several different
+#: cuts, are used: all are hit with a probability below 1e-7.
+SLICES, NARROW, WIDE = 64, 16, 1.5
+#: Small sets are cut this often, as some of their slices are empty.
+CUTS = 4
 #: Sets tested against one other set are dealt to this many tasks.
 SPREAD = 16
 #: Key lists up to this length are sent to all tasks, longer ones are joined by a shuffle.
@@ -95,7 +98,11 @@ class Similarity:
         out = [mix(np.array([tokens.sum() + U8(size)]))]
         for g in (group, group + 1) if reach else (group,):
             count = self.slices(g)
-            for cut in range(max(1, min(CUTS, SLICES // count))):
+            cuts = CUTS
+            if count > NARROW:
+                count = math.ceil(count / WIDE)
+                cuts = -(-SLICES // count)
+            for cut in range(cuts):
                 at = tokens >> U8(32) if cut == 0 else mix(tokens + U8(cut)) >> U8(32)
                 slot = ((at * U8(count)) >> U8(32)).astype("i8")
                 order = slice(None) if cut == 0 else np.argsort(slot, kind="stable")
@@ -103,7 +110,7 @@ class Similarity:
                 first = np.flatnonzero(np.diff(slot, prepend=-1))
                 sums = np.add.reduceat(held, first)
                 names = (slot[first] + (g << 40) + (cut << 32)).astype(U8)
-                out.append(mix(mix(sums) + names)[slot[first] < SLICES])
+                out.append(mix(mix(sums) + names)[slot[first] + cut * count < max(SLICES, CUTS * NARROW)])
         return np.unique(np.concatenate(out))
 
 

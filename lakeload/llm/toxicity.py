@@ -47,7 +47,7 @@ def bag(text: str) -> tuple[np.ndarray, np.ndarray]:
     return found, total[found] / max(total.sum(), 1.0)
 
 
-def fit(rows: list[tuple[int, np.ndarray, np.ndarray]], share: float, *, epochs: int = 6, rate: float = 0.5) -> np.ndarray:
+def fit(rows: list[tuple[int, np.ndarray, np.ndarray]], share: float, *, epochs: int = 3, rate: float = 0.1) -> np.ndarray:
     """Train on (label, buckets, shares) rows and return the log-odds each bucket contributes.
 
     The average is linear, so embeddings and softmax fold into one number per bucket; the last
