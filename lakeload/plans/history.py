@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from lakeload import workspace
 from lakeload.functions.conform import TARGET_COLUMNS
-from lakeload.operators.joins import sized_broadcast
 from lakeload.sources.landing import LandingZone
 
 VERSION_COLUMNS = ["load_id", "load_ts"]
@@ -123,7 +122,7 @@ def _tagged_pairs(snaps: DataFrame, pairs: DataFrame) -> DataFrame:
     all pairs are handled in one pass. The group-by hashes on every column, so even a customer
     holding a large share of all rows is spread over many tasks.
     """
-    pairs = sized_broadcast(pairs.select("from_load", "to_load"))
+    pairs = pairs.select("from_load", "to_load")
     rows = _images(snaps)
     old = rows.join(pairs, rows.load_id == pairs.from_load).select("from_load", "to_load", *TARGET_COLUMNS, F.lit(1).alias("side"))
     new = rows.join(pairs, rows.load_id == pairs.to_load).select("from_load", "to_load", *TARGET_COLUMNS, F.lit(2).alias("side"))
@@ -173,7 +172,7 @@ def changes_between(snaps: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def snapshot_changes_of(snaps: DataFrame, v1: int, v2: int) -> DataFrame:
     pairs = snaps.sparkSession.createDataFrame([(v1, v2)], "from_load bigint, to_load bigint")
-    return changes_between(snaps, pairs).drop("from_load", "to_load")
+    return changes_between(snaps.where(F.col("load_id").isin(v1, v2)), pairs).drop("from_load", "to_load")
 
 
 def snapshot_changes(spark: SparkSession, source_dir: str, v1: int = 2, v2: int = 4) -> DataFrame:
@@ -287,15 +286,14 @@ def rebuild_snapshot_by_replay(spark: SparkSession, source_dir: str, version: in
     """Replay change sets from the first load up to ``version`` and check against the stored load.
 
     Each step is distributed; the state is checkpointed in the shared folder after every step
-    so lineage stays short however many loads are replayed. Raises if the result differs from
-    the distinct rows stored for ``version``.
+    so lineage stays short however many loads are replayed. Raises ``ValueError`` for a version that
+    was never loaded, and ``RuntimeError`` if the result differs from the distinct rows stored for it.
     """
     snaps = snapshots(spark, source_dir)
     keyed = _images(snaps)
-    loads = [r.load_id for r in keyed.select("load_id").distinct().orderBy("load_id").collect()]
-    loads = [v for v in loads if v <= version]
-    if not loads:
-        return keyed.limit(0).drop("load_id")
+    loads = [r.load_id for r in snaps.where(F.col("load_id") <= version).select("load_id").distinct().orderBy("load_id").collect()]
+    if version not in loads:
+        raise ValueError(f"no load has version {version}")
     state = keyed.where(F.col("load_id") == loads[0]).drop("load_id").distinct()
     for prev, cur in zip(loads, loads[1:]):
         ch = snapshot_changes_of(snaps, prev, cur)
@@ -303,8 +301,6 @@ def rebuild_snapshot_by_replay(spark: SparkSession, source_dir: str, version: in
         added = ch.where(F.col("change_type").isin("insert", "update_postimage")).drop("change_type")
         state = workspace.cut_lineage(state.exceptAll(removed.distinct()).unionByName(added).distinct())
     stored = keyed.where(F.col("load_id") == loads[-1]).drop("load_id").distinct()
-    if loads[-1] != version:
-        stored = keyed.limit(0).drop("load_id")
     diff = state.exceptAll(stored).limit(1).count() + stored.exceptAll(state).limit(1).count()
     if diff:
         raise RuntimeError(f"replayed state differs from stored load {version}")
@@ -321,9 +317,7 @@ def customer_validity_intervals(spark: SparkSession, source_dir: str) -> DataFra
     snaps = snapshots(spark, source_dir)
     order = Window.orderBy("load_id")
     loads = snaps.groupBy("load_id").agg(F.max("load_ts").alias("load_ts"))
-    loads = sized_broadcast(
-        loads.select("load_id", "load_ts", F.row_number().over(order).alias("seq"), F.lead("load_ts").over(order).alias("next_ts"))
-    )
+    loads = loads.select("load_id", "load_ts", F.row_number().over(order).alias("seq"), F.lead("load_ts").over(order).alias("next_ts"))
     pairs = consecutive_loads(snaps)
     flags = customer_flags(_tagged_pairs(snaps, pairs))
     # A customer present in load v and in the load before it with the same image continues its run.

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import time
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeload import catalog, sinks, workspace
 from lakeload.functions.conform import DEFAULT_TRIM_COLUMNS, TARGET_COLUMNS, TARGET_TYPES
@@ -131,7 +133,7 @@ def load_source(
     read_obs, write_obs = Observation(f"read_{fmt}"), Observation(f"written_{fmt}")
     raw = raw_source(zone, fmt)
     if required_columns is not None and fmt in ("csv", "json"):
-        raw = raw.join(zone.per_file(accepted_files(zone, required_columns)), "file_id", "left_semi")
+        raw = raw.join(accepted_files(zone, required_columns), "file_id", "left_semi")
     raw = raw.observe(read_obs, F.count(F.lit(1)).alias("rows"))
     cleaned = clean_source(raw, fmt, load_date, transforms).observe(write_obs, F.count(F.lit(1)).alias("rows"))
     sinks.write_table(
@@ -412,3 +414,18 @@ def consolidate_sources(
     rows = consolidated_rows(LandingZone(spark, source_dir), load_date)
     sinks.write_table(rows, name, "overwrite", path=location or table_location(spark, database, table), partition_by=["load_dt"])
     return spark.table(name)
+
+
+def timed_csv_load(spark: SparkSession, path: str, schema: StructType, table: str) -> DataFrame:
+    """Load CSV files with a header into ``table``, overwriting it, and report rows and speed.
+
+    The schema is given, so the files are scanned once. Only reading and writing are timed, not
+    the count of the finished table.
+    """
+    began = time.monotonic()
+    rows = spark.read.schema(schema).option("header", True).csv(path)
+    rows.write.mode("overwrite").saveAsTable(table)
+    seconds = max(time.monotonic() - began, 1e-9)
+    return spark.createDataFrame([(spark.table(table).count(), seconds)], "rows long, seconds double").withColumn(
+        "rows_per_second", F.col("rows") / F.col("seconds")
+    )

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from lakeload import catalog, sinks, workspace
 from lakeload.functions.conform import TARGET_COLUMNS, conform_text
-from lakeload.operators.joins import sized_broadcast
 from lakeload.plans import ingest
 from lakeload.sources.csv_text import bind_by_header, landed_csv_records, split_fields
 from lakeload.sources.json_text import CORRUPT, json_records
@@ -53,7 +52,7 @@ def corrupt_json_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def read_json_multiline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Records of multi-line JSON documents, one per array element, the twelve keys as text."""
     zone = LandingZone(spark, source_dir)
-    multi = sized_broadcast(zone.files_of("json").where(F.col("multiline")).select("file_id"))
+    multi = zone.files_of("json").where(F.col("multiline")).select("file_id")
     recs = json_records(zone).join(multi, "file_id", "inner").where(F.col(CORRUPT).isNull())
     return recs.select("file_id", F.col("element").cast("int").alias("element"), *TARGET_COLUMNS)
 
@@ -217,21 +216,13 @@ def cast_failure_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def column_null_profile_of(df: DataFrame) -> DataFrame:
-    """Per column: total rows, NULLs, empties ('' for text, 0 or false otherwise), distinct values."""
+    """Per column: total rows, NULLs, empty strings (0 for columns of other types), distinct values."""
     types = dict(df.dtypes)
     parts = []
     for c in df.columns:
-        t = types[c]
         col = F.col(f"`{c}`")
-        if t == "string":
-            empty = col == F.lit("")
-        elif t == "boolean":
-            empty = ~col
-        elif t.startswith(("decimal", "bigint", "int", "double", "float", "smallint", "tinyint")):
-            empty = col == F.lit(0)
-        else:
-            empty = F.lit(False)
-        parts.append(F.struct(F.lit(c).alias("column_name"), col.cast("string").alias("v"), F.coalesce(empty, F.lit(False)).alias("e")))
+        empty = F.coalesce(col == F.lit(""), F.lit(False)) if types[c] == "string" else F.lit(False)
+        parts.append(F.struct(F.lit(c).alias("column_name"), col.cast("string").alias("v"), empty.alias("e")))
     cells = df.select(F.explode(F.array(*parts)).alias("cell")).select("cell.*")
     per_value = cells.groupBy("column_name", "v", "e").agg(F.count(F.lit(1)).alias("n"))
     out = per_value.groupBy("column_name").agg(
@@ -250,9 +241,6 @@ def column_null_profile(spark: SparkSession, source_dir: str, load_date: dt.date
     return column_null_profile_of(ingest.consolidate_sources(spark, source_dir, load_date))
 
 
-REJECT_REASONS = ["field_count", "missing_id", "bad_id", "bad_date", "bad_flag", "bad_amount"]
-
-
 def validate_and_quarantine(
     spark: SparkSession,
     source_dir: str,
@@ -290,3 +278,28 @@ def validate_and_quarantine(
     sinks.write_table(valid, f"{database}.{table}", "overwrite", path=ingest.table_location(spark, database, table))
     sinks.write_table(rejected, f"{database}.{quarantine_table}", "overwrite", path=ingest.table_location(spark, database, quarantine_table))
     return spark.table(f"{database}.{quarantine_table}").select("file_id", "line_no", "reason")
+
+
+def quarantine_summary(rejected: DataFrame, source_dir: str, list_table: str) -> DataFrame:
+    """Per sender and reason, the quarantined CSV records with the first one as an example.
+
+    ``rejected`` has file_id, line_no and reason, as ``validate_and_quarantine`` returns them. The
+    full list to send back (path, line number, reason, text) is written to ``list_table``,
+    partitioned by sender.
+    """
+    spark = rejected.sparkSession
+    zone = LandingZone(spark, source_dir)
+    listed = rejected.join(zone.table("csv_lines"), ["file_id", "line_no"]).join(
+        zone.table("landing_files").select("file_id", "path", "sender"), "file_id"
+    )
+    sinks.write_table(
+        listed.select("file_id", "path", "line_no", "reason", "line", "sender"), list_table, "overwrite", partition_by=["sender"]
+    )
+    example = F.min(F.struct("file_id", "line_no", "path", "line")).alias("example")
+    totals = spark.table(list_table).groupBy("sender", "reason").agg(
+        F.count("*").alias("records"), F.count_distinct("file_id").alias("files"), example
+    )
+    return totals.join(zone.senders().select("sender", "contact_email"), "sender", "left").select(
+        "sender", "reason", "contact_email", "records", "files", F.col("example.path").alias("example_path"),
+        F.col("example.line_no").alias("example_line_no"), F.col("example.line").alias("example_line"),
+    )

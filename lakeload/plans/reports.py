@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.functions.dates import utc_date
-from lakeload.operators.joins import sized_broadcast
-from lakeload.operators.sketches import heavy_hitters
 from lakeload.plans import ingest
 from lakeload.sources.csv_text import landed_csv_records
 from lakeload.sources.json_text import CORRUPT, json_records
@@ -77,7 +75,7 @@ def read_optional_source(spark: SparkSession, source_dir: str, day: dt.date | st
     day = dt.date.fromisoformat(day) if isinstance(day, str) else day
     zone = LandingZone(spark, source_dir)
     files = zone.files().where(F.col("drop_date") == F.lit(day)).select("file_id", "format")
-    per_file = records_per_file(zone).join(sized_broadcast(files.select("file_id")), "file_id", "inner")
+    per_file = records_per_file(zone).join(files.select("file_id"), "file_id", "inner")
     # A text file counts as present when it has any line; a Parquet file when it is listed.
     present = per_file.where((F.col("format") == "parquet") | F.col("records").isNotNull())
     totals = present.groupBy(F.col("format").alias("source")).agg(F.sum("records").alias("rows"))
@@ -246,20 +244,15 @@ def load_audit_of(table: DataFrame) -> DataFrame:
 # --- sketches ------------------------------------------------------------------------------
 
 
-def approx_distinct_customers_by_day(spark: SparkSession, source_dir: str, exact_below: int = 1000) -> DataFrame:
-    """Estimated distinct customers per drop day of the Parquet drops.
+def approx_distinct_customers_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct customers per drop day of the Parquet drops, in one scan.
 
-    A HyperLogLog++ sketch (``approx_count_distinct``, 1% relative error) is merged per day.
-    Days whose estimate is small get an exact count instead: those days have few distinct
-    customers by construction, so their exact pass is cheap however many rows they hold.
+    One theta sketch per day, merged across tasks: exact up to its 16,384 entries, within about
+    2 % beyond. Days whose drops name no customer count 0.
     """
-    rows = LandingZone(spark, source_dir).drops("drop_date").where(F.col("customer_id").isNotNull())
-    est = rows.groupBy("drop_date").agg(F.approx_count_distinct("customer_id", 0.01).alias("estimate"))
-    small = sized_broadcast(est.where(F.col("estimate") <= exact_below).select("drop_date"))
-    exact = rows.join(small, "drop_date", "left_semi").groupBy("drop_date").agg(F.countDistinct("customer_id").alias("exact"))
-    all_days = LandingZone(spark, source_dir).drops("drop_date").select("drop_date").distinct()
-    return all_days.join(est, "drop_date", "left").join(exact, "drop_date", "left").select(
-        "drop_date", F.coalesce(F.col("exact"), F.col("estimate"), F.lit(0)).cast("double").alias("customers_estimate")
+    sketch = F.theta_sketch_agg("customer_id", 14)
+    return LandingZone(spark, source_dir).drops("drop_date").groupBy("drop_date").agg(
+        F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("double").alias("customers_estimate")
     )
 
 
@@ -278,15 +271,10 @@ def approx_amount_quantiles(
     )
 
 
-def approx_top_customers(spark: SparkSession, source_dir: str, k: int = 10, counters: int = 2000) -> DataFrame:
-    """The customers with the most drop rows, with estimated counts, from a heavy-hitter sketch.
-
-    See ``lakeload.operators.sketches.heavy_hitters``: each map task keeps ``counters`` Misra-Gries
-    counters and the summaries are merged, so every estimate is within ``N / (counters + 1)`` of
-    the exact count.
-    """
+def approx_top_customers(spark: SparkSession, source_dir: str, k: int = 10, tracked: int = 10_000) -> DataFrame:
+    """The customers with the most drop rows, with estimated counts, from one mergeable sketch."""
     rows = LandingZone(spark, source_dir).table("customer_drops").where(F.col("customer_id").isNotNull())
-    hh = heavy_hitters(rows, "customer_id", counters)
-    return hh.orderBy(F.col("estimate").desc(), F.col("customer_id")).limit(k).select(
-        "customer_id", F.col("estimate").cast("double").alias("rows_estimate")
+    top = rows.agg(F.expr(f"approx_top_k(customer_id, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top")).select(
+        F.col("item").alias("customer_id"), F.col("count").cast("double").alias("rows_estimate")
     )

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from lakeload import catalog, sinks, workspace
 from lakeload.functions.conform import TARGET_COLUMNS
-from lakeload.operators.joins import sized_broadcast
 from lakeload.plans import ingest
 from lakeload.sources.json_text import CORRUPT
 from lakeload.sources.landing import FORMATS, LandingZone
@@ -48,7 +47,7 @@ def _rows_of(zone: LandingZone, fmt: str, file_ids: Sequence[int]) -> DataFrame:
     raw = ingest.raw_source(zone, fmt)
     if fmt == "json":
         raw = raw.where(F.col(CORRUPT).isNull())
-    days = sized_broadcast(zone.files_of(fmt).select("file_id", F.col("drop_date").alias("file_day")))
+    days = zone.files_of(fmt).select("file_id", F.col("drop_date").alias("file_day"))
     cleaned = ingest.clean_source(raw.join(days, "file_id", "inner"), fmt, None, keep=("file_id", "file_day"))
     return cleaned.select(*TARGET_COLUMNS, F.lit(fmt).alias("source_system"), "file_id", F.col("file_day").alias("load_dt"))
 

@@ -10,6 +10,8 @@ Hazards handled here:
   forgotten the table would silently replace those files, so the location is registered first
   (with its partitions) and the write then goes through the existing table;
 * partition columns are validated against the data before a write starts;
+* overwriting an existing table first writes the new rows to a fresh shared folder, so a load
+  that fails on the way leaves the old table as it was;
 * replacing single partitions uses an explicit dynamic-overwrite insert, restoring the session
   setting afterwards, so other partitions are never wiped;
 * a storage format the session lacks (such as Delta without its plugin) fails with Spark's
@@ -70,6 +72,10 @@ def write_table(
         extra = [c for c in df.columns if c not in target_cols]
         if extra:
             raise ValueError(f"columns {extra} are not in table {table}")
+    if exists and save_mode == "overwrite":
+        staged = workspace.fresh_location(spark, "overwrite")
+        df.write.parquet(staged)
+        df = spark.read.schema(df.schema).parquet(staged)
     writer = df.write.format(format).mode(save_mode)
     if options:
         writer = writer.options(**options)

@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeload.operators.joins import sized_broadcast
 from lakeload.workspace import cut_lineage
 from lakeload.operators.scan import DEFAULT_BLOCK_ROWS, prefix_aggregate
 
@@ -108,16 +107,14 @@ def _quote_states(body: DataFrame, block_rows: int) -> DataFrame:
     return joined.select("file_id", "line_no", "line", "eo", "ei", (state == 1).alias("starts_inside"))
 
 
-def csv_records(lines: DataFrame, block_rows: int | None = None, per_file=None) -> DataFrame:
+def csv_records(lines: DataFrame, block_rows: int | None = None) -> DataFrame:
     """Assemble records from ``(file_id, line_no, line)`` rows of CSV files.
 
     Returns ``file_id, line_no, fields, header``: ``line_no`` is the record's first physical
     line, ``fields`` its values in file order and ``header`` the file's column names. Blank lines
-    between records are skipped; repeated records are kept. ``per_file`` marks the per-file
-    header table for broadcast (default: a size-checked broadcast).
+    between records are skipped; repeated records are kept.
     """
     block_rows = block_rows or DEFAULT_BLOCK_ROWS
-    per_file = per_file or sized_broadcast
     headers = lines.where(F.col("line_no") == 1).select(
         "file_id", split_fields(F.col("line")).alias("header")
     )
@@ -161,12 +158,12 @@ def csv_records(lines: DataFrame, block_rows: int | None = None, per_file=None)
         )
     )
     records = single.unionByName(joined).select("file_id", "line_no", split_fields(F.col("text")).alias("fields"))
-    return records.join(per_file(headers), "file_id", "inner")
+    return records.join(headers, "file_id", "inner")
 
 
 def landed_csv_records(zone) -> DataFrame:
     """Records of every CSV file listed in a landing zone (see ``csv_records``)."""
-    return csv_records(zone.lines("csv"), per_file=zone.per_file)
+    return csv_records(zone.lines("csv"))
 
 
 def bind_by_header(records: DataFrame, columns: list[str], keep: tuple[str, ...] = ("file_id", "line_no")) -> DataFrame:

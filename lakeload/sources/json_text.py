@@ -28,14 +28,17 @@ from lakeload.sources.landing import LandingZone
 
 CORRUPT = "_corrupt_record"
 RECORD_SCHEMA = ", ".join(f"{c} string" for c in TARGET_COLUMNS) + f", {CORRUPT} string"
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
+# Objects and arrays inside an object, innermost first; two passes reach the nesting senders use.
+_NESTED = r"(?<=[:,\[]\s{0,9})(\{[^{}\[\]]*\}|\[[^{}\[\]]*\])"
 _NUMBER_LITERAL = r"-?[0-9][0-9.eE+\-]*"
 
 
 def _number_literal(text: Column, key: str, parsed: Column) -> Column:
     """Keep a JSON number's literal text (``1.2e+03`` stays as written, not ``1200.0``)."""
     looks_fractional = parsed.rlike(r"^-?[0-9][0-9]*[.eE]")
-    raw = F.regexp_extract(text, rf'"{key}"\s*:\s*({_NUMBER_LITERAL})', 1)
+    own = F.regexp_replace(F.regexp_replace(text, _NESTED, "0"), _NESTED, "0")
+    raw = F.regexp_extract(own, rf'"{key}"\s*:\s*({_NUMBER_LITERAL})', 1)
     return F.when(looks_fractional & (raw != F.lit("")), raw).otherwise(parsed)
 
 
@@ -199,7 +202,7 @@ def _documents(zone: LandingZone, lines: DataFrame) -> DataFrame:
         .groupBy("file_id")
         .agg(F.min_by(F.substring(F.ltrim("line"), 1, 1), F.col("line_no")).alias("kind"))
     )
-    body = body.join(zone.per_file(first), "file_id", "left")
+    body = body.join(first, "file_id", "left")
     split = body.select("*", split_document_lines(F.col("line"), F.col("depth"), F.col("kind")).alias("sp"))
     split = prefix_aggregate(split, ["file_id"], "line_no", {"commas_before": ("sum", F.col("sp.commas"))})
     pieces = split.select(
@@ -231,7 +234,7 @@ def _documents(zone: LandingZone, lines: DataFrame) -> DataFrame:
         & (F.coalesce(F.col("n_invalid"), F.lit(0)) == 0)
         & ((F.coalesce(F.col("n_blank"), F.lit(0)) == 0) | empty_array)
     )
-    verdict = zone.per_file(checks.select("file_id", valid.alias("valid")))
+    verdict = checks.select("file_id", valid.alias("valid"))
     good = elements.join(verdict.where("valid"), "file_id", "inner").where(~blank).select(
         "file_id", F.lit(1).alias("line_no"), "element", "text", F.lit(False).alias("broken")
     )

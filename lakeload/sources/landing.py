@@ -20,31 +20,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.operators.joins import broadcast_limit
 
 FORMATS = ("csv", "json", "parquet")
-# Tables that grow with the data (the per-file and per-sender listings stay small).
-CONTENT_TABLES = ("csv_lines", "json_lines", "customer_drops", "customer_snapshots")
-
-
-SPREAD_CONF = "lakeload.spreadSmallScans"
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores (opt-in).
-
-    A large input already arrives in many splits and is returned unchanged. A file written as
-    one huge row group scans as a single task; with ``lakeload.spreadSmallScans=true`` a
-    round-robin repartition right after the scan (filters and column pruning still reach the
-    reader) lets every core parse it. Off by default: for small inputs the extra exchange
-    costs more than the parallel parse saves.
-    """
-    if df.sparkSession.conf.get(SPREAD_CONF, "false").lower() != "true":
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
 
 
 @dataclass
@@ -65,8 +42,6 @@ class LandingZone:
             df = self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
             if self.only_files is not None and "file_id" in df.columns:
                 df = df.where(F.col("file_id").isin(list(self.only_files)))
-            if name in CONTENT_TABLES:
-                df = spread(df)
             self._frames[name] = df
         return self._frames[name]
 
@@ -77,32 +52,18 @@ class LandingZone:
     def files_of(self, fmt: str) -> DataFrame:
         return self.files().where(F.col("format") == F.lit(fmt.lower()))
 
-    def file_count(self) -> int:
-        """Number of listed files (counted once per zone)."""
-        if "__file_count" not in self._frames:
-            self._frames["__file_count"] = self.files().count()
-        return self._frames["__file_count"]
-
-    def file_dimension(self, fmt: str, *cols: str) -> DataFrame:
-        """The files of one format with the requested columns, broadcast when proven small.
-
-        The proof is one count of the listing per zone; any frame with at most one row per
-        file (such as per-file headers) can reuse it through ``per_file``.
-        """
-        return self.per_file(self.files_of(fmt).select("file_id", *cols))
-
-    def per_file(self, df: DataFrame) -> DataFrame:
-        """Mark a frame with at most one row per listed file for broadcast if the listing is small."""
-        return F.broadcast(df) if self.file_count() <= broadcast_limit(df) else df
+    def file_columns(self, fmt: str, *cols: str) -> DataFrame:
+        """The listed files of one format with the requested columns; Spark picks the join."""
+        return self.files_of(fmt).select("file_id", *cols)
 
     def lines(self, fmt: str, *file_cols: str) -> DataFrame:
         """Physical lines of the landed ``csv`` or ``json`` files, with chosen file columns."""
         lines = self.table(f"{fmt}_lines").select("file_id", "line_no", "line")
-        return lines.join(self.file_dimension(fmt, *file_cols), "file_id", "inner")
+        return lines.join(self.file_columns(fmt, *file_cols), "file_id", "inner")
 
     def drops(self, *file_cols: str) -> DataFrame:
         """Rows of the Parquet drops whose file is listed as Parquet, with chosen file columns."""
-        return self.table("customer_drops").join(self.file_dimension("parquet", *file_cols), "file_id", "inner")
+        return self.table("customer_drops").join(self.file_columns("parquet", *file_cols), "file_id", "inner")
 
     def snapshots(self) -> DataFrame:
         return self.table("customer_snapshots")

@@ -115,3 +115,14 @@ def test_validity_intervals(spark, zone):
     ])
     first = next(r for r in got if r.customer_id == 2 and r.valid_from_load == 1)
     assert first.valid_to_ts == dt.datetime(2024, 1, 28, 2, 15)
+
+
+def test_replay_rejects_an_unknown_version(spark, sf0001):
+    with pytest.raises(ValueError, match="no load"):
+        history.rebuild_snapshot_by_replay(spark, sf0001, version=99)
+
+
+def test_changes_read_only_the_two_versions(spark, sf0001):
+    plan = history.snapshot_changes(spark, sf0001, 2, 4)._jdf.queryExecution().toString()
+    scans = [line for line in plan.split("PushedFilters: ")[1:]]
+    assert scans and all("load_id" in s.split("]")[0] for s in scans)

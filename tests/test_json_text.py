@@ -7,7 +7,7 @@ import os
 
 from landing_fixtures import file_row, text_lines, write_zone
 from lakeload.functions.conform import TARGET_COLUMNS
-from lakeload.sources.json_text import json_records
+from lakeload.sources.json_text import json_records, parse_records
 from lakeload.sources.landing import LandingZone
 
 
@@ -141,3 +141,9 @@ def test_documents_of_any_layout_split_into_elements(spark, scratch):
                 assert vals[i] == (None if v is None else (v if isinstance(v, str) else json.dumps(v)))
 
     check()
+
+
+def test_numbers_bind_to_the_top_level_key_only(spark):
+    text = ['{"source_ref":{"amount":9.5},"amount":1.25}', '{"amount":1.2e+03,"source_ref":{"amount":[7.5]}}', "{'amount': 1}"]
+    rows = parse_records(spark.createDataFrame([(t,) for t in text], "text string")).collect()
+    assert [r.amount for r in rows] == ["1.25", "1.2e+03", None] and rows[2]._corrupt_record == text[2]

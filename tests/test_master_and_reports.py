@@ -12,8 +12,7 @@ import pytest
 from landing_fixtures import file_row, text_lines, write_zone
 from lakeload import catalog, workspace
 from lakeload.functions.conform import TARGET_COLUMNS
-from lakeload.operators.sketches import heavy_hitters
-from lakeload.plans import ingest, master, reports, restart
+from lakeload.plans import ingest, master, quality, reports, restart
 from lakeload.sources.landing import LandingZone
 
 UTC = dt.timezone.utc
@@ -88,17 +87,12 @@ def test_records_per_file_absent_empty_and_corrupt(spark, scratch):
     assert got == {1: ("csv", 0, 0), 2: ("csv", None, None), 3: ("json", 2, 1), 4: ("parquet", 0, 0)}
 
 
-def test_heavy_hitters_error_bound(spark):
-    # Keys made up for the test: one key holding a third of all rows, a few warm keys, a long tail.
-    keys = [0] * 3000 + [1] * 700 + [2] * 400 + list(range(100, 5100))
-    df = spark.createDataFrame([(k,) for k in keys], "k bigint").repartition(6)
-    counters = 50
-    got = {r.k: r.estimate for r in heavy_hitters(df, "k", counters).collect()}
-    exact = Counter(keys)
-    bound = len(keys) / (counters + 1)
-    for k in (0, 1, 2):
-        assert exact[k] - bound <= got[k] <= exact[k]
-    assert all(v <= exact[k] for k, v in got.items())
+def test_top_customers_equal_exact_counts(spark, sf0001):
+    got = reports.approx_top_customers(spark, sf0001, k=5).collect()
+    counts = spark.read.parquet(f"{sf0001}/customer_drops.parquet").where("customer_id is not null").groupBy("customer_id").count()
+    exact = dict(counts.collect())
+    assert [r.rows_estimate for r in got] == sorted(exact.values(), reverse=True)[:5]
+    assert all(exact[r.customer_id] == r.rows_estimate for r in got)
 
 
 def test_approx_distinct_is_exact_for_small_days(spark, drops_zone):
@@ -147,3 +141,20 @@ def reports_missing(zone):
     from lakeload.sources.columns import missing_columns
 
     return missing_columns(zone)
+
+
+def test_quarantine_summary_adds_up(spark, sf0001, scratch):
+    rejected = quality.validate_and_quarantine(spark, sf0001, database="summary_case")
+    got = quality.quarantine_summary(rejected, sf0001, "summary_case.by_sender").collect()
+    rows = rejected.collect()
+    sender = {r.file_id: r.sender for r in spark.read.parquet(f"{sf0001}/landing_files.parquet").collect()}
+    want = Counter((sender[r.file_id], r.reason) for r in rows)
+    assert {(r.sender, r.reason): r.records for r in got} == dict(want) and rows
+    first = min((r.file_id, r.line_no) for r in rows if (sender[r.file_id], r.reason) == (got[0].sender, got[0].reason))
+    assert got[0].example_line_no == first[1]
+
+
+def test_empty_strings_are_counted_for_text_only(spark):
+    df = spark.createDataFrame([("", False, 0), (None, True, 1)], "a string, b boolean, c int")
+    got = {r.column_name: (r.nulls, r.empties) for r in quality.column_null_profile_of(df).collect()}
+    assert got == {"a": (1, 1), "b": (0, 0), "c": (0, 0)}

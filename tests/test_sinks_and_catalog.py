@@ -209,3 +209,19 @@ def test_quoted_csv_with_schema_and_dated_folders(spark, scratch):
     assert readers.join_root("s3a://b/root", "/abs/y") == "/abs/y"
     with pytest.raises(Exception):
         readers.read_by_format(spark, folder, "no_such_format").schema
+
+
+@pytest.mark.parametrize("external", [False, True])
+@pytest.mark.parametrize("partition_by", [None, ["day"]])
+def test_failed_overwrite_keeps_the_old_rows(spark, scratch, external, partition_by):
+    table = f"default.kept_{external}_{bool(partition_by)}".lower()
+    path = os.path.join(scratch, "kept") if external else None
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    good = spark.createDataFrame([(1, "a"), (2, "b")], "id int, day string")
+    sinks.write_table(good, table, path=path, partition_by=partition_by)
+    fails = good.withColumn("id", F.expr("if(id = 2, raise_error('bad row'), id)").cast("int"))
+    with pytest.raises(Exception, match="bad row"):
+        sinks.write_table(fails, table, path=path, partition_by=partition_by)
+    assert sorted(spark.table(table).select("id", "day").collect()) == [(1, "a"), (2, "b")]
+    sinks.write_table(good.limit(1), table, path=path, partition_by=partition_by)
+    assert spark.table(table).count() == 1
