@@ -108,8 +108,8 @@ def train(labelled: DataFrame) -> LanguageModel | None:
 
     rows = labelled.select("text", "lang").dropna().mapInArrow(counted, "lang string, buckets array<int>, times array<int>")
     table = rows.toPandas().sort_values("lang", kind="stable")
-    data = [(r.lang, np.array(r.buckets, "i8"), np.array(r.times, "i8")) for r in table.itertuples() if len(r.buckets)]
-    return fit(sorted(data, key=lambda r: (r[0], r[1].tolist(), r[2].tolist()))) if data else None
+    data = [(r.lang, r.buckets, r.times) for r in table.itertuples() if len(r.buckets)]
+    return fit(sorted(data, key=lambda r: (r[0], len(r[1]), int(r[1].sum()), int(r[2].sum())))) if data else None
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
