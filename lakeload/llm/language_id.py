@@ -107,8 +107,9 @@ def train(labelled: DataFrame) -> LanguageModel | None:
             })
 
     rows = labelled.select("text", "lang").dropna().mapInArrow(counted, "lang string, buckets array<int>, times array<int>")
-    table = rows.toPandas().sort_values("lang", kind="stable")
-    data = [(r.lang, r.buckets, r.times) for r in table.itertuples() if len(r.buckets)]
+    table = rows.toArrow()
+    columns = table["lang"].to_pylist(), table["buckets"], table["times"]
+    data = [(lang, at.values.to_numpy(), n.values.to_numpy()) for lang, at, n in zip(*columns, strict=True) if len(at)]
     return fit(sorted(data, key=lambda r: (r[0], len(r[1]), int(r[1].sum()), int(r[2].sum())))) if data else None
 
 

@@ -96,8 +96,9 @@ def train(labelled: DataFrame, share: float) -> np.ndarray:
             })
 
     rows = labelled.selectExpr("text", "cast(toxic as int) as toxic").dropna()
-    table = rows.mapInArrow(counted, "toxic int, buckets array<int>, shares array<float>").toPandas()
-    data = [(int(r.toxic), r.buckets, r.shares) for r in table.itertuples()]
+    table = rows.mapInArrow(counted, "toxic int, buckets array<int>, shares array<float>").toArrow()
+    columns = table["toxic"].to_pylist(), table["buckets"], table["shares"]
+    data = [(label, at.values.to_numpy(), part.values.to_numpy()) for label, at, part in zip(*columns, strict=True)]
     if len({d[0] for d in data}) < 2:
         return np.append(np.zeros(1 << BITS), np.log(max(share, 1e-6) / max(1 - share, 1e-6))).astype("f4")
     return fit(sorted(data, key=lambda r: (r[0], len(r[1]), int(r[1].sum()), float(r[2].max(initial=0)))), share)
