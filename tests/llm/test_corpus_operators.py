@@ -71,7 +71,7 @@ def test_packing_is_an_exact_round_trip(odd_docs):
     from tokenizers import Tokenizer
 
     folder = os.environ["TOKENIZER_DIR"]
-    docs = odd_docs.where("doc_id != 6")
+    docs = odd_docs
     pieces = packing.pack(docs, folder, capacity=256).collect()
     reference = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     for doc_id, text in docs.select("doc_id", "text").collect():
