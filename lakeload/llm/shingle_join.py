@@ -1,9 +1,9 @@
 """Similarity join of texts on their sets of word shingles, by a prefix tree.
 
 A set is written as its shingles' hashes in rising order, an order all sets share. Sorted sets
-are the leaves of a prefix tree in depth-first order. Against one other set the tree is walked
-once: what a branch has in common with it is counted for the branch, not for each leaf, and a
-leaf is left as soon as what remains of it cannot reach the needed overlap.
+are the leaves of a prefix tree in depth-first order. Against a bundle of other sets the tree is
+walked once: what a branch has in common with them is counted for the branch, not for each leaf,
+and a leaf is left as soon as what remains of it cannot reach the needed overlap with any.
 
 Which sets meet at all is decided by slices. The range of hashes is cut into more slices than two
 linked sets can have differing shingles, so at least one slice holds the same shingles in both.
@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.llm.components import component_labels
@@ -31,8 +31,10 @@ GROWTH = 1.5
 SLICES, NARROW, WIDE = 64, 16, 1.5
 #: Small sets are cut this often, as some of their slices are empty.
 CUTS = 4
-#: Sets tested against one other set are dealt to this many tasks.
-SPREAD = 16
+#: Sets are compared in bundles of about so many tokens, with up to so many leaves in a task.
+BUNDLE_TOKENS, LEAVES = 100_000, 1_000
+#: What a branch of the tree has in common with a bundle is kept each so many tokens.
+PIECE = 64
 #: Key lists up to this length are sent to all tasks, longer ones are joined by a shuffle.
 SMALL_ROWS = 500_000
 U8 = np.uint64
@@ -79,7 +81,7 @@ class Similarity:
     width: int = 5
     percent: int = 80
 
-    def needed(self, a: int, b: int) -> int:
+    def needed(self, a: int | np.ndarray, b: int) -> int | np.ndarray:
         """Common shingles that sets of these sizes need."""
         return -(-self.percent * (a + b) // (100 + self.percent))
 
@@ -141,40 +143,72 @@ def read_sets(docs: DataFrame, similar: Similarity, *, full: bool) -> DataFrame:
     return docs.mapInArrow(scanned, kinds)
 
 
+class Bundle:
+    """Sets that the leaves of a prefix tree are compared with, all at once.
+
+    Leaves come in the order of their tokens. What a branch has in common with every set is kept
+    each PIECE tokens, so that the next leaf goes on from where it leaves the last one.
+    """
+
+    def __init__(self, ids: list[int], sets: list[np.ndarray], similar: Similarity) -> None:
+        self.ids, self.similar = ids, similar
+        self.sizes = np.array([len(s) for s in sets], dtype="i8")
+        flat = np.concatenate([np.empty(0, dtype=U8), *sets])
+        order = np.argsort(flat, kind="stable")
+        self.tokens, self.owner = flat[order], np.repeat(np.arange(len(sets)), self.sizes)[order]
+        self.component = np.arange(len(sets))
+        self.last, self.common = flat[:0], [np.zeros(len(sets), dtype="i8")]
+
+    def overlaps(self, piece: np.ndarray) -> np.ndarray:
+        """How many tokens of the piece each set holds."""
+        low = np.searchsorted(self.tokens, piece)
+        count = np.searchsorted(self.tokens, piece, side="right") - low
+        places = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return np.bincount(self.owner[places], minlength=len(self.sizes))
+
+    def connect(self, leaf: int, tokens: np.ndarray) -> list[int]:
+        """One id of every component of the bundle that the leaf is linked with; they become one."""
+        size = len(tokens)
+        needed = self.similar.needed(self.sizes, size)
+        needed = np.where(needed > np.minimum(self.sizes, size), np.iinfo("i8").max, needed)
+        short = min(len(self.last), size)
+        differ = np.flatnonzero(self.last[:short] != tokens[:short])
+        known = min((int(differ[0]) if len(differ) else short) // PIECE, len(self.common) - 1)
+        common, depth = self.common[: known + 1], known * PIECE
+        while depth < size and np.any(common[-1] + (size - depth) >= needed):
+            common.append(common[-1] + self.overlaps(tokens[depth : depth + PIECE]))
+            depth += PIECE
+        self.last, self.common = tokens.copy(), common
+        if depth < size:
+            return []
+        joined = np.unique(self.component[common[-1] >= needed])
+        if len(joined) > 1:
+            self.component[np.isin(self.component, joined)] = joined[0]
+        return [self.ids[k] for k in joined if self.ids[k] != leaf]
+
+
 def walk_tree(rows: DataFrame, similar: Similarity) -> DataFrame:
-    """The (a, b) among ``rows`` that are linked.
+    """Links (a, b) that connect what is linked between the leaves and the sets of each bundle.
 
-    ``rows`` come sorted by (head, part, role, tokens): the set with role 0 is ``head`` itself,
-    those with role 1 are the leaves to test against it.
+    ``rows`` come sorted by (bundle, part, role, tokens): those with role 0 are the bundle's sets,
+    those with role 1 the leaves.
     """
 
     def walked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head, target = None, np.empty(0, dtype=U8)
-        last, common = target, np.zeros(1, dtype="i8")
+        at, ids, sets, bundle = None, [], [], None
         for batch in batches:
             found, flat, ends = [], batch["tokens"].values.to_numpy().view(U8), batch["tokens"].offsets.to_numpy()
-            columns = [batch[c].to_pylist() for c in ("head", "role", "id")]
-            for i, (a, role, b) in enumerate(zip(*columns, strict=True)):
+            columns = [batch[c].to_pylist() for c in ("bundle", "part", "role", "id")]
+            for i, (name, part, role, key) in enumerate(zip(*columns, strict=True)):
                 tokens = flat[ends[i] : ends[i + 1]]
+                if at != (name, part):
+                    at, ids, sets, bundle = (name, part), [], [], None
                 if role == 0:
-                    head, target = a, tokens.copy()
-                    last, common = target[:0], np.zeros(1, dtype="i8")
+                    ids.append(key)
+                    sets.append(tokens.copy())
                     continue
-                assert a == head
-                needed = similar.needed(len(target), len(tokens))
-                short = min(len(last), len(common) - 1, len(tokens))
-                differ = np.flatnonzero(last[:short] != tokens[:short])
-                depth = int(differ[0]) if len(differ) else short
-                counts = [common[: depth + 1]]
-                total = int(common[depth])
-                while depth < len(tokens) and total + len(tokens) - depth >= needed:
-                    piece = tokens[depth : depth + 256]
-                    at = np.minimum(np.searchsorted(target, piece), len(target) - 1)
-                    counts.append(total + np.cumsum(target[at] == piece))
-                    total, depth = int(counts[-1][-1]), depth + len(piece)
-                last, common = tokens.copy(), np.concatenate(counts)
-                if depth == len(tokens) and total >= needed:
-                    found.append((a, b))
+                bundle = bundle or Bundle(ids, sets, similar)
+                found += [(other, key) for other in bundle.connect(key, tokens)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"]
             )
@@ -187,59 +221,52 @@ def to_all_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= SMALL_ROWS else rows
 
 
-def test_pairs(pairs: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:
-    """Those of the distinct ``pairs`` (head, id) whose sets are linked, as (a, b)."""
-    dealt = pairs.withColumn("part", F.pmod(F.hash("id"), F.lit(SPREAD)))
-    leaves = dealt.select("head", "part", F.lit(1).alias("role"), "id")
-    heads = dealt.select("head", "part", F.lit(0).alias("role"), F.col("head").alias("id")).distinct()
-    wanted = to_all_if_small(cut_lineage(leaves.unionByName(heads)))
-    rows = sets.select("id", "tokens").join(wanted, "id")
-    ordered = rows.repartition("head", "part").sortWithinPartitions("head", "part", "role", "tokens")
-    return walk_tree(ordered.select("head", "role", "id", "tokens"), similar)
+def compare(wanted: DataFrame, homes: DataFrame, sets: DataFrame, similar: Similarity) -> DataFrame:
+    """Compare every ``id`` of ``wanted`` with all sets of the ``bundle`` beside it."""
+    wanted = cut_lineage(wanted)
+    shares = wanted.groupBy("bundle").agg(F.ceil(F.count("*") / LEAVES).cast("int").alias("parts"))
+    leaves = wanted.join(shares, "bundle").select("bundle", F.pmod(F.hash("id"), "parts").alias("part"), F.lit(1).alias("role"), "id")
+    parts = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    heads = homes.join(shares, "bundle").select("bundle", parts, F.lit(0).alias("role"), "id")
+    placed = to_all_if_small(cut_lineage(leaves.unionByName(heads)))
+    rows = sets.select("id", "tokens").join(placed, "id").repartition("bundle", "part")
+    ordered = rows.sortWithinPartitions("bundle", "part", "role", "tokens")
+    return cut_lineage(walk_tree(ordered.select("bundle", "part", "role", "id", "tokens"), similar))
 
 
 def link_texts(docs: DataFrame, similar: Similarity = Similarity(), *, key: str = "doc_id") -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id``, the smallest key reachable by links, per row.
 
-    Texts with equal sets are taken as one from the start. Every set is first tested against the
-    smallest key that it shares a slice with, which joins most copies. Groups of a slice that still
-    hold several components are then tested against ever more of their members, leaving out what
-    is connected by then, until no two of different components are left that were not compared.
-    NULL and blank texts have no shingles and no links. Keys must be unique; other columns are
-    ignored.
+    Texts with equal sets are taken as one from the start. The others are bundled by the most
+    common slice they hold, and each is compared with the first bundle of its slice, which joins
+    most copies. Then each is compared with all other bundles it shares a slice with, but for those
+    whose sharing sets are connected with it by then. NULL and blank texts have no shingles and no
+    links. Keys must be unique; other columns are ignored.
     """
     texts = docs.select(F.col(key).alias("id"), "text")
     seen = cut_lineage(read_sets(texts, similar, full=False))
-    distinct = seen.where("n > 0").groupBy("sign").agg(F.min(F.struct("id", "keys")).alias("first"))
-    keyed = distinct.select("first.id", F.explode("first.keys").alias("slice"))
-    shared = keyed.groupBy("slice").agg(F.min("id").alias("head"), F.count("*").alias("members")).where("members > 1")
-    groups = cut_lineage(keyed.join(shared, "slice").select("slice", "head", "id"))
-    wanted = to_all_if_small(cut_lineage(groups.select("id").distinct()))
-    sets = cut_lineage(read_sets(texts.join(wanted, "id", "left_semi"), similar, full=True))
-
-    links = cut_lineage(test_pairs(groups.groupBy("id").agg(F.min("head").alias("head")).where("id != head"), sets, similar))
+    distinct = seen.where("n > 0").groupBy("sign").agg(F.min(F.struct("id", "n", "keys")).alias("first"))
+    keyed = distinct.select("first.id", "first.n", F.explode("first.keys").alias("slice"))
+    shared = keyed.groupBy("slice").agg(F.count("*").alias("members")).where("members > 1")
+    groups = cut_lineage(keyed.join(shared, "slice").select("slice", "members", "id", "n"))
+
+    rooted = groups.groupBy("id", "n").agg(F.max(F.struct("members", "slice")).alias("most"))
+    rooted = cut_lineage(rooted.select("id", "n", F.col("most.slice").alias("root")))
+    parts = rooted.groupBy("root").agg(F.ceil(F.sum("n") / BUNDLE_TOKENS).alias("parts"))
+    bundle = lambda part: F.xxhash64("root", part.cast("long"))
+    homes = cut_lineage(rooted.join(parts, "root").select(
+        "id", bundle(F.lit(0)).alias("first"), bundle(F.pmod(F.xxhash64("id"), "parts")).alias("bundle")
+    ))
+    sets = cut_lineage(read_sets(texts.join(to_all_if_small(homes.select("id")), "id", "left_semi"), similar, full=True))
+
+    links = compare(homes.select(F.col("first").alias("bundle"), "id"), homes, sets, similar)
     labels = component_labels(links)
-    tested, step, ranked = 0, 8, None
-    while True:
-        known = groups.select("slice", "id") if ranked is None else ranked
-        labelled = known.join(labels.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-        split = labelled.groupBy("slice").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
-        split = split.where((F.col("low") < F.col("high")) & (F.col("members") > tested)).select("slice")
-        labelled = labelled.join(split, "slice")
-        if ranked is None:
-            order = Window.partitionBy("slice").orderBy("id")
-            labelled = labelled.withColumn("place", F.row_number().over(order))
-        labelled = cut_lineage(labelled)
-        if labelled.isEmpty():
-            break
-        ranked = labelled.drop("component")
-        heads = labelled.where((F.col("place") > tested) & (F.col("place") <= tested + step)).select(
-            "slice", F.col("id").alias("head"), F.col("component").alias("of_head")
-        )
-        pairs = labelled.join(heads, "slice").where("id > head and component != of_head").select("head", "id").distinct()
-        links = links.unionByName(cut_lineage(test_pairs(pairs, sets, similar)))
-        labels = component_labels(links)
-        tested, step = tested + step, 8 * step
+    known = groups.select("slice", "id").join(homes.join(labels.withColumnRenamed("node", "id"), "id", "left"), "id")
+    known = cut_lineage(known.withColumn("component", F.coalesce("component", "id")))
+    others = known.groupBy("slice", F.col("bundle").alias("other")).agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    open_ends = "other <= bundle and other != first and (low != component or high != component)"
+    rest = known.join(others, "slice").where(open_ends).select(F.col("other").alias("bundle"), "id").distinct()
+    labels = component_labels(links.unionByName(compare(rest, homes, sets, similar)))
 
     members = seen.select("id", "n", "sign").join(distinct.select("sign", F.col("first.id").alias("node")), "sign", "left")
     joined = members.join(labels, "node", "left")
