@@ -123,9 +123,9 @@ def _spark_type_name(variant_type: str) -> str:
         inner = s[len("OBJECT<") : -1]
         fields, depth, start = [], 0, 0
         for i, ch in enumerate(inner):
-            if ch == "<":
+            if ch in "<(":
                 depth += 1
-            elif ch == ">":
+            elif ch in ">)":
                 depth -= 1
             elif ch == "," and depth == 0:
                 fields.append(inner[start:i])
@@ -156,11 +156,11 @@ def infer_json_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top-level keys of all parsed JSON records (name order) with their inferred types.
 
     Types are merged across records on the executors with ``schema_of_variant_agg``; only the
-    merged schema string (one row) reaches the driver.
+    merged schema string (one row) reaches the driver. A record that repeats a key is left out.
     """
     recs = json_records(LandingZone(spark, source_dir))
     agg = recs.agg(
-        F.expr(f"schema_of_variant_agg(CASE WHEN {CORRUPT} IS NULL THEN parse_json(text) END)").alias("schema"),
+        F.expr(f"schema_of_variant_agg(CASE WHEN {CORRUPT} IS NULL THEN try_parse_json(text) END)").alias("schema"),
         F.count(F.col(CORRUPT)).alias("corrupt"),
     ).first()
     names: list[tuple[str, str]] = []

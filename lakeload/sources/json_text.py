@@ -28,7 +28,9 @@ from lakeload.sources.landing import LandingZone
 
 CORRUPT = "_corrupt_record"
 RECORD_SCHEMA = ", ".join(f"{c} string" for c in TARGET_COLUMNS) + f", {CORRUPT} string"
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, **_STRICT}
+_MARK = "<end of value>"
 # Objects and arrays inside an object, innermost first; two passes reach the nesting senders use.
 _NESTED = r"(?<=[:,\[]\s{0,9})(\{[^{}\[\]]*\}|\[[^{}\[\]]*\])"
 _NUMBER_LITERAL = r"-?[0-9][0-9.eE+\-]*"
@@ -59,31 +61,14 @@ def parse_records(df: DataFrame, text: str = "text") -> DataFrame:
     return staged.select(*rest, F.col(text), *cols, corrupt)
 
 
-def _elements_or_corrupt(df: DataFrame, text: str) -> DataFrame:
-    """Expand a top-level array into one row per element (1-based ``element``).
+def is_json_value(text: Column) -> Column:
+    """Whether a text is exactly one JSON value, with nothing after it and no lenient spelling.
 
-    Rows whose text is not an array pass through with ``element`` 1; arrays that do not
-    parse keep their whole text and are flagged ``broken``.
+    The text is parsed as the first of two array elements, the second being a fixed mark: text
+    after the value either does not parse or moves the mark.
     """
-    is_array = F.ltrim(F.col(text)).startswith("[")
-    elems = F.from_json(F.col(text), "array<string>")
-    staged = df.withColumn("__arr", F.when(is_array, elems)).withColumn("__is_arr", is_array)
-    arrays = staged.where(F.col("__is_arr") & F.col("__arr").isNotNull()).select(
-        *[c for c in df.columns if c != text],
-        F.posexplode("__arr").alias("__pos", "__elem"),
-    ).select(
-        *[c for c in df.columns if c != text],
-        (F.col("__pos") + 1).alias("element"),
-        F.col("__elem").alias(text),
-        F.lit(False).alias("broken"),
-    )
-    others = staged.where(~F.col("__is_arr") | F.col("__arr").isNull()).select(
-        *[c for c in df.columns if c != text],
-        F.lit(1).alias("element"),
-        F.col(text),
-        (F.col("__is_arr") & F.col("__arr").isNull()).alias("broken"),
-    )
-    return arrays.unionByName(others)
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')), "array<string>", _STRICT)
+    return F.coalesce((F.size(both) == 2) & (F.get(both, F.lit(1)) == _MARK), F.lit(False))
 
 
 # Strings never span lines in valid JSON, so per line: brackets outside strings, and whether a
@@ -216,7 +201,7 @@ def _documents(zone: LandingZone, lines: DataFrame) -> DataFrame:
     element_checks = elements.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n_elements"),
         F.count(F.when(blank, 1)).alias("n_blank"),
-        F.count(F.when(~blank & F.expr("try_parse_json(text)").isNull(), 1)).alias("n_invalid"),
+        F.count(F.when(~blank & ~is_json_value(F.col("text")), 1)).alias("n_invalid"),
     )
     line_checks = split.groupBy("file_id").agg(
         F.sum("delta").alias("final_depth"),
@@ -273,7 +258,7 @@ def _line_per_element(multi: DataFrame) -> tuple[DataFrame, DataFrame]:
     multi = multi.withColumn("kind", kind)
     elem_text = F.when(F.col("kind") == "elem_more", F.expr("substring(s, 1, length(s) - 1)")).otherwise(F.col("s"))
     multi = multi.withColumn("etext", F.when(F.col("kind").startswith("elem"), elem_text))
-    multi = multi.withColumn("bad_elem", F.col("kind").startswith("elem") & F.expr("try_parse_json(etext)").isNull())
+    multi = multi.withColumn("bad_elem", F.col("kind").startswith("elem") & ~is_json_value(F.col("etext")))
 
     def line_of(cond: Column) -> Column:
         return F.when(cond, F.col("line_no"))
@@ -320,13 +305,16 @@ def json_texts(zone: LandingZone) -> DataFrame:
 
     ``broken`` marks a line or document that is known not to parse (its text is the whole
     line or document). Element numbers count from 1 within a multi-line document, whose
-    records all report line 1.
+    records all report line 1. Elsewhere every line that is not blank is one record; an array on
+    a line has no keys and reads as an empty object.
     """
     lines = zone.lines("json", "multiline")
-    single = lines.where(~F.col("multiline") & (F.trim(F.col("line")) != F.lit(""))).select(
-        "file_id", "line_no", F.col("line").alias("text")
+    line = F.col("line")
+    whole = line.rlike(r"^\s*[\[{]") & is_json_value(line)
+    keyless = whole & line.rlike(r"^\s*\[")
+    out = lines.where(~F.col("multiline") & line.rlike(r"\S")).select(
+        "file_id", "line_no", F.lit(1).alias("element"), F.when(keyless, "{}").otherwise(line).alias("text"), (~whole).alias("broken")
     )
-    out = _elements_or_corrupt(single, "text")
     if zone.files_of("json").where(F.col("multiline")).limit(1).count() == 0:
         return out
     multi = lines.where(F.col("multiline"))

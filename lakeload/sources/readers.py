@@ -55,22 +55,39 @@ def read_csv_quoted(
     return read_csv(spark, path, schema=schema, options={"quote": quote, "escape": escape, "multiLine": str(multiline).lower()})
 
 
-def read_json(spark: SparkSession, path: str | Sequence[str], *, multiline: bool = False, schema: StructType | str | None = None) -> DataFrame:
+def read_json(
+    spark: SparkSession,
+    path: str | Sequence[str],
+    *,
+    multiline: bool = False,
+    schema: StructType | str | None = None,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """JSON lines, or one document per file (a top-level array gives one row per element)."""
-    reader = spark.read.option("multiLine", str(multiline).lower())
+    reader = spark.read.options(**{"multiLine": str(multiline).lower(), **(options or {})})
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
 
 
-def read_parquet(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    return spark.read.parquet(*([path] if isinstance(path, str) else path))
+def read_parquet(
+    spark: SparkSession,
+    path: str | Sequence[str],
+    *,
+    schema: StructType | str | None = None,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Parquet files as they are; ``options={"mergeSchema": "true"}`` unites differing columns."""
+    reader = spark.read.options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*([path] if isinstance(path, str) else path))
 
 
-def read_delta(spark: SparkSession, path: str) -> DataFrame:
+def read_delta(spark: SparkSession, path: str, *, options: Mapping[str, str] | None = None) -> DataFrame:
     """The latest snapshot of a Delta table; fails clearly when the Delta plugin is absent."""
     try:
-        return spark.read.format("delta").load(path)
+        return spark.read.format("delta").options(**(options or {})).load(path)
     except Exception as exc:
         if "DATA_SOURCE_NOT_FOUND" not in str(exc):
             raise
@@ -80,12 +97,17 @@ def read_delta(spark: SparkSession, path: str) -> DataFrame:
 _READERS = {"csv": read_csv, "json": read_json, "parquet": read_parquet, "delta": read_delta}
 
 
-def read_by_format(spark: SparkSession, path: str, format: str, **options) -> DataFrame:
-    """Read with the reader a format name picks, case-insensitively; other names go to Spark."""
+def read_by_format(
+    spark: SparkSession, path: str, format: str, *, options: Mapping[str, str] | None = None, **arguments
+) -> DataFrame:
+    """Read with the reader a format name picks, case-insensitively; other names go to Spark.
+
+    ``options`` are Spark's reader options; other arguments are those of the reader.
+    """
     fmt = format.strip().lower()
     if fmt in _READERS:
-        return _READERS[fmt](spark, path, **options)
-    return spark.read.format(fmt).options(**options).load(path)
+        return _READERS[fmt](spark, path, options=options, **arguments)
+    return spark.read.format(fmt).options(**{**arguments, **(options or {})}).load(path)
 
 
 def join_root(root: str | None, path: str) -> str:

@@ -7,6 +7,7 @@ import os
 
 from landing_fixtures import file_row, text_lines, write_zone
 from lakeload.functions.conform import TARGET_COLUMNS
+from lakeload.plans.quality import infer_json_schema
 from lakeload.sources.json_text import json_records, parse_records
 from lakeload.sources.landing import LandingZone
 
@@ -147,3 +148,21 @@ def test_numbers_bind_to_the_top_level_key_only(spark):
     text = ['{"source_ref":{"amount":9.5},"amount":1.25}', '{"amount":1.2e+03,"source_ref":{"amount":[7.5]}}', "{'amount': 1}"]
     rows = parse_records(spark.createDataFrame([(t,) for t in text], "text string")).collect()
     assert [r.amount for r in rows] == ["1.25", "1.2e+03", None] and rows[2]._corrupt_record == text[2]
+
+
+def test_a_line_is_one_record_or_corrupt(spark, scratch):
+    # Lines made up for the test: what lenient parsers accept must be reported as corrupt.
+    corrupt = [
+        '{"customer_id":2} trailing', '{"customer_id":2} {"customer_id":3}', '{"customer_id":2},{"customer_id":3}',
+        '{"customer_id":2}],[{}', '{"customer_id":2}]', "{'customer_id':2}", '{"customer_id":NaN}', '{"customer_id":02}', "5", "null",
+    ]
+    valid = {
+        '{"source_ref":{"amount":9.5},"amount":1.25}': "1.25", "[1,2]": None, "[]": None,
+        '[{"amount":1},{"amount":2}]': None, '{"amount":1,"amount":1}': "1", ' {"amount":"]}"}\t': "]}",
+    }
+    root = write_zone(scratch, files=[file_row(1, "json", "2024-03-01")], json=text_lines(1, [*corrupt, *valid, "\t", " "]))
+    rows = {r.line_no: r for r in json_records(LandingZone(spark, root)).collect()}
+    assert [rows[k]._corrupt_record for k in range(1, len(corrupt) + 1)] == corrupt
+    rest = [rows[k] for k in sorted(rows) if k > len(corrupt)]
+    assert [(r._corrupt_record, r.amount) for r in rest] == [(None, amount) for amount in valid.values()]
+    infer_json_schema(spark, root)
