@@ -191,7 +191,10 @@ def test_mix_meets_targets(spark, odd_docs):
     assert curriculum.mix_sources(odd_docs, curriculum.repeating_schedule(odd_docs)).count() == 7
 
 
-def test_shingle_join_equals_all_pairs(spark, odd_docs):
+@pytest.mark.parametrize("bundle_tokens", [100_000, 400])
+def test_shingle_join_equals_all_pairs(spark, odd_docs, monkeypatch, bundle_tokens):
+    monkeypatch.setattr(shingle_join, "BUNDLE_TOKENS", bundle_tokens)
+    monkeypatch.setattr(shingle_join, "LEAVES", bundle_tokens // 100)
     rng, texts = random.Random(8), []
     for base in range(12):
         words = made_text(base, rng.randint(3, 250)).split()
@@ -213,6 +216,7 @@ def test_shingle_join_equals_all_pairs(spark, odd_docs):
                 group = [low if g == high else g for g in group]
     assert [got[i] for i in range(len(texts))] == group
     assert {r[0]: r[2] for r in shingle_join.link_texts(odd_docs).collect()} == {1: 1, 2: 2, 3: 3, 4: 4, 5: 4, 6: 6, 7: 7}
+    assert shingle_join.link_texts(odd_docs.limit(0)).count() == 0
 
 
 def test_components_of_a_chain(spark):
