@@ -91,18 +91,20 @@ def near_duplicates(prints: DataFrame, *, key: str = "doc_id", threshold: float
     shares a band of places; only rows that have one.
 
     Equal fingerprints are first taken together. In every band, texts are compared with the one of
-    smallest key, so work and rows stay proportional to the input however large a group is.
+    smallest key, so work and rows stay proportional to the input however large a group is. Bands
+    are shuffled as hashes; the fingerprints join only the pairs that share one.
     """
     distinct = prints.groupBy("fingerprint").agg(F.min(key).alias("first"))
     width = 2 * PLACES // BANDS
-    bands = F.array(*[F.concat(F.lit(f"{i}:"), F.substring("fingerprint", i * width + 1, width)) for i in range(BANDS)])
-    banded = distinct.select("first", "fingerprint", F.explode(bands).alias("band"))
-    heads = banded.groupBy("band").agg(F.min(F.struct("first", "fingerprint")).alias("head"), F.count("*").alias("n"))
-    pairs = banded.join(heads.where("n > 1"), "band").where("first > head.first")
-    close = pairs.groupBy("first", "fingerprint", "head").agg(F.count("*").alias("bands")).where(
-        likeness(F.col("fingerprint"), F.col("head.fingerprint")) >= threshold
+    bands = F.array(*[F.xxhash64(F.lit(i), F.substring("fingerprint", i * width + 1, width)) for i in range(BANDS)])
+    banded = distinct.select("first", F.explode(bands).alias("band"))
+    heads = banded.groupBy("band").agg(F.min("first").alias("head"), F.count("*").alias("n")).where("n > 1")
+    pairs = banded.join(heads, "band").where("first > head").select("first", "head").distinct()
+    other = distinct.select(F.col("first").alias("head"), F.col("fingerprint").alias("head_fingerprint"))
+    close = pairs.join(distinct, "first").join(other, "head").where(
+        likeness(F.col("fingerprint"), F.col("head_fingerprint")) >= threshold
     )
-    linked = close.groupBy("fingerprint").agg(F.min("head.first").alias("other"))
+    linked = close.groupBy("fingerprint").agg(F.min("head").alias("other"))
     found = prints.select(key, "fingerprint").join(distinct, "fingerprint").join(linked, "fingerprint", "left")
     best = F.least("first", "other")
     return found.where(best < F.col(key)).select(key, best.alias("duplicate_of"))
