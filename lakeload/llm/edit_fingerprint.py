@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 #: Places compared, one byte each.
 PLACES = 64
@@ -63,27 +66,29 @@ def fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Replace each text column by the fingerprint of its whole text; other columns stay.
 
     ``columns`` maps a text column to the fingerprint's name. NULL and empty texts share one
-    fingerprint of zeros; equal texts have equal fingerprints.
+    fingerprint of zeros; equal texts have equal fingerprints. A text that a neighbouring row also
+    holds, as after ``with_next``, is walked once.
     """
     rest = [c for c in docs.columns if c not in columns]
 
     def embedded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, places = walk_table(), sampled_places()
+        walked = lru_cache(maxsize=len(columns) + 1)(lambda text: fingerprint(text, table, places))
         for batch in batches:
-            found = [
-                pa.array([fingerprint(t or "", table, places) for t in batch[c].to_pylist()], pa.string()) for c in columns
-            ]
+            rows = zip(*(batch[c].to_pylist() for c in columns), strict=True)
+            prints = [[walked(text or "") for text in row] for row in rows]
+            found = [pa.array([row[i] for row in prints], pa.string()) for i in range(len(columns))]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in rest), *found], names=[*rest, *columns.values()])
 
     kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*rest).schema]
     return docs.mapInArrow(embedded, ", ".join([*kinds, *(f"`{c}` string" for c in columns.values())]))
 
 
-def likeness(a: Column, b: Column) -> Column:
+@F.pandas_udf(DoubleType())
+def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     """Share of compared places at which two fingerprints agree."""
-    at = lambda x, i: F.substr(x, 2 * i + 1, F.lit(2))
-    agree = F.filter(F.sequence(F.lit(0), F.lit(PLACES - 1)), lambda i: at(a, i) == at(b, i))
-    return F.when(a == b, 1.0).otherwise(F.size(agree) / PLACES)
+    places = lambda prints: np.frombuffer("".join(prints).encode(), dtype="u2").reshape(-1, PLACES)
+    return pd.Series((places(a) == places(b)).mean(axis=1))
 
 
 def near_duplicates(prints: DataFrame, *, key: str = "doc_id", threshold: float = 0.8) -> DataFrame:

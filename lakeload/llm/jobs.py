@@ -122,21 +122,19 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     The edit replaces the second half of a text by the start of the next document.
     """
     docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    both = edit_fingerprint.with_next(docs, "doc_id", ["doc_id", "text"])
+    both = edit_fingerprint.with_next(docs, "doc_id", ["text"])
     size = F.length("text")
     half = F.floor(size / 2).cast("int")
     edited = F.concat(F.substr("text", F.lit(1), size - half), F.substr("next_text", F.lit(1), half))
-    staged = both.select("doc_id", "next_doc_id", size.cast("long").alias("n_chars"), "text", edited.alias("edited"))
+    staged = both.select("doc_id", size.cast("long").alias("n_chars"), "text", "next_text", edited.alias("edited"))
     staged = staged.withColumn("edited_sha256", F.sha2("edited", 256))
-    prints = cut_lineage(edit_fingerprint.fingerprints(staged, {"text": "fingerprint", "edited": "edited_fingerprint"}))
-    following = prints.select(F.col("doc_id").alias("next_doc_id"), F.col("fingerprint").alias("next_fingerprint"))
-    copies = edit_fingerprint.near_duplicates(prints)
-    own = F.col("fingerprint")
-    return prints.join(following, "next_doc_id").join(copies, "doc_id", "left").select(
+    names = {"text": "fingerprint", "next_text": "next_fingerprint", "edited": "edited_fingerprint"}
+    prints = cut_lineage(edit_fingerprint.fingerprints(staged, names).select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        edit_fingerprint.likeness(own, F.col("edited_fingerprint")).alias("near_edited"),
-        edit_fingerprint.likeness(own, F.col("next_fingerprint")).alias("near_next"), "duplicate_of",
-    )
+        edit_fingerprint.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        edit_fingerprint.likeness("fingerprint", "next_fingerprint").alias("near_next"),
+    ))
+    return prints.join(edit_fingerprint.near_duplicates(prints), "doc_id", "left")
 
 
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
