@@ -8,7 +8,8 @@ places, and comparing a fixed choice of places estimates how much two texts shar
 
 from __future__ import annotations
 
-from bisect import bisect_right
+import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,11 +20,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from lakeload.workspace import cut_lineage
+
 #: Places compared, one byte each.
 PLACES = 64
 #: Coins repeat after this many steps and after this many character codes.
 PERIOD, CODES = 1 << 14, 64
-BANDS = 16
+#: Places are cut into so many blocks or more; two blocks make a band.
+BLOCKS = 16
+#: Texts are taken out of an Arrow batch so many rows at a time, to hold few copies of them.
+ROWS = 256
+#: Fingerprints are compared in bundles of about so many, with up to so many others in a task.
+MEMBERS, LEAVES = 2_000, 10_000
 
 
 def walk_table() -> list[list[int]]:
@@ -75,8 +83,10 @@ def fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
         table, places = walk_table(), sampled_places()
         walked = lru_cache(maxsize=len(columns) + 1)(lambda text: fingerprint(text, table, places))
         for batch in batches:
-            rows = zip(*(batch[c].to_pylist() for c in columns), strict=True)
-            prints = [[walked(text or "") for text in row] for row in rows]
+            prints = []
+            for part in (batch.slice(at, ROWS) for at in range(0, len(batch), ROWS)):
+                rows = zip(*(part[c].to_pylist() for c in columns), strict=True)
+                prints += [[walked(text or "") for text in row] for row in rows]
             found = [pa.array([row[i] for row in prints], pa.string()) for i in range(len(columns))]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in rest), *found], names=[*rest, *columns.values()])
 
@@ -91,26 +101,92 @@ def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((places(a) == places(b)).mean(axis=1))
 
 
-def near_duplicates(prints: DataFrame, *, key: str = "doc_id", threshold: float = 0.8) -> DataFrame:
-    """``key`` and ``duplicate_of``: the smallest key with a likeness of ``threshold`` or more that
-    shares a band of places; only rows that have one.
+def bands(threshold: float) -> list[tuple[int, int, int, int]]:
+    """Bands as (start, end, start, end) of two blocks of places; alike fingerprints share one.
 
-    Equal fingerprints are first taken together. In every band, texts are compared with the one of
-    smallest key, so work and rows stay proportional to the input however large a group is. Bands
-    are shuffled as hashes; the fingerprints join only the pairs that share one.
+    ``threshold`` limits how many blocks can hold a difference. The blocks are dealt into one group
+    fewer than must be equal, so two equal ones meet in a group, and all pairs of a group are bands.
     """
-    distinct = prints.groupBy("fingerprint").agg(F.min(key).alias("first"))
-    width = 2 * PLACES // BANDS
-    bands = F.array(*[F.xxhash64(F.lit(i), F.substring("fingerprint", i * width + 1, width)) for i in range(BANDS)])
-    banded = distinct.select("first", F.explode(bands).alias("band"))
-    heads = banded.groupBy("band").agg(F.min("first").alias("head"), F.count("*").alias("n")).where("n > 1")
-    pairs = banded.join(heads, "band").where("first > head").select("first", "head").distinct()
-    other = distinct.select(F.col("first").alias("head"), F.col("fingerprint").alias("head_fingerprint"))
-    close = pairs.join(distinct, "first").join(other, "head").where(
-        likeness(F.col("fingerprint"), F.col("head_fingerprint")) >= threshold
+    differ = PLACES - math.ceil(threshold * PLACES)
+    count = max(BLOCKS, differ + 2)
+    ends = [i * PLACES // count for i in range(count + 1)]
+    groups = count - differ - 1
+    return [(ends[i], ends[i + 1], ends[k], ends[k + 1]) for i in range(count) for k in range(i + groups, count, groups)]
+
+
+def smallest_alike(rows: DataFrame, threshold: float) -> DataFrame:
+    """``first`` and ``other``: the smallest member of a bundle that is below a leaf and alike.
+
+    ``rows`` come sorted by (bundle, part, role, first): those with role 0 are the bundle's members,
+    those with role 1 the leaves.
+    """
+    needed = math.ceil(threshold * PLACES)
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, keys, members, held = None, [], [], None
+        for batch in batches:
+            found = []
+            prints = np.frombuffer("".join(batch["fingerprint"].to_pylist()).encode(), dtype="u2").reshape(-1, PLACES)
+            columns = [batch[c].to_pylist() for c in ("bundle", "part", "role", "first")]
+            for own, (bundle, part, role, first) in zip(prints, zip(*columns, strict=True), strict=True):
+                if at != (bundle, part):
+                    at, keys, members, held = (bundle, part), [], [], None
+                if role == 0:
+                    keys.append(first)
+                    members.append(own)
+                    continue
+                held = np.array(members) if held is None else held
+                alike = np.count_nonzero(held[: bisect_left(keys, first)] == own, axis=1) >= needed
+                if alike.any():
+                    found.append((first, keys[int(alike.argmax())]))
+            kind = batch["first"].type
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], kind) for k in (0, 1)], names=["first", "other"])
+
+    kind = rows.schema["first"].dataType.simpleString()
+    return rows.select("bundle", "part", "role", "first", "fingerprint").mapInArrow(compared, f"first {kind}, other {kind}")
+
+
+def near_duplicates(prints: DataFrame, *, key: str = "doc_id", threshold: float = 0.8) -> DataFrame:
+    """``key`` and ``duplicate_of``: the smallest key with a likeness of ``threshold`` or more;
+    only rows that have one.
+
+    Equal fingerprints are first taken together. Alike ones share a band, and bands are wide enough
+    that unrelated texts seldom do. Each text is compared with the smallest key of every band it is
+    in, which settles most copies. Where a band may hold a smaller match than the one found, its
+    other members are compared too: each lies in one bundle, by its most common band, and a bundle
+    is compared at once, so rows do not grow with the square of a group.
+    """
+    distinct = cut_lineage(prints.groupBy("fingerprint").agg(F.min(key).alias("first")))
+    block = lambda start, end: F.substring("fingerprint", 2 * start + 1, 2 * (end - start))
+    hashes = [F.xxhash64(F.lit(i), block(*b[:2]), block(*b[2:])) for i, b in enumerate(bands(threshold))]
+    same = Window.partitionBy("band")
+    banded = distinct.select("first", F.explode(F.array(*hashes)).alias("band"))
+    shared = cut_lineage(
+        banded.select("*", F.min("first").over(same).alias("head"), F.count("*").over(same).alias("n")).where("n > 1")
     )
-    linked = close.groupBy("fingerprint").agg(F.min("head").alias("other"))
-    found = prints.select(key, "fingerprint").join(distinct, "fingerprint").join(linked, "fingerprint", "left")
+    pairs = shared.where("first > head").select("first", "head").distinct()
+    heads = distinct.select(F.col("first").alias("head"), F.col("fingerprint").alias("head_fingerprint"))
+    close = cut_lineage(pairs.join(distinct, "first").join(heads, "head").where(
+        likeness(F.col("fingerprint"), F.col("head_fingerprint")) >= threshold
+    ).groupBy("first").agg(F.min("head").alias("other")))
+
+    rooted = shared.groupBy("first").agg(F.max(F.struct("n", "band")).alias("most")).select("first", F.col("most.band").alias("root"))
+    parts = rooted.groupBy("root").agg(F.ceil(F.count("*") / MEMBERS).alias("parts"))
+    homes = cut_lineage(rooted.join(parts, "root").select("first", F.xxhash64("root", F.pmod(F.xxhash64("first"), "parts")).alias("bundle")))
+    known = shared.join(homes, "first").join(close, "first", "left").withColumn("best", F.coalesce("other", "first"))
+    lows = known.where("first > head").groupBy("band", F.col("bundle").alias("near")).agg(F.min("first").alias("low"))
+    unsettled = known.where("head < best").select("band", "first", "best")
+    wanted = cut_lineage(unsettled.join(lows, "band").where("low < best").select(F.col("near").alias("bundle"), "first").distinct())
+
+    shares = wanted.groupBy("bundle").agg(F.ceil(F.count("*") / LEAVES).cast("int").alias("parts"))
+    leaves = wanted.join(shares, "bundle").select("bundle", F.pmod(F.hash("first"), "parts").alias("part"), F.lit(1).alias("role"), "first")
+    each = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    members = homes.join(shares, "bundle").select("bundle", each, F.lit(0).alias("role"), "first")
+    rows = leaves.unionByName(members).join(distinct, "first").repartition("bundle", "part")
+    more = smallest_alike(rows.sortWithinPartitions("bundle", "part", "role", "first"), threshold)
+
+    linked = close.unionByName(more).groupBy("first").agg(F.min("other").alias("other"))
+    found = prints.select(key, "fingerprint").join(distinct, "fingerprint").join(linked, "first", "left")
     best = F.least("first", "other")
     return found.where(best < F.col(key)).select(key, best.alias("duplicate_of"))
 

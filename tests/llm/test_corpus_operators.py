@@ -167,6 +167,25 @@ def test_fingerprints_follow_edits(spark, odd_docs):
     assert dict(following.collect()) == {1: 2, 2: 3, 3: 4, 4: 5, 5: 6, 6: 7, 7: 1}
 
 
+@pytest.mark.parametrize(("threshold", "members", "leaves"), [(0.8, 2_000, 10_000), (0.8, 7, 5), (0.7, 2_000, 10_000)])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, threshold, members, leaves):
+    monkeypatch.setattr(edit_fingerprint, "MEMBERS", members)
+    monkeypatch.setattr(edit_fingerprint, "LEAVES", leaves)
+    rng, prints = random.Random(9), []
+    for _ in range(12):
+        # Unrelated texts that agree in every fourth block of places, and edited copies of them.
+        base = [7 if i % 16 < 4 else rng.randrange(256) for i in range(64)]
+        prints += [bytes(rng.randrange(256) if rng.random() < 0.12 else b for b in base).hex() for _ in range(15)]
+    rng.shuffle(prints)
+    want = {}
+    for i, own in enumerate(map(bytes.fromhex, prints)):
+        alike = (k for k in range(i) if sum(a == b for a, b in zip(own, bytes.fromhex(prints[k]), strict=True)) >= 64 * threshold)
+        if (first := next(alike, None)) is not None:
+            want[i] = first
+    docs = spark.createDataFrame(list(enumerate(prints)), "doc_id long, fingerprint string")
+    assert dict(edit_fingerprint.near_duplicates(docs, threshold=threshold).collect()) == want
+
+
 def test_personal_data_is_found_and_masked(spark, odd_docs):
     # Invented numbers and addresses.
     rows = [(i, f"{made_text(i, 5)} reach me +4930 1234{i:04d} now") for i in range(20)]
