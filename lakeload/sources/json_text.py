@@ -31,17 +31,22 @@ RECORD_SCHEMA = ", ".join(f"{c} string" for c in TARGET_COLUMNS) + f", {CORRUPT}
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, **_STRICT}
 _MARK = "<end of value>"
-# Objects and arrays inside an object, innermost first; two passes reach the nesting senders use.
+# Objects and arrays inside an object, innermost first.
 _NESTED = r"(?<=[:,\[]\s{0,9})(\{[^{}\[\]]*\}|\[[^{}\[\]]*\])"
 _NUMBER_LITERAL = r"-?[0-9][0-9.eE+\-]*"
 
 
 def _number_literal(text: Column, key: str, parsed: Column) -> Column:
-    """Keep a JSON number's literal text (``1.2e+03`` stays as written, not ``1200.0``)."""
+    """Keep a JSON number's literal text (``1.2e+03`` stays as written, not ``1200.0``).
+
+    Nested values may hold the same key, so only a literal of the parsed value counts; those
+    outside the innermost nested values are tried first.
+    """
     looks_fractional = parsed.rlike(r"^-?[0-9][0-9]*[.eE]")
     own = F.regexp_replace(F.regexp_replace(text, _NESTED, "0"), _NESTED, "0")
-    raw = F.regexp_extract(own, rf'"{key}"\s*:\s*({_NUMBER_LITERAL})', 1)
-    return F.when(looks_fractional & (raw != F.lit("")), raw).otherwise(parsed)
+    literals = F.regexp_extract_all(F.concat_ws("\n", own, text), F.lit(rf'"{key}"\s*:\s*({_NUMBER_LITERAL})'), F.lit(1))
+    same = F.filter(literals, lambda v: v.try_cast("double") == parsed.try_cast("double"))
+    return F.when(looks_fractional, F.coalesce(F.get(same, F.lit(0)), parsed)).otherwise(parsed)
 
 
 def parse_records(df: DataFrame, text: str = "text") -> DataFrame:

@@ -166,3 +166,11 @@ def test_a_line_is_one_record_or_corrupt(spark, scratch):
     rest = [rows[k] for k in sorted(rows) if k > len(corrupt)]
     assert [(r._corrupt_record, r.amount) for r in rest] == [(None, amount) for amount in valid.values()]
     infer_json_schema(spark, root)
+
+
+def test_numbers_are_not_taken_from_nested_values(spark):
+    deep = '{"source_ref":{"amount":9.5,"more":{"deep":{"x":{"y":1}}}},"amount":1.25}'
+    brace = '{"source_ref":{"amount":9.5,"system":"a{b"},"amount":1.2e+03}'
+    spelled = '{"source_ref":{"amount":1.50},"amount":1.5}'
+    rows = parse_records(spark.createDataFrame([(deep,), (brace,), (spelled,)], "text string")).collect()
+    assert [r.amount for r in rows] == ["1.25", "1.2e+03", "1.5"]
