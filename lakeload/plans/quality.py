@@ -22,6 +22,8 @@ from lakeload.sources.columns import missing_columns
 from lakeload.sources.landing import LandingZone
 
 CAST_CHECK_COLUMNS = ["customer_id", "registration_date", "is_active", "amount"]
+#: Whether Spark's variants may be parsed from objects that repeat a key.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 # --- file-level checks ---------------------------------------------------------------------
@@ -156,13 +158,19 @@ def infer_json_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top-level keys of all parsed JSON records (name order) with their inferred types.
 
     Types are merged across records on the executors with ``schema_of_variant_agg``; only the
-    merged schema string (one row) reaches the driver. A record that repeats a key is left out.
+    merged schema string (one row) reaches the driver. Of a key that a record repeats, the last
+    value counts.
     """
     recs = json_records(LandingZone(spark, source_dir))
-    agg = recs.agg(
-        F.expr(f"schema_of_variant_agg(CASE WHEN {CORRUPT} IS NULL THEN try_parse_json(text) END)").alias("schema"),
-        F.count(F.col(CORRUPT)).alias("corrupt"),
-    ).first()
+    before = spark.conf.get(REPEATED_KEYS)
+    spark.conf.set(REPEATED_KEYS, "true")
+    try:
+        agg = recs.agg(
+            F.expr(f"schema_of_variant_agg(CASE WHEN {CORRUPT} IS NULL THEN try_parse_json(text) END)").alias("schema"),
+            F.count(F.col(CORRUPT)).alias("corrupt"),
+        ).first()
+    finally:
+        spark.conf.set(REPEATED_KEYS, before)
     names: list[tuple[str, str]] = []
     schema = agg["schema"]
     if schema and schema.upper().startswith("OBJECT<"):

@@ -174,3 +174,10 @@ def test_numbers_are_not_taken_from_nested_values(spark):
     spelled = '{"source_ref":{"amount":1.50},"amount":1.5}'
     rows = parse_records(spark.createDataFrame([(deep,), (brace,), (spelled,)], "text string")).collect()
     assert [r.amount for r in rows] == ["1.25", "1.2e+03", "1.5"]
+
+
+def test_schema_counts_records_that_repeat_a_key(spark, scratch):
+    lines = ['{"customer_id": 1, "amount": 2}', '{"customer_id": 2, "customer_id": 3, "amount": 2.5, "extra": true}']
+    root = write_zone(scratch, files=[file_row(1, "json", "2024-03-01")], json=text_lines(1, lines))
+    got = {r.column_name: r.data_type for r in infer_json_schema(spark, root).collect()}
+    assert got == {"customer_id": "bigint", "amount": "double", "extra": "boolean"}
