@@ -1,9 +1,10 @@
 """URL filtering by path templates learned per host.
 
-Paths of a host form a tree of segments. Segments that vary (numbers, hex keys, or too many
-different values under one parent) become wildcards; sibling branches whose share of unwanted
-pages does not differ significantly from that of all siblings are merged; what remains are
-templates, each judged by the smoothed share of its labelled pages that are unwanted.
+Paths of a host form a tree of segments. Numbers and hex keys in segments become wildcards. Labelled
+sibling branches whose share of unwanted pages does not differ significantly from that of all
+siblings are merged, and so are branches without labels where there are many, but never with
+labelled ones. What remains are templates, each judged by the smoothed share of its labelled pages
+that are unwanted.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Steps of a template for merged branches, with and without labels; no path holds a question mark.
+ALIKE, UNLABELLED = "/?alike", "/?unlabelled"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -53,11 +56,12 @@ def judge_templates(
     """Add ``template`` and ``rejected`` to each page.
 
     ``pages`` needs ``host``, ``path`` and ``unwanted`` (boolean; NULL where unlabelled). The tree
-    is built from counts per host and segments, never from single pages. At each level, a parent
-    with more than ``max_branches`` values gets one wildcard branch; siblings within ``similar``
-    standard errors of the parent's share are merged likewise. A template is rejected when
-    ``(unwanted + prior / 2) / (labelled + prior) > reject_above``: templates without labels stay at
-    one half and are kept. Pages without a host or path form templates of their own.
+    is built from counts per host and segments, never from single pages. At each level, labelled
+    siblings within ``similar`` standard errors of the parent's share are merged; more than
+    ``max_branches`` siblings without labels are merged apart from those. A template is rejected when
+    ``(unwanted + prior * reject_above / 2) / (labelled + prior) > reject_above``: a few unwanted
+    pages do not condemn a template, and those without labels are kept. Pages without a host or path
+    form templates of their own.
     """
     cut = pages.withColumn("_seg", segments_of(F.col("path"), depth))
     tree = cut.groupBy("host", "_seg").agg(
@@ -74,12 +78,13 @@ def judge_templates(
         share = F.try_divide(F.sum("b_bad").over(family), F.sum("b_labelled").over(family))
         own = F.try_divide(F.col("b_bad"), F.col("b_labelled"))
         error = F.sqrt(F.try_divide(F.greatest(share * (1 - share), F.lit(0.01)), F.col("b_labelled")))
-        alike = F.coalesce(F.abs(own - share) <= similar * error, F.col("b_labelled") > 0)
-        crowded = F.count("branch").over(family) > max_branches
+        alike = F.col("branch").isNotNull() & F.coalesce(F.abs(own - share) <= similar * error, F.lit(False))
+        unlabelled = F.col("branch").isNotNull() & (F.col("b_labelled") == 0)
+        many = lambda chosen, most: chosen & (F.count(F.when(chosen, 1)).over(family) > most)
         nodes = nodes.select(
             F.col("host").alias("n_host"), F.col("template").alias("n_template"), F.col("branch").alias("n_branch"),
-            F.when(F.col("branch").isNull(), "").when(crowded | alike, "/*").otherwise(F.concat(F.lit("/"), "branch"))
-            .alias("step"),
+            F.when(F.col("branch").isNull(), "").when(many(alike, 1), ALIKE).when(many(unlabelled, max_branches), UNLABELLED)
+            .otherwise(F.concat(F.lit("/"), "branch")).alias("step"),
         )
         tree = tree.join(
             nodes,
@@ -87,7 +92,7 @@ def judge_templates(
             & branch.eqNullSafe(F.col("n_branch")),
         ).select("host", "_seg", "n", "labelled", "bad", F.concat("template", "step").alias("template"))
     same = Window.partitionBy("host", "template")
-    purity = (F.sum("bad").over(same) + prior / 2) / (F.sum("labelled").over(same) + prior)
+    purity = (F.sum("bad").over(same) + prior * reject_above / 2) / (F.sum("labelled").over(same) + prior)
     judged = tree.select(
         F.col("host").alias("j_host"), F.col("_seg").alias("j_seg"), "template", (purity > reject_above).alias("rejected")
     )

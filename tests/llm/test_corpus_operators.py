@@ -114,6 +114,18 @@ def test_url_rules_and_templates(spark):
     }
 
 
+@pytest.mark.parametrize("sections", [5, 64, 65, 200])
+def test_url_verdicts_do_not_depend_on_the_size_of_a_host(spark, sections):
+    name = lambda i: chr(97 + i // 26) + chr(97 + i % 26)
+    pages = [("h", f"/{name(i)}/{k}", None) for i in range(sections) for k in range(3)] + [("h", "/7", None), ("h", "/shop/123", True)]
+    pages += [("g", f"/{name(i)}/{k}", i % 2 == 0) for i in range(sections) for k in range(20)]
+    judged = url_templates.judge_templates(spark.createDataFrame(pages, "host string, path string, unwanted boolean"))
+    assert judged.where("host = 'h' and rejected").count() == 0
+    assert judged.where("host = 'g' and rejected != unwanted").count() == 0
+    labelled = judged.where("host = 'h' and unwanted").first().template
+    assert judged.where(F.col("template") == labelled).where("host = 'h'").count() == 1
+
+
 def test_languages_are_told_apart(spark, odd_docs):
     french = "le temps des cerises et la vie est belle pour les enfants dans leur monde".split()
     rows = [(100 + i, made_text(i, 30) if i % 2 else " ".join(random.Random(i).choices(french, k=30)), "en" if i % 2 else "fr")
