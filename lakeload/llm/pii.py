@@ -1,6 +1,7 @@
 """Personal data in texts: known formats, and identifiers found by the words before them.
 
-Matches of known formats are seeds. The two words before a seed form a pattern; a pattern that
+Matches of known formats are seeds. The two words before a seed form a pattern, or a single word
+that starts the line, as the label in a form; a pattern that
 often precedes seeds is trusted, what else it precedes gains confidence, and that in turn raises
 other patterns. After a few rounds the trusted patterns mark identifiers of unknown format.
 """
@@ -72,9 +73,15 @@ def known_spans(text: str) -> list[Span]:
 
 
 def context(text: str, start: int) -> str:
-    """The two words before a place on its line, in lower case; empty if there are fewer."""
-    before = text[max(0, start - 80) : start].rpartition("\n")[2].lower().split()
-    words = [w.strip(EDGES) or w for w in before[-2:]]
+    """The two words before a place on its line, in lower case; empty if there are fewer.
+
+    The start of the line counts as a word before its first one, written as a line break.
+    """
+    low = max(0, start - 80)
+    _, line_break, line = text[low:start].rpartition("\n")
+    words = [w.strip(EDGES) or w for w in line.lower().split()[-2:]]
+    if len(words) == 1 and (line_break or low == 0):
+        words.insert(0, "\n")
     return " ".join(words) if len(words) == 2 and not any(c.isdigit() for w in words for c in w) else ""
 
 

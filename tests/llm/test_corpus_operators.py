@@ -211,6 +211,15 @@ def test_personal_data_is_found_and_masked(spark, odd_docs):
     assert pii.mask(odd_docs, pii.find_personal_data(odd_docs)).exceptAll(odd_docs).count() == 0
 
 
+def test_a_label_at_the_start_of_a_line_marks_personal_data(spark):
+    # Invented signatures.
+    rows = [(i, f"{made_text(i, 5)}\nPhone: +4930 1234{i:04d}\n") for i in range(20)]
+    rows += [(100, "Phone: 555-019-2837"), (101, "Regards\nPhone: 555-019-2838"), (102, "555-019-2839")]
+    found = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id >= 100")
+    got = {r.doc_id: [(s.start, s["end"]) for s in r.discovered] for r in found.collect()}
+    assert got == {100: [(7, 19)], 101: [(15, 27)], 102: []}
+
+
 def test_mix_meets_targets(spark, odd_docs):
     rows = [(i, s, n) for i, (s, n) in enumerate([("a", 10)] * 300 + [("b", 20)] * 10 + [(None, 7)] * 50 + [("c", 0)] * 5)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
