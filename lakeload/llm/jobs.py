@@ -14,6 +14,7 @@ from lakeload.llm import (
     corpus,
     curriculum,
     edit_fingerprint,
+    fill_middle,
     language_id,
     packing,
     pii,
@@ -152,3 +153,12 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def link_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return shingle_join.link_texts(table(spark, folder, "documents"), shingle_join.Similarity(width=4, percent=85))
+
+
+def fill_in_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, with digests of it and of the text rebuilt from it."""
+    arranged = fill_middle.restore(fill_middle.fill_in_middle(table(spark, folder, "documents").select("doc_id", "text")))
+    return arranged.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("text", 256).alias("restored_sha256"),
+    )
