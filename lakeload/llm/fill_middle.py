@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeload.llm.arrow_text import blocks, bytes_of, texts_of
+
 #: What stands before the prefix, the suffix and the middle in an output.
 MARKERS = ("<P>", "<S>", "<M>")
 PLAIN, PSM, SPM = "plain", "psm", "spm"
-#: Texts are taken out of an Arrow batch up to about so many bytes at a time.
-BLOCK_BYTES = 1 << 23
 #: Bytes whose displacements are held at a time.
 WINDOW = 1 << 20
 
@@ -61,18 +61,6 @@ def unit_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of all texts in one array, and where each text begins and the last ends."""
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, dtype=np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
-    data = np.frombuffer(data or b"", dtype=np.uint8)[offsets[0] : offsets[-1]]
-    return data, offsets - offsets[0]
-
-
-def texts_of(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
-
-
 def arrange(texts: pa.Array, forms: np.ndarray, draws: np.ndarray, markers: Sequence[str]) -> list[pa.Array]:
     """Cut, arrange and mark texts; returns units, output, and characters of prefix and middle.
 
@@ -139,16 +127,6 @@ def rebuild(outputs: pa.Array, forms: np.ndarray, markers: Sequence[str]) -> pa.
     return texts_of(restored, out)
 
 
-def blocks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """The rows of a batch in slices of about ``BLOCK_BYTES`` of text; a longer text stands alone."""
-    offsets = bytes_of(batch.column(column))[1]
-    low = 0
-    while low < len(batch):
-        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + BLOCK_BYTES, side="right")) - 1)
-        yield batch.slice(low, high - low)
-        low = high
-
-
 def mapped(df: DataFrame, text: str, drop: Sequence[str], add: str, work: Callable[[pa.RecordBatch], list[pa.Array]]) -> DataFrame:
     """Replace the columns ``drop`` by those that ``work`` makes of a block of rows."""
     kept = [c for c in df.columns if c not in drop]

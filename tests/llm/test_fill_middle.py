@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lakeload.llm import fill_middle
+from lakeload.llm import arrow_text, fill_middle
 
 SCHEMA = "doc_id long, text string, n long, source string"
 
@@ -43,7 +43,7 @@ def texts(spark):
 @pytest.mark.parametrize("block, window", [(1 << 23, 1 << 20), (50, 7)])
 @pytest.mark.parametrize("markers", [fill_middle.MARKERS, ("<|pre|>", "<|suffix|>", "<|mid|>")])
 def test_outputs_equal_plain_python_and_restore_every_text(texts, monkeypatch, block, window, markers):
-    monkeypatch.setattr(fill_middle, "BLOCK_BYTES", block)
+    monkeypatch.setattr(arrow_text, "BLOCK_BYTES", block)
     monkeypatch.setattr(fill_middle, "WINDOW", window)
     given = [(r.doc_id, r.text) for r in texts.collect()]
     made = fill_middle.fill_in_middle(texts, markers=markers)
