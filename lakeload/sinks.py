@@ -10,8 +10,8 @@ Hazards handled here:
   forgotten the table would silently replace those files, so the location is registered first
   (with its partitions) and the write then goes through the existing table;
 * partition columns are validated against the data before a write starts;
-* overwriting an existing table first writes the new rows to a fresh shared folder, so a load
-  that fails on the way leaves the old table as it was;
+* overwriting an existing table writes the new rows once, as a table and folder of their own, and
+  then exchanges the names, so a load that fails at any point leaves the old table as it was;
 * replacing single partitions uses an explicit dynamic-overwrite insert, restoring the session
   setting afterwards, so other partitions are never wiped;
 * a storage format the session lacks (such as Delta without its plugin) fails with Spark's
@@ -20,9 +20,11 @@ Hazards handled here:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lakeload import catalog, workspace
 
@@ -45,6 +47,45 @@ def validate_partition_columns(df: DataFrame, partition_by: Sequence[str] | None
     return cols
 
 
+def _rename(spark: SparkSession, table: str, new: str) -> None:
+    """Rename a table. A managed table's files move along, so its partitions are found anew."""
+    spark.sql(f"ALTER TABLE {catalog.quote_ident(table)} RENAME TO {catalog.quote_ident(new)}")
+    if any(c.isPartition for c in spark.catalog.listColumns(new)):
+        spark.sql(f"MSCK REPAIR TABLE {catalog.quote_ident(new)} SYNC PARTITIONS")
+
+
+@contextmanager
+def replacement(spark: SparkSession, table: str, path: str | None = None) -> Iterator[tuple[str, str | None]]:
+    """The name and folder of a new table that takes the place of ``table`` when the block ends.
+
+    If the block fails, the new table is dropped and the old one stays as it was; if it creates no
+    table, nothing changes. Should the session die between the renames, both tables are still
+    there, under ``table`` followed by ``__old_`` or ``__new_``. The files of an external table that
+    is replaced stay where they are, as they do when it is dropped; the new ones are in a folder
+    beside ``path``, which the table's details name.
+    """
+    mark = uuid.uuid4().hex[:12]
+    draft, old = f"{table}__new_{mark}", f"{table}__old_{mark}"
+    exists = catalog.table_exists(spark, table)
+    try:
+        yield draft, f"{path.rstrip('/')}-{mark}" if path and exists else path
+    except BaseException:
+        catalog.drop_table(spark, draft)
+        raise
+    if not catalog.table_exists(spark, draft):
+        return
+    if exists:
+        _rename(spark, table, old)
+    try:
+        _rename(spark, draft, table)
+    except BaseException:
+        if exists:
+            _rename(spark, old, table)
+        raise
+    if exists:
+        catalog.drop_table(spark, old)
+
+
 def write_table(
     df: DataFrame,
     table: str,
@@ -58,7 +99,8 @@ def write_table(
     """Save ``df`` as catalog table ``table`` and return the Spark mode used.
 
     With ``path`` the table is external (its files survive a drop); without it the table is
-    managed and lives under the warehouse directory.
+    managed and lives under the warehouse directory. Rows added to an existing table go where that
+    table is, whatever ``path`` says.
     """
     spark = df.sparkSession
     save_mode = normalize_mode(mode)
@@ -72,18 +114,16 @@ def write_table(
         extra = [c for c in df.columns if c not in target_cols]
         if extra:
             raise ValueError(f"columns {extra} are not in table {table}")
-    if exists and save_mode == "overwrite":
-        staged = workspace.fresh_location(spark, "overwrite")
-        df.write.parquet(staged)
-        df = spark.read.schema(df.schema).parquet(staged)
-    writer = df.write.format(format).mode(save_mode)
-    if options:
-        writer = writer.options(**options)
-    if path is not None:
-        writer = writer.option("path", path)
+    writer = df.write.format(format).options(**(options or {}))
     if cols:
         writer = writer.partitionBy(*cols)
-    writer.saveAsTable(table)
+    if exists and save_mode == "overwrite":
+        with replacement(spark, table, path) as (draft, folder):
+            (writer.option("path", folder) if folder else writer).mode("errorifexists").saveAsTable(draft)
+        return save_mode
+    if path is not None and not exists:
+        writer = writer.option("path", path)
+    writer.mode(save_mode).saveAsTable(table)
     return save_mode
 
 
