@@ -249,6 +249,29 @@ def column_null_profile(spark: SparkSession, source_dir: str, load_date: dt.date
     return column_null_profile_of(ingest.consolidate_sources(spark, source_dir, load_date))
 
 
+def checked_csv_records(zone: LandingZone, load_date: dt.date | str | None) -> DataFrame:
+    """CSV records in target types with ``reason``, why a record is to be rejected (NULL if it is not).
+
+    ``raw`` holds the texts of the columns that are cast. Of several reasons the first counts:
+    field_count, missing_id, bad_id, bad_date, bad_flag, bad_amount.
+    """
+    text = bind_by_header(landed_csv_records(zone), TARGET_COLUMNS, keep=("file_id", "line_no", "fields", "header"))
+    raw = text.select(
+        "*", F.struct(*CAST_CHECK_COLUMNS).alias("raw"), (F.size("fields") != F.size("header")).alias("bad_count")
+    )
+    cleaned = ingest.clean_source(raw, "csv", load_date, keep=("file_id", "line_no", "raw", "bad_count"))
+    failed = lambda c: F.col("raw")[c].isNotNull() & F.col(c).isNull()
+    reason = (
+        F.when(F.col("bad_count"), "field_count")
+        .when(F.col("raw.customer_id").isNull(), "missing_id")
+        .when(failed("customer_id"), "bad_id")
+        .when(failed("registration_date"), "bad_date")
+        .when(failed("is_active"), "bad_flag")
+        .when(failed("amount"), "bad_amount")
+    )
+    return cleaned.withColumn("reason", reason).drop("bad_count")
+
+
 def validate_and_quarantine(
     spark: SparkSession,
     source_dir: str,
@@ -262,27 +285,10 @@ def validate_and_quarantine(
     The tagged records are materialised once in the shared folder, so both writes read the
     same rows and every record lands in exactly one of the two tables.
     """
-    zone = LandingZone(spark, source_dir)
-    recs = landed_csv_records(zone)
-    text = bind_by_header(recs, TARGET_COLUMNS, keep=("file_id", "line_no", "fields", "header"))
-    cleaned = ingest.clean_source(text, "csv", load_date, keep=("file_id", "line_no"))
-    tagged = text.select(
-        "file_id", "line_no", (F.size("fields") != F.size("header")).alias("bad_count"),
-        *[F.col(c).alias(f"raw_{c}") for c in CAST_CHECK_COLUMNS],
-    ).join(cleaned, ["file_id", "line_no"], "inner")
-    failed = {c: F.col(f"raw_{c}").isNotNull() & F.col(c).isNull() for c in CAST_CHECK_COLUMNS}
-    reason = (
-        F.when(F.col("bad_count"), "field_count")
-        .when(F.col("raw_customer_id").isNull(), "missing_id")
-        .when(failed["customer_id"], "bad_id")
-        .when(failed["registration_date"], "bad_date")
-        .when(failed["is_active"], "bad_flag")
-        .when(failed["amount"], "bad_amount")
-    )
-    tagged = workspace.cut_lineage(tagged.withColumn("reason", reason))
+    tagged = workspace.cut_lineage(checked_csv_records(LandingZone(spark, source_dir), load_date))
     catalog.create_database(spark, database)
     valid = tagged.where(F.col("reason").isNull()).select(*TARGET_COLUMNS, "load_dt")
-    rejected = tagged.where(F.col("reason").isNotNull()).select("file_id", "line_no", "reason", *[f"raw_{c}" for c in CAST_CHECK_COLUMNS])
+    rejected = tagged.where(F.col("reason").isNotNull()).select("file_id", "line_no", "reason", *[F.col("raw")[c].alias(f"raw_{c}") for c in CAST_CHECK_COLUMNS])
     sinks.write_table(valid, f"{database}.{table}", "overwrite", path=ingest.table_location(spark, database, table))
     sinks.write_table(rejected, f"{database}.{quarantine_table}", "overwrite", path=ingest.table_location(spark, database, quarantine_table))
     return spark.table(f"{database}.{quarantine_table}").select("file_id", "line_no", "reason")

@@ -20,11 +20,13 @@ Hazards handled here:
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeload import catalog, workspace
 
@@ -127,6 +129,17 @@ def write_table(
     return save_mode
 
 
+def replace_day(df: DataFrame, table: str, day: dt.date, column: str = "load_dt") -> None:
+    """Make one day's partition hold exactly ``df``, also when ``df`` has no rows."""
+    if not df.isEmpty():
+        return replace_partitions(df.withColumn(column, F.lit(day)), table)
+    spark = df.sparkSession
+    partition = f"{catalog.quote_ident(column)} = DATE'{day}'"
+    none = df.select(*[c for c in spark.table(table).columns if c != column])
+    spark.sql(f"INSERT OVERWRITE {catalog.quote_ident(table)} PARTITION ({partition}) SELECT * FROM {{none}}", none=none)
+    spark.catalog.refreshTable(table)
+
+
 def replace_partitions(df: DataFrame, table: str) -> None:
     """Overwrite only the partitions of ``table`` that occur in ``df``; others are untouched."""
     spark = df.sparkSession

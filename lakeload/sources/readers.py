@@ -13,11 +13,15 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +46,37 @@ def read_csv(
     return reader.csv(path)
 
 
+#: Reader options that pick files, which apply to text files as well.
+FILE_OPTIONS = {"recursivefilelookup", "pathglobfilter", "modifiedbefore", "modifiedafter", "linesep"}
+
+
+def read_csv_by_header(
+    spark: SparkSession, path: str | Sequence[str], columns: Sequence[str], *, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The named text columns of CSV files that each order their columns by a header of their own.
+
+    Spark binds the columns of all files by the header of one. So the files are sorted by their first
+    lines, and those that share a header are read together; usually there are few headers. A column
+    that a file lacks is NULL in its records, and other columns are left out.
+    """
+    options = {**CSV_DEFAULTS, "inferSchema": "false", **(options or {})}
+    lines = spark.read.options(**{k: v for k, v in options.items() if k.lower() in FILE_OPTIONS}).text(path)
+    first = F.when(F.col("_metadata.file_block_start") == 0, F.struct(F.monotonically_increasing_id().alias("at"), "value"))
+    headers = lines.select(F.col("_metadata.file_path").alias("file"), first.alias("first")).groupBy("file").agg(F.min("first").alias("first"))
+    layouts = headers.where("first is not null").groupBy("first.value").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("value")
+    parts = []
+    for layout in layouts.collect():
+        # Spark reports paths with URL escapes, and reads them as patterns.
+        files = [re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(f)) for f in layout.files]
+        names = spark.read.options(**{**options, "multiLine": "false"}).csv(files[0]).columns
+        rows = spark.read.options(**options).schema(StructType([StructField(n, StringType()) for n in names])).csv(files)
+        present = {c.strip().lower(): c for c in rows.columns}
+        parts.append(rows.select(*(
+            (F.col(f"`{present[c.lower()]}`") if c.lower() in present else F.lit(None)).cast("string").alias(c) for c in columns
+        )))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns))
+
+
 def read_csv_quoted(
     spark: SparkSession,
     path: str | Sequence[str],
