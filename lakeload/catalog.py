@@ -90,6 +90,22 @@ def register_location(
     create_table(spark, name, ddl, format=format, location=location, partition_by=partition_by)
 
 
+def extend_to(df: DataFrame, table: str) -> DataFrame:
+    """Add the columns of ``df`` that ``table`` lacks to the table's definition, and those that ``df``
+    lacks to ``df`` as NULL. Names are compared without regard to case."""
+    spark = df.sparkSession
+    known = {c.lower() for c in spark.table(table).columns}
+    new = [f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields if f.name.lower() not in known]
+    if new:
+        spark.sql(f"ALTER TABLE {quote_ident(table)} ADD COLUMNS ({', '.join(new)})")
+    present = {c.lower(): c for c in df.columns}
+    columns = [
+        (F.col(f"`{present[f.name.lower()]}`") if f.name.lower() in present else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in spark.table(table).schema.fields
+    ]
+    return df.select(*columns)
+
+
 def discover_partitions(spark: SparkSession, name: str) -> None:
     """Register partition directories already present under a partitioned table's location."""
     spark.catalog.recoverPartitions(name)

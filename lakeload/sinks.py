@@ -97,12 +97,14 @@ def write_table(
     path: str | None = None,
     partition_by: Sequence[str] | None = None,
     options: dict | None = None,
+    extend: bool = False,
 ) -> str:
     """Save ``df`` as catalog table ``table`` and return the Spark mode used.
 
     With ``path`` the table is external (its files survive a drop); without it the table is
     managed and lives under the warehouse directory. Rows added to an existing table go where that
-    table is, whatever ``path`` says.
+    table is, whatever ``path`` says. With ``extend``, appended rows may bring new columns, which the
+    table then gets, and may lack others, which are NULL in them.
     """
     spark = df.sparkSession
     save_mode = normalize_mode(mode)
@@ -111,7 +113,9 @@ def write_table(
     if path is not None and not exists and save_mode in ("append", "ignore") and workspace.has_data_files(spark, path, format):
         catalog.register_location(spark, table, path, format=format, partition_by=cols or None)
         exists = True
-    if exists and save_mode == "append":
+    if exists and save_mode == "append" and extend:
+        df = catalog.extend_to(df, table)
+    elif exists and save_mode == "append":
         target_cols = spark.table(table).columns
         extra = [c for c in df.columns if c not in target_cols]
         if extra:
