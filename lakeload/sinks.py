@@ -49,7 +49,7 @@ def validate_partition_columns(df: DataFrame, partition_by: Sequence[str] | None
     return cols
 
 
-def _rename(spark: SparkSession, table: str, new: str) -> None:
+def rename_table(spark: SparkSession, table: str, new: str) -> None:
     """Rename a table. A managed table's files move along, so its partitions are found anew."""
     spark.sql(f"ALTER TABLE {catalog.quote_ident(table)} RENAME TO {catalog.quote_ident(new)}")
     if any(c.isPartition for c in spark.catalog.listColumns(new)):
@@ -77,12 +77,12 @@ def replacement(spark: SparkSession, table: str, path: str | None = None) -> Ite
     if not catalog.table_exists(spark, draft):
         return
     if exists:
-        _rename(spark, table, old)
+        rename_table(spark, table, old)
     try:
-        _rename(spark, draft, table)
+        rename_table(spark, draft, table)
     except BaseException:
         if exists:
-            _rename(spark, old, table)
+            rename_table(spark, old, table)
         raise
     if exists:
         catalog.drop_table(spark, old)
@@ -139,7 +139,7 @@ def replace_day(df: DataFrame, table: str, day: dt.date, column: str = "load_dt"
         return replace_partitions(df.withColumn(column, F.lit(day)), table)
     spark = df.sparkSession
     partition = f"{catalog.quote_ident(column)} = DATE'{day}'"
-    none = df.select(*[c for c in spark.table(table).columns if c != column])
+    none = spark.createDataFrame([], spark.table(table).drop(column).schema)
     spark.sql(f"INSERT OVERWRITE {catalog.quote_ident(table)} PARTITION ({partition}) SELECT * FROM {{none}}", none=none)
     spark.catalog.refreshTable(table)
 

@@ -56,14 +56,14 @@ def test_failed_overwrites_keep_the_old_rows(spark, scratch, database, external,
 def test_a_name_that_cannot_be_exchanged_keeps_the_old_table(spark, database, monkeypatch):
     table = f"{database}.t"
     sinks.write_table(_rows(spark, 0, 5), table)
-    rename = sinks._rename
+    rename = sinks.rename_table
 
     def failing(spark, name, new):
         if "__new_" in name:
             raise RuntimeError("the catalog is gone")
         rename(spark, name, new)
 
-    monkeypatch.setattr(sinks, "_rename", failing)
+    monkeypatch.setattr(sinks, "rename_table", failing)
     with pytest.raises(RuntimeError):
         sinks.write_table(_rows(spark, 5, 9), table)
     assert _ids(spark, table) == list(range(5))
