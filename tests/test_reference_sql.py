@@ -13,7 +13,7 @@ import pytest
 import uuid
 
 from lakeload import workspace
-from lakeload.plans import history, ingest, master, reports, steps
+from lakeload.plans import gold, history, ingest, master, reports, steps
 
 
 def _fresh_master(spark, sf_dir):
@@ -34,6 +34,7 @@ CASES = {
     "trim_all_strings": (steps.trim_all_strings, steps.TRIM_ALL_STRINGS_SQL),
     "add_load_date": (steps.add_load_date, steps.ADD_LOAD_DATE_SQL),
     "ingest_parquet_source": (ingest.ingest_parquet_source, ingest.INGEST_PARQUET_SOURCE_SQL),
+    "build_order_facts": (gold.build_order_facts, gold.ORDER_FACTS_SQL),
     "upsert_customer_master": (_fresh_master, master.UPSERT_CUSTOMER_MASTER_SQL),
 }
 
