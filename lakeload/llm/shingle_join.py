@@ -234,13 +234,34 @@ def compare(wanted: DataFrame, homes: DataFrame, sets: DataFrame, similar: Simil
     return cut_lineage(walk_tree(ordered.select("bundle", "part", "role", "id", "tokens"), similar))
 
 
+def open_pairs(ends: DataFrame, homes: DataFrame) -> DataFrame:
+    """Which ``id`` is still to be compared with which ``bundle``.
+
+    ``ends`` has the least and greatest component of each bundle's sets in each slice. Pairs are
+    planned between bundles, so their number does not grow with every set that holds a common slice.
+    Of a pair, the sets of the smaller bundle are compared with the larger one.
+    """
+    side = lambda s: ends.select("slice", *(F.col(c).alias(f"{s}_{c}") for c in ("bundle", "first", "low", "high")))
+    connected = "a_low = a_high and b_low = b_high and a_low = b_low"
+    pairs = side("a").join(side("b"), "slice").where(
+        f"a_bundle <= b_bundle and a_bundle != b_first and b_bundle != a_first and not ({connected})"
+    ).select("a_bundle", "b_bundle").distinct()
+    sizes = cut_lineage(homes.groupBy("bundle").agg(F.count("*").alias("n")))
+    sized = pairs.join(sizes.toDF("a_bundle", "a_n"), "a_bundle").join(sizes.toDF("b_bundle", "b_n"), "b_bundle")
+    smaller = F.least(F.struct("a_n", "a_bundle"), F.struct(F.col("b_n").alias("a_n"), F.col("b_bundle").alias("a_bundle")))["a_bundle"]
+    other = F.when(smaller == F.col("a_bundle"), F.col("b_bundle")).otherwise(F.col("a_bundle"))
+    return sized.select(smaller.alias("from"), other.alias("to")).join(homes.select("id", F.col("bundle").alias("from")), "from").select(
+        F.col("to").alias("bundle"), "id"
+    )
+
+
 def link_texts(docs: DataFrame, similar: Similarity = Similarity(), *, key: str = "doc_id") -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id``, the smallest key reachable by links, per row.
 
     Texts with equal sets are taken as one from the start. The others are bundled by the most
     common slice they hold, and each is compared with the first bundle of its slice, which joins
-    most copies. Then each is compared with all other bundles it shares a slice with, but for those
-    whose sharing sets are connected with it by then. NULL and blank texts have no shingles and no
+    most copies. Then bundles that share a slice are compared with each other, but for those whose
+    sharing sets are all connected by then. NULL and blank texts have no shingles and no
     links. Keys must be unique; other columns are ignored.
     """
     texts = docs.select(F.col(key).alias("id"), "text")
@@ -262,10 +283,10 @@ def link_texts(docs: DataFrame, similar: Similarity = Similarity(), *, key: str
     links = compare(homes.select(F.col("first").alias("bundle"), "id"), homes, sets, similar)
     labels = component_labels(links)
     known = groups.select("slice", "id").join(homes.join(labels.withColumnRenamed("node", "id"), "id", "left"), "id")
-    known = cut_lineage(known.withColumn("component", F.coalesce("component", "id")))
-    others = known.groupBy("slice", F.col("bundle").alias("other")).agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_ends = "other <= bundle and other != first and (low != component or high != component)"
-    rest = known.join(others, "slice").where(open_ends).select(F.col("other").alias("bundle"), "id").distinct()
+    ends = known.withColumn("component", F.coalesce("component", "id")).groupBy("slice", "bundle", "first").agg(
+        F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    rest = open_pairs(cut_lineage(ends), homes)
     labels = component_labels(links.unionByName(compare(rest, homes, sets, similar)))
 
     members = seen.select("id", "n", "sign").join(distinct.select("sign", F.col("first.id").alias("node")), "sign", "left")
