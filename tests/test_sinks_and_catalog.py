@@ -214,9 +214,8 @@ def test_quoted_csv_with_schema_and_dated_folders(spark, scratch):
 @pytest.mark.parametrize("external", [False, True])
 @pytest.mark.parametrize("partition_by", [None, ["day"]])
 def test_failed_overwrite_keeps_the_old_rows(spark, scratch, external, partition_by):
-    table = f"default.kept_{external}_{bool(partition_by)}".lower()
+    table = f"{_db(spark)}.kept"
     path = os.path.join(scratch, "kept") if external else None
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
     good = spark.createDataFrame([(1, "a"), (2, "b")], "id int, day string")
     sinks.write_table(good, table, path=path, partition_by=partition_by)
     fails = good.withColumn("id", F.expr("if(id = 2, raise_error('bad row'), id)").cast("int"))
