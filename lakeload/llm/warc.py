@@ -150,14 +150,17 @@ def assemble(records: DataFrame) -> DataFrame:
 
     Responses and revisits stand for themselves, other records belong to the record named by
     their concurrent-to identifier, or to themselves without one. A missing part is NULL; of
-    repeated records one is kept. Parts that a query does not use are dropped before the shuffle.
+    repeated records one is kept whole, chosen by its digest and headers. Parts that a query does not
+    use are dropped before the shuffle.
     """
     answers = F.col("type").isin("response", "revisit")
     capture = F.when(answers, F.col("record_id")).otherwise(F.coalesce("concurrent_to", "record_id"))
     parts = {"request": F.col("type") == "request", "response": answers, "metadata": F.col("type") == "metadata"}
     columns = [c for c in records.columns if c != "concurrent_to"]
+    # One order for all columns, so that they come from the same record.
+    order = F.struct("payload_digest", "record_id", "target_uri", "type", "refers_to", "payload_bytes")
     found = records.groupBy(capture.alias("capture_id")).agg(*[
-        F.max(F.when(part, F.col(c))).alias(f"{name}_{c}") for name, part in parts.items() for c in columns
+        F.max_by(F.col(c), F.when(part, order)).alias(f"{name}_{c}") for name, part in parts.items() for c in columns
     ])
     nested = [
         F.when(F.col(f"{name}_type").isNotNull(), F.struct(*[F.col(f"{name}_{c}").alias(c) for c in columns])).alias(name)

@@ -163,6 +163,16 @@ def test_archives_round_trip(spark, scratch):
         assert got[k].request.type == "request" and got[k].metadata.type == "metadata"
 
 
+def test_a_repeated_record_is_kept_whole(spark):
+    # Made-up records: two responses with one id, and their request and metadata.
+    kind = "record_id string, type string, concurrent_to string, refers_to string, target_uri string, payload_digest string, payload_bytes long, payload binary"
+    answers = [("r", "response", None, None, "z", "1", 9, b"a"), ("r", "response", None, "x", "a", "2", 1, b"zz")]
+    rows = [*answers, ("q", "request", "r", None, "z", None, 0, b""), ("m", "metadata", "r", None, "z", None, 3, b"abc")]
+    (capture,) = warc.assemble(spark.createDataFrame(rows, kind)).collect()
+    assert tuple(capture.response) == ("r", "response", "x", "a", "2", 1, b"zz")
+    assert (capture.request.record_id, capture.metadata.record_id, bytes(capture.metadata.payload)) == ("q", "m", b"abc")
+
+
 def warc_id(record: str) -> int:
     return int(record.split(":")[2])
 
