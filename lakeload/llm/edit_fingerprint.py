@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -70,28 +70,40 @@ def fingerprint(text: str, table: list[list[int]], places: np.ndarray) -> str:
     return bytes(int(mixed[bisect_right(arrivals, p) - 1]) for p in chosen.tolist()).hex()
 
 
-def fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
+def fingerprints(docs: DataFrame, columns: dict[str, str], *, packed: dict[str, str] | None = None) -> DataFrame:
     """Replace each text column by the fingerprint of its whole text; other columns stay.
 
     ``columns`` maps a text column to the fingerprint's name. NULL and empty texts share one
-    fingerprint of zeros; equal texts have equal fingerprints. A text that a neighbouring row also
-    holds, as after ``with_next``, is walked once.
+    fingerprint of zeros; equal texts have equal fingerprints. ``packed`` maps a text column to a
+    column that keeps its text compressed (``unpack``), for texts that have yet to be shuffled.
     """
+    packed = packed or {}
     rest = [c for c in docs.columns if c not in columns]
 
     def embedded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, places = walk_table(), sampled_places()
-        walked = lru_cache(maxsize=len(columns) + 1)(lambda text: fingerprint(text, table, places))
+        table, places, pack = walk_table(), sampled_places(), zstandard.ZstdCompressor().compress
         for batch in batches:
-            prints = []
+            prints, kept = {c: [] for c in columns}, {c: [] for c in packed}
             for part in (batch.slice(at, ROWS) for at in range(0, len(batch), ROWS)):
-                rows = zip(*(part[c].to_pylist() for c in columns), strict=True)
-                prints += [[walked(text or "") for text in row] for row in rows]
-            found = [pa.array([row[i] for row in prints], pa.string()) for i in range(len(columns))]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in rest), *found], names=[*rest, *columns.values()])
+                for c in columns:
+                    texts = [text or "" for text in part[c].to_pylist()]
+                    prints[c] += [fingerprint(text, table, places) for text in texts]
+                    if c in packed:
+                        kept[c] += [pack(text.encode("utf-8", "replace")) for text in texts]
+            found = [*(pa.array(p, pa.string()) for p in prints.values()), *(pa.array(k, pa.binary()) for k in kept.values())]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[c] for c in rest), *found], names=[*rest, *columns.values(), *packed.values()]
+            )
 
     kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*rest).schema]
-    return docs.mapInArrow(embedded, ", ".join([*kinds, *(f"`{c}` string" for c in columns.values())]))
+    new = [*(f"`{c}` string" for c in columns.values()), *(f"`{c}` binary" for c in packed.values())]
+    return docs.mapInArrow(embedded, ", ".join([*kinds, *new]))
+
+
+def unpack(texts: pd.Series) -> list[str]:
+    """The texts that ``fingerprints`` kept compressed."""
+    read = zstandard.ZstdDecompressor().decompress
+    return [read(text).decode("utf-8") for text in texts]
 
 
 @F.pandas_udf(DoubleType())
@@ -191,11 +203,15 @@ def near_duplicates(prints: DataFrame, *, key: str = "doc_id", threshold: float
     return found.where(best < F.col(key)).select(key, best.alias("duplicate_of"))
 
 
-def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def with_next(
+    docs: DataFrame, key: str, columns: list[str], *, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """Add ``next_<column>`` from the row with the next larger ``key``; the last row gets the first.
 
     Rows are cut into ranges of the key, as many as shuffle partitions; the first row of each
     range is also placed at the end of the range before it, so every window stays within a range.
+    ``prepare`` is applied to the rows where they are read, before they are shuffled; ``columns`` are
+    those it returns.
     """
     count = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     marks = docs.select(F.percentile_approx(key, [i / count for i in range(1, count)] or [0.5], 10_000)).first()[0] or []
@@ -203,11 +219,12 @@ def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
     ranged = docs.withColumn("_range", F.size(F.filter(marks, lambda m: m < F.col(key))))
     firsts = sorted(ranged.groupBy("_range").agg(F.min(key)).collect())
     if not firsts:
-        return docs.select("*", *[F.col(c).alias(f"next_{c}") for c in columns])
+        return prepare(docs).select("*", *[F.col(c).alias(f"next_{c}") for c in columns])
     before = [(first, firsts[i - 1][0]) for i, (_, first) in enumerate(firsts)]
     guests = docs.join(F.broadcast(docs.sparkSession.createDataFrame(before, "_first long, _range int")), F.col(key) == F.col("_first"))
     rows = ranged.withColumn("_guest", F.lit(False)).unionByName(guests.drop("_first").withColumn("_guest", F.lit(True)))
     order = Window.partitionBy("_range").orderBy("_guest", key)
     return (
-        rows.select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns]).where(~F.col("_guest")).drop("_range", "_guest")
+        prepare(rows).select("*", *[F.lead(c).over(order).alias(f"next_{c}") for c in columns])
+        .where(~F.col("_guest")).drop("_range", "_guest")
     )

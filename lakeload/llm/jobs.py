@@ -7,8 +7,10 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from lakeload.llm import (
     corpus,
@@ -117,20 +119,26 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@F.pandas_udf(StringType())
+def continued(text: pd.Series, following: pd.Series) -> pd.Series:
+    """Every text with its second half replaced by the start of the one that follows."""
+    pairs = zip(edit_fingerprint.unpack(text), edit_fingerprint.unpack(following), strict=True)
+    return pd.Series([own[: len(own) - len(own) // 2] + other[: len(own) // 2] for own, other in pairs], dtype="object")
+
+
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they are.
 
-    The edit replaces the second half of a text by the start of the next document.
+    The edit replaces the second half of a text by the start of the next document. Texts are
+    fingerprinted where they are read and travel to their neighbours compressed.
     """
     docs = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    both = edit_fingerprint.with_next(docs, "doc_id", ["text"])
-    size = F.length("text")
-    half = F.floor(size / 2).cast("int")
-    edited = F.concat(F.substr("text", F.lit(1), size - half), F.substr("next_text", F.lit(1), half))
-    staged = both.select("doc_id", size.cast("long").alias("n_chars"), "text", "next_text", edited.alias("edited"))
+    sized = docs.withColumn("n_chars", F.length("text").cast("long"))
+    read = lambda rows: edit_fingerprint.fingerprints(rows, {"text": "fingerprint"}, packed={"text": "packed"})
+    both = edit_fingerprint.with_next(sized, "doc_id", ["packed", "fingerprint"], prepare=read)
+    staged = both.withColumn("edited", continued("packed", "next_packed")).drop("packed", "next_packed")
     staged = staged.withColumn("edited_sha256", F.sha2("edited", 256))
-    names = {"text": "fingerprint", "next_text": "next_fingerprint", "edited": "edited_fingerprint"}
-    prints = cut_lineage(edit_fingerprint.fingerprints(staged, names).select(
+    prints = cut_lineage(edit_fingerprint.fingerprints(staged, {"edited": "edited_fingerprint"}).select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         edit_fingerprint.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
         edit_fingerprint.likeness("fingerprint", "next_fingerprint").alias("near_next"),
