@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -100,17 +100,21 @@ def fingerprints(docs: DataFrame, columns: dict[str, str], *, packed: dict[str,
     return docs.mapInArrow(embedded, ", ".join([*kinds, *new]))
 
 
-def unpack(texts: pd.Series) -> list[str]:
-    """The texts that ``fingerprints`` kept compressed."""
-    read = zstandard.ZstdDecompressor().decompress
-    return [read(text).decode("utf-8") for text in texts]
+def unpack(text: bytes) -> str:
+    """A text that ``fingerprints`` kept compressed."""
+    return zstandard.decompress(text).decode("utf-8")
+
+
+def agreement(a: Iterable[str], b: Iterable[str]) -> np.ndarray:
+    """Share of compared places at which two fingerprints agree, for one pair after the other."""
+    places = lambda prints: np.frombuffer("".join(prints).encode(), dtype="u2").reshape(-1, PLACES)
+    return (places(a) == places(b)).mean(axis=1)
 
 
 @F.pandas_udf(DoubleType())
 def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Share of compared places at which two fingerprints agree."""
-    places = lambda prints: np.frombuffer("".join(prints).encode(), dtype="u2").reshape(-1, PLACES)
-    return pd.Series((places(a) == places(b)).mean(axis=1))
+    """``agreement`` of two columns of fingerprints."""
+    return pd.Series(agreement(a, b))
 
 
 def bands(threshold: float) -> list[tuple[int, int, int, int]]:

@@ -5,12 +5,13 @@ Every job takes the session and the folder of the corpus tables and returns one
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from lakeload.llm import (
     corpus,
@@ -119,11 +120,23 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-@F.pandas_udf(StringType())
-def continued(text: pd.Series, following: pd.Series) -> pd.Series:
-    """Every text with its second half replaced by the start of the one that follows."""
-    pairs = zip(edit_fingerprint.unpack(text), edit_fingerprint.unpack(following), strict=True)
-    return pd.Series([own[: len(own) - len(own) // 2] + other[: len(own) // 2] for own, other in pairs], dtype="object")
+def fingerprint_edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the second half of each text by the start of the next one, and compare fingerprints."""
+    table, places = edit_fingerprint.walk_table(), edit_fingerprint.sampled_places()
+    for batch in batches:
+        digests, prints = [], []
+        for text, following in zip(batch["packed"], batch["next_packed"], strict=True):
+            own = edit_fingerprint.unpack(text.as_py())
+            half = len(own) // 2
+            edited = own[: len(own) - half] + edit_fingerprint.unpack(following.as_py())[:half]
+            digests.append(hashlib.sha256(edited.encode("utf-8")).hexdigest())
+            prints.append(edit_fingerprint.fingerprint(edited, table, places))
+        own = batch["fingerprint"].to_pylist()
+        near = [edit_fingerprint.agreement(own, other) for other in (prints, batch["next_fingerprint"].to_pylist())]
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], batch["n_chars"], pa.array(digests, pa.string()), batch["fingerprint"], pa.array(prints, pa.string()), *map(pa.array, near)],
+            names=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"],
+        )
 
 
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,12 +149,9 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     sized = docs.withColumn("n_chars", F.length("text").cast("long"))
     read = lambda rows: edit_fingerprint.fingerprints(rows, {"text": "fingerprint"}, packed={"text": "packed"})
     both = edit_fingerprint.with_next(sized, "doc_id", ["packed", "fingerprint"], prepare=read)
-    staged = both.withColumn("edited", continued("packed", "next_packed")).drop("packed", "next_packed")
-    staged = staged.withColumn("edited_sha256", F.sha2("edited", 256))
-    prints = cut_lineage(edit_fingerprint.fingerprints(staged, {"edited": "edited_fingerprint"}).select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        edit_fingerprint.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-        edit_fingerprint.likeness("fingerprint", "next_fingerprint").alias("near_next"),
+    prints = cut_lineage(both.mapInArrow(
+        fingerprint_edits,
+        "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double",
     ))
     return prints.join(edit_fingerprint.near_duplicates(prints), "doc_id", "left")
 
