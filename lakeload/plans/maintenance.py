@@ -57,18 +57,23 @@ def deleted_customers(snapshots: DataFrame) -> DataFrame:
 
 
 def purge_customers(deleted: DataFrame, table: str, column: str = "load_dt") -> list[dt.date]:
-    """Remove all rows of the customers in ``deleted`` from a table partitioned by day.
+    """Remove all rows of the customers in ``deleted``; rows without a customer stay."""
+    return purge_rows(deleted, table, "customer_id", column)
+
+
+def purge_rows(deleted: DataFrame, table: str, key: str, column: str = "load_dt") -> list[dt.date]:
+    """Remove the rows whose ``key`` is in ``deleted`` from a table partitioned by day.
 
     Returns the days that held any, which are the only ones whose files change. Rows without a
-    customer stay.
+    key stay.
     """
     spark = deleted.sparkSession
     finish_rewrite(spark, table)
     held = spark.table(table)
-    days = sorted(r[0] for r in held.join(deleted, "customer_id", "left_semi").select(column).distinct().collect())
+    days = sorted(r[0] for r in held.join(deleted, key, "left_semi").select(column).distinct().collect())
     if not days:
         return days
-    kept = held.where(F.col(column).isin(days)).join(deleted, "customer_id", "left_anti").select(held.columns)
+    kept = held.where(F.col(column).isin(days)).join(deleted, key, "left_anti").select(held.columns)
     left = {r[0] for r in kept.select(column).distinct().collect()}
     rewrite_days(kept.hint("rebalance", column), table, column)
     for day in days:

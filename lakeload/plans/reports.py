@@ -73,9 +73,7 @@ def count_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def read_optional_source(spark: SparkSession, source_dir: str, day: dt.date | str = "2024-01-15") -> DataFrame:
     """For one drop day: each format is ``loaded`` with its record count, or ``skipped``."""
     day = dt.date.fromisoformat(day) if isinstance(day, str) else day
-    zone = LandingZone(spark, source_dir)
-    files = zone.files().where(F.col("drop_date") == F.lit(day)).select("file_id", "format")
-    per_file = records_per_file(zone).join(files.select("file_id"), "file_id", "inner")
+    per_file = records_per_file(LandingZone(spark, source_dir).of_files(F.col("drop_date") == F.lit(day)))
     # A text file counts as present when it has any line; a Parquet file when it is listed.
     present = per_file.where((F.col("format") == "parquet") | F.col("records").isNotNull())
     totals = present.groupBy(F.col("format").alias("source")).agg(F.sum("records").alias("rows"))

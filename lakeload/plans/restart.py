@@ -1,13 +1,11 @@
 """Restartable, file-grained ingest of every landed file into the consolidated table.
 
 Files are loaded in arrival order, a chunk of files per Spark job; the chunks are cut on the
-cluster and only one chunk's file ids reach the driver at a time. Each job overwrites, with
-dynamic partition overwrite, exactly the ``(load_dt, file_id)`` partitions of its own files,
-then appends the chunk's file ids to a commit log in the shared folder. On restart, committed
-files are skipped. A file whose output was written but not yet logged (the job stopped in
-between) is simply loaded again: its partitions are overwritten, never added twice, and output
-of a job that failed before its commit was never visible. So any stop and restart gives the
-same table as one uninterrupted run.
+cluster and only one chunk's file ids reach the driver at a time. Each job appends its files' rows
+to the table, partitioned by load date, and then the file ids to a commit log in the shared
+folder. On restart, committed files are skipped. What a job left in the table without logging it,
+wholly or in part, is removed first, by rewriting the days of those files alone. So any stop and
+restart gives the same table as one uninterrupted run.
 """
 
 from __future__ import annotations
@@ -21,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lakeload import catalog, sinks, workspace
 from lakeload.functions.conform import TARGET_COLUMNS
-from lakeload.plans import ingest
+from lakeload.plans import ingest, maintenance
 from lakeload.sources.json_text import CORRUPT
 from lakeload.sources.landing import FORMATS, LandingZone
 
@@ -30,15 +28,16 @@ log = logging.getLogger(__name__)
 RESTART_COLUMNS = [*TARGET_COLUMNS, "source_system", "file_id", "load_dt"]
 
 
-class Interrupted(RuntimeError):
-    """Raised when a run is told to stop early (``stop_after``), as a crash would stop it."""
+def committed_files(spark: SparkSession, commit_log: str) -> DataFrame:
+    """Ids of the files that the log holds; none only if it has not been started."""
+    if not workspace.has_data_files(spark, commit_log):
+        return spark.createDataFrame([], "file_id bigint")
+    return spark.read.parquet(commit_log).select("file_id").distinct()
 
 
-def _committed(spark: SparkSession, log_path: str) -> DataFrame:
-    try:
-        return spark.read.parquet(log_path).select("file_id").distinct()
-    except Exception:
-        return spark.createDataFrame([], "file_id bigint")
+def commit_files(spark: SparkSession, file_ids: Sequence[int], commit_log: str) -> None:
+    spark.createDataFrame([(i,) for i in file_ids], "file_id bigint").write.mode("append").parquet(commit_log)
+    log.info("committed %d files", len(file_ids))
 
 
 def _rows_of(zone: LandingZone, fmt: str, file_ids: Sequence[int]) -> DataFrame:
@@ -60,15 +59,8 @@ def restartable_ingest(
     commit_log: str,
     *,
     files_per_job: int = 64,
-    stop_after: int | None = None,
-    write_without_commit: bool = False,
 ) -> DataFrame:
-    """Load every landed file with content exactly once into ``table`` at ``location``.
-
-    ``stop_after`` stops the run after that many committed chunks (as a crash would);
-    ``write_without_commit`` additionally writes the next chunk's output without logging it,
-    the state a crash between write and commit leaves behind.
-    """
+    """Load every landed file with content exactly once into ``table`` at ``location``."""
     zone = LandingZone(spark, source_dir)
     db = table.split(".")[0] if "." in table else None
     if db:
@@ -77,17 +69,19 @@ def restartable_ingest(
         ddl = ", ".join(
             [f"{c} {ingest.TARGET_TYPES[c]}" for c in TARGET_COLUMNS] + ["source_system string", "file_id bigint", "load_dt date"]
         )
-        catalog.create_table(spark, table, ddl, location=location, partition_by=["load_dt", "file_id"])
-    done = _committed(spark, commit_log)
+        catalog.create_table(spark, table, ddl, location=location, partition_by=["load_dt"])
+    done = committed_files(spark, commit_log)
     pending = (
         zone.files()
         .where(F.col("format").isin(list(FORMATS)))
         .join(done, "file_id", "left_anti")
-        .select("file_id", "format", "arrived_ts")
+        .select("file_id", "format", "arrived_ts", F.col("drop_date").alias("load_dt"))
     )
     n = pending.count()
     if n == 0:
         return spark.table(table).select(*RESTART_COLUMNS)
+    held = spark.table(table).select("load_dt", "file_id").join(pending, ["load_dt", "file_id"], "left_semi")
+    maintenance.purge_rows(workspace.cut_lineage(held.select("file_id").distinct()), table, "file_id")
     # The run's work plan: pending files cut into arrival-ordered chunks by a distributed range
     # partitioning, written once so every chunk keeps the same files while the run proceeds.
     plan_path = workspace.fresh_location(spark, "ingest-plan")
@@ -99,19 +93,14 @@ def restartable_ingest(
     )
     plan = spark.read.parquet(plan_path)
     chunks = [r.chunk for r in plan.select("chunk").distinct().orderBy("chunk").collect()]
-    for n_done, k in enumerate(chunks):
+    for k in chunks:
         chunk = plan.where(F.col("chunk") == k).select("file_id", "format").collect()
-        if stop_after is not None and n_done >= stop_after:
-            if write_without_commit:
-                _write_chunk(spark, zone, table, chunk)
-            raise Interrupted(f"stopped after {n_done} chunks")
-        _write_chunk(spark, zone, table, chunk)
-        spark.createDataFrame([(r.file_id,) for r in chunk], "file_id bigint").write.mode("append").parquet(commit_log)
-        log.info("committed %d files", len(chunk))
+        append_files(spark, zone, table, chunk)
+        commit_files(spark, [r.file_id for r in chunk], commit_log)
     return spark.table(table).select(*RESTART_COLUMNS)
 
 
-def _write_chunk(spark: SparkSession, zone: LandingZone, table: str, chunk: Sequence) -> None:
+def append_files(spark: SparkSession, zone: LandingZone, table: str, chunk: Sequence) -> None:
     frames = []
     for fmt in FORMATS:
         ids = [r.file_id for r in chunk if r.format == fmt]
@@ -122,7 +111,7 @@ def _write_chunk(spark: SparkSession, zone: LandingZone, table: str, chunk: Sequ
     rows = frames[0]
     for f in frames[1:]:
         rows = rows.unionByName(f)
-    sinks.replace_partitions(rows, table)
+    sinks.write_table(rows, table, "append", partition_by=["load_dt"])
 
 
 def restart_interrupted_ingest(

@@ -100,18 +100,28 @@ def test_approx_distinct_is_exact_for_small_days(spark, drops_zone):
     assert got == {dt.date(2024, 1, 1): 2.0, dt.date(2024, 1, 2): 2.0}
 
 
-@pytest.mark.parametrize("stop_after,unlogged", [(1, True), (2, False)])
-def test_restart_at_any_point_matches_uninterrupted(spark, sf0001, stop_after, unlogged):
+@pytest.mark.parametrize("step,calls", [("commit_files", 1), ("append_files", 2)])
+def test_restart_at_any_point_matches_uninterrupted(spark, sf0001, monkeypatch, step, calls):
     def run(stop):
         name = f"r_{uuid.uuid4().hex[:8]}.t"
         loc, log = workspace.fresh_location(spark, "r"), workspace.fresh_location(spark, "r-log")
         if stop is not None:
-            with pytest.raises(restart.Interrupted):
-                restart.restartable_ingest(spark, sf0001, name, loc, log, files_per_job=3, stop_after=stop, write_without_commit=unlogged)
-        return Counter(tuple(r) for r in restart.restartable_ingest(spark, sf0001, name, loc, log, files_per_job=3).collect())
+            whole, left = getattr(restart, step), iter(range(stop))
+
+            def interrupted(*args):
+                if next(left, None) is None:
+                    raise InterruptedError
+                return whole(*args)
+
+            with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+                patched.setattr(restart, step, interrupted)
+                restart.restartable_ingest(spark, sf0001, name, loc, log, files_per_job=3)
+        out = restart.restartable_ingest(spark, sf0001, name, loc, log, files_per_job=3)
+        assert [c.name for c in spark.catalog.listColumns(name) if c.isPartition] == ["load_dt"]
+        return Counter(tuple(r) for r in out.collect())
 
     clean = run(None)
-    assert run(stop_after) == clean
+    assert run(calls) == clean
     consolidated = Counter(
         tuple(r)
         for r in ingest.consolidated_rows(LandingZone(spark, sf0001), "2024-03-01").drop("load_dt", "source_system").collect()
@@ -119,6 +129,23 @@ def test_restart_at_any_point_matches_uninterrupted(spark, sf0001, stop_after, u
     assert Counter(k[:12] for k in clean.elements()) == consolidated
 
 
+def test_an_unreadable_commit_log_stops_the_load(spark, scratch):
+    with open(os.path.join(scratch, "part-0.parquet"), "wb") as broken:
+        broken.write(b"made-up bytes that are no Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        restart.committed_files(spark, scratch).collect()
+    assert restart.committed_files(spark, os.path.join(scratch, "none")).count() == 0
+
+
+def test_one_day_of_optional_sources(spark, scratch):
+    files = [file_row(1, "CSV", "2024-01-01"), file_row(2, "json", "2024-01-01"), file_row(3, "parquet", "2024-01-02"), file_row(4, "csv", "2024-01-02")]
+    zone = write_zone(scratch, files=files, csv=[*text_lines(1, ["customer_id,amount", "1,5", "2,6"]), *text_lines(4, ["customer_id"])], drops=[{"file_id": 3}] * 2)
+    day = lambda d: {r.source: (r.status, r.rows) for r in reports.read_optional_source(spark, zone, d).collect()}
+    assert day("2024-01-01") == {"csv": ("loaded", 2), "json": ("skipped", None), "parquet": ("skipped", None)}
+    assert day("2024-01-02") == {"csv": ("loaded", 0), "json": ("skipped", None), "parquet": ("loaded", 2)}
+    assert {r.source: r.rows for r in reports.count_source_rows(spark, zone).collect()} == {"csv": 2, "json": 0, "parquet": 2}
+
+
 def test_required_columns_stop_rejected_files(spark, scratch):
     # Files made up for the test: one CSV file lacks the amount column, one JSON file has no
     # record with a zip_code key.
