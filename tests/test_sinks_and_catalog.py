@@ -92,6 +92,9 @@ def test_unavailable_format_fails_without_fallback(spark, scratch):
     with pytest.raises(Exception, match="(?i)delta"):
         sinks.write_table(_rows(spark, [1]), t, "overwrite", format="delta", path=os.path.join(scratch, "t"))
     assert not catalog.table_exists(spark, t)
+    with pytest.raises(Exception, match="(?i)delta"):
+        catalog.create_table(spark, t, "id bigint, load_dt date", format="delta", partition_by=["load_dt"])
+    assert not catalog.table_exists(spark, t)
     with pytest.raises(RuntimeError, match="Delta"):
         readers.read_delta(spark, os.path.join(scratch, "t")).collect()
 
