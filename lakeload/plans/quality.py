@@ -64,7 +64,7 @@ def read_json_multiline(spark: SparkSession, source_dir: str) -> DataFrame:
 _INT = r"^[+-]?[0-9]+$"
 _DOUBLE = r"^(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?(?:Z|[+-][0-9]{2}:?[0-9]{2})?$"
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?(?:Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
 _BOOLEAN = r"(?i)^(?:true|false)$"
 # Candidate types in the order inference tries them.
 CSV_TYPE_ORDER = ["int", "bigint", "double", "date", "timestamp", "boolean"]

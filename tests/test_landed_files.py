@@ -10,12 +10,12 @@ from lakeload.plans import quality, reports
 
 
 def test_inferred_csv_types_fit_every_value(spark, scratch):
-    csv = text_lines(1, ["id,big,amount,day,flag,seen,mixed", "1,3000000000,2,2024-01-01,true,2024-01-01 10:00:00,1", "2,4,2.5,2024-02-29,false,,x"])
+    csv = text_lines(1, ["id,big,amount,day,flag,seen,both,mixed", "1,3000000000,2,2024-01-01,true,2024-01-01 10:00:00,2024-01-01,1", "2,4,2.5,2024-02-29,false,,2024-01-01T10:00,x"])
     csv += text_lines(2, ["amount,id,extra", "7,8"])
     zone = write_zone(scratch, files=[file_row(1, "csv", "2024-01-01"), file_row(2, "csv", "2024-01-02")], csv=csv)
     got = sorted(tuple(r) for r in quality.infer_csv_schema(spark, zone).select("position", "column_name", "data_type").collect())
     assert [r[1:] for r in got] == [
-        ("id", "int"), ("big", "bigint"), ("amount", "double"), ("day", "date"), ("flag", "boolean"), ("seen", "timestamp"),
+        ("id", "int"), ("big", "bigint"), ("amount", "double"), ("day", "date"), ("flag", "boolean"), ("seen", "timestamp"), ("both", "timestamp"),
         ("mixed", "string"), ("extra", "string"),
     ]
 
