@@ -1,11 +1,12 @@
 """Restartable, file-grained ingest of every landed file into the consolidated table.
 
-Files are loaded in arrival order, a chunk of files per Spark job; the chunks are cut on the
-cluster and only one chunk's file ids reach the driver at a time. Each job appends its files' rows
-to the table, partitioned by load date, and then the file ids to a commit log in the shared
-folder. On restart, committed files are skipped. What a job left in the table without logging it,
-wholly or in part, is removed first, by rewriting the days of those files alone. So any stop and
-restart gives the same table as one uninterrupted run.
+A run reads and cleans all pending files at once, into a table of its own in the shared folder that
+is cut into chunks of files in arrival order. It then takes chunk after chunk: appends the files'
+rows to the table, partitioned by load date, and then the file ids to a commit log. So the costly
+part does not depend on how often progress is committed, and only one chunk's file ids reach the
+driver at a time. On restart, committed files are skipped. What a run left in the table without
+logging it, wholly or in part, is removed first, by rewriting the days of those files alone. So any
+stop and restart gives the same table as one uninterrupted run.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ from lakeload.sources.landing import FORMATS, LandingZone
 
 log = logging.getLogger(__name__)
 
+#: Chunks of a run whose size the caller leaves open: what a stop can cost is one of them.
+CHUNKS = 6
 RESTART_COLUMNS = [*TARGET_COLUMNS, "source_system", "file_id", "load_dt"]
 
 
@@ -40,9 +44,8 @@ def commit_files(spark: SparkSession, file_ids: Sequence[int], commit_log: str)
     log.info("committed %d files", len(file_ids))
 
 
-def _rows_of(zone: LandingZone, fmt: str, file_ids: Sequence[int]) -> DataFrame:
-    """Cleaned records of the given files of one format, stamped with each file's drop day."""
-    zone = zone.restricted(file_ids)
+def _rows_of(zone: LandingZone, fmt: str) -> DataFrame:
+    """Cleaned records of a zone's files of one format, stamped with each file's drop day."""
     raw = ingest.raw_source(zone, fmt)
     if fmt == "json":
         raw = raw.where(F.col(CORRUPT).isNull())
@@ -58,9 +61,12 @@ def restartable_ingest(
     location: str,
     commit_log: str,
     *,
-    files_per_job: int = 64,
+    files_per_job: int | None = None,
 ) -> DataFrame:
-    """Load every landed file with content exactly once into ``table`` at ``location``."""
+    """Load every landed file with content exactly once into ``table`` at ``location``.
+
+    Progress is committed after every ``files_per_job`` files, or else ``CHUNKS`` times a run.
+    """
     zone = LandingZone(spark, source_dir)
     db = table.split(".")[0] if "." in table else None
     if db:
@@ -84,33 +90,26 @@ def restartable_ingest(
     maintenance.purge_rows(workspace.cut_lineage(held.select("file_id").distinct()), table, "file_id")
     # The run's work plan: pending files cut into arrival-ordered chunks by a distributed range
     # partitioning, written once so every chunk keeps the same files while the run proceeds.
-    plan_path = workspace.fresh_location(spark, "ingest-plan")
+    plan_path, rows_path = workspace.fresh_location(spark, "ingest-plan"), workspace.fresh_location(spark, "ingest-rows")
     (
-        pending.repartitionByRange(math.ceil(n / files_per_job), "arrived_ts", "file_id")
+        pending.repartitionByRange(math.ceil(n / files_per_job) if files_per_job else min(n, CHUNKS), "arrived_ts", "file_id")
         .withColumn("chunk", F.spark_partition_id())
         .write.partitionBy("chunk")
         .parquet(plan_path)
     )
     plan = spark.read.parquet(plan_path)
-    chunks = [r.chunk for r in plan.select("chunk").distinct().orderBy("chunk").collect()]
-    for k in chunks:
-        chunk = plan.where(F.col("chunk") == k).select("file_id", "format").collect()
-        append_files(spark, zone, table, chunk)
-        commit_files(spark, [r.file_id for r in chunk], commit_log)
+    part = zone.of_files(plan.select("file_id"))
+    rows = reduce(DataFrame.unionByName, [_rows_of(part, r.format) for r in plan.select("format").distinct().collect()])
+    placed = rows.join(plan.select("file_id", "chunk"), "file_id").hint("rebalance", "chunk", "load_dt")
+    placed.write.partitionBy("chunk").parquet(rows_path)
+    rows = spark.read.schema(placed.schema).parquet(rows_path)
+    for k in [r.chunk for r in plan.select("chunk").distinct().orderBy("chunk").collect()]:
+        append_files(rows.where(F.col("chunk") == k).drop("chunk"), table)
+        commit_files(spark, [r.file_id for r in plan.where(F.col("chunk") == k).select("file_id").collect()], commit_log)
     return spark.table(table).select(*RESTART_COLUMNS)
 
 
-def append_files(spark: SparkSession, zone: LandingZone, table: str, chunk: Sequence) -> None:
-    frames = []
-    for fmt in FORMATS:
-        ids = [r.file_id for r in chunk if r.format == fmt]
-        if ids:
-            frames.append(_rows_of(zone, fmt, ids))
-    if not frames:
-        return
-    rows = frames[0]
-    for f in frames[1:]:
-        rows = rows.unionByName(f)
+def append_files(rows: DataFrame, table: str) -> None:
     sinks.write_table(rows, table, "append", partition_by=["load_dt"])
 
 
@@ -121,7 +120,7 @@ def restart_interrupted_ingest(
     table: str = "customer_consolidated",
     location: str | None = None,
     commit_log: str | None = None,
-    files_per_job: int = 64,
+    files_per_job: int | None = None,
 ) -> DataFrame:
     """Run the restartable ingest to completion and return the consolidated table."""
     name = f"{database}.{table}"

@@ -129,6 +129,15 @@ def test_restart_at_any_point_matches_uninterrupted(spark, sf0001, monkeypatch,
     assert Counter(k[:12] for k in clean.elements()) == consolidated
 
 
+def test_committing_often_does_not_parse_often(spark, sf0001, monkeypatch):
+    raw_source, read = ingest.raw_source, []
+    monkeypatch.setattr(ingest, "raw_source", lambda zone, fmt: read.append(fmt) or raw_source(zone, fmt))
+    log = workspace.fresh_location(spark, "r-log")
+    restart.restartable_ingest(spark, sf0001, f"r_{uuid.uuid4().hex[:8]}.t", workspace.fresh_location(spark, "r"), log, files_per_job=2)
+    assert sorted(read) == ["csv", "json", "parquet"]
+    assert restart.committed_files(spark, log).count() == 12
+
+
 def test_an_unreadable_commit_log_stops_the_load(spark, scratch):
     with open(os.path.join(scratch, "part-0.parquet"), "wb") as broken:
         broken.write(b"made-up bytes that are no Parquet file")
