@@ -138,6 +138,14 @@ def test_committing_often_does_not_parse_often(spark, sf0001, monkeypatch):
     assert restart.committed_files(spark, log).count() == 12
 
 
+def test_audit_counts_repeats_and_sums_exactly(spark):
+    day = dt.date(2024, 1, 1)
+    rows = [(day, "csv", 1, True, "0.10"), (day, "csv", 1, True, "0.20"), (day, "csv", None, None, None), (day, "json", 2, False, None)]
+    table = spark.createDataFrame(rows, "load_dt date, source_system string, customer_id long, is_active boolean, amount string")
+    got = {tuple(r)[1:] for r in reports.audit_by_day(table.withColumn("amount", F.col("amount").cast("decimal(18,2)"))).collect()}
+    assert got == {("csv", 3, 1, 2, Decimal("0.30")), ("json", 1, 1, 0, None)}
+
+
 def test_an_unreadable_commit_log_stops_the_load(spark, scratch):
     with open(os.path.join(scratch, "part-0.parquet"), "wb") as broken:
         broken.write(b"made-up bytes that are no Parquet file")
