@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +82,19 @@ def purge_rows(deleted: DataFrame, table: str, key: str, column: str = "load_dt"
     return days
 
 
+def replace_files(rows: DataFrame, table: str, file_ids: Sequence[int], column: str = "load_dt") -> None:
+    """Make a table partitioned by day hold exactly ``rows`` of the given files.
+
+    Rows that it already holds of them, as after a repeated load, are removed first.
+    """
+    spark = rows.sparkSession
+    finish_rewrite(spark, table)
+    held = spark.table(table)
+    if not held.where(F.col("file_id").isin(list(file_ids))).isEmpty():
+        purge_rows(spark.createDataFrame([(i,) for i in file_ids], "file_id bigint"), table, "file_id", column)
+    sinks.write_table(rows.select(held.columns).hint("rebalance", column), table, "append", partition_by=[column])
+
+
 # --- merging files -------------------------------------------------------------------------
 
 

@@ -1,15 +1,15 @@
 """Structured Streaming jobs driven by file arrivals.
 
-A landing system announces each file as it lands by dropping a small Parquet file with the
-file's ``landing_files`` row into an *arrivals* folder (as object-store event notifications
-do). These jobs read that folder with ``readStream`` (oldest first, a bounded number of
+A landing system announces files as they land by dropping a small Parquet file with their
+``landing_files`` rows, one or many, into an *arrivals* folder (as object-store event
+notifications do). These jobs read that folder with ``readStream`` (oldest first, a bounded number of
 announcements per micro-batch), look up each announced file's content in the landing zone
 tables, and write with ``foreachBatch``.
 
 Every sink write is idempotent per file, so a micro-batch replayed after a failure, or a
-restart from the checkpoint, changes nothing: drops are written with dynamic overwrite of
-their own ``(load_dt, file_id)`` partitions, the master merge is a ``max``, alerts and per-file
-count facts overwrite their file's partition. Progress (offsets and commits) and per-file state
+restart from the checkpoint, changes nothing: drops, alerts and per-file counts are appended
+after removing what their table already holds of the same files, and the master merge is a
+``max``. Tables are partitioned by day, so their partitions do not grow with the files. Progress (offsets and commits) and per-file state
 live in the checkpoint folder, under the shared folder.
 """
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lakeload import catalog, sinks
 from lakeload.functions.dates import utc_date
-from lakeload.plans import ingest, master
+from lakeload.plans import ingest, maintenance, master
 from lakeload.plans.reports import records_per_file
 from lakeload.sources.json_text import CORRUPT, json_records
 from lakeload.sources.landing import LandingZone
@@ -83,7 +83,7 @@ def stream_ingest_drops(
             [f"{c} {ingest.TARGET_TYPES[c]}" for c in ingest.TARGET_COLUMNS]
             + ["tags array<string>", "updated_ts timestamp", "file_id bigint", "load_dt date"]
         )
-        catalog.create_table(spark, table, ddl, location=location, partition_by=["load_dt", "file_id"])
+        catalog.create_table(spark, table, ddl, location=location, partition_by=["load_dt"])
     zone = LandingZone(spark, source_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -94,7 +94,7 @@ def stream_ingest_drops(
         drops = part.drops("drop_date")
         rows = ingest.clean_source(drops, "parquet", None, keep=("file_id", "drop_date"))
         rows = rows.withColumn("load_dt", F.col("drop_date"))
-        sinks.replace_partitions(rows, table)
+        maintenance.replace_files(rows, table, ids)
 
     run_until_caught_up(arrivals(spark, arrivals_dir, files_per_batch), write, checkpoint)
     spark.catalog.refreshTable(table)
