@@ -185,7 +185,7 @@ def stream_corrupt_json_alerts(
     """Append an alert per unparsable JSON line (or document) of each announced JSON file."""
     if not catalog.table_exists(spark, table):
         catalog.create_table(
-            spark, table, "line_no int, line string, sender string, file_id bigint", location=location, partition_by=["file_id"]
+            spark, table, "line_no int, line string, sender string, file_id bigint, load_dt date", location=location, partition_by=["load_dt"]
         )
     zone = LandingZone(spark, source_dir)
 
@@ -195,9 +195,9 @@ def stream_corrupt_json_alerts(
             return
         part = zone.restricted(ids)
         bad = json_records(part).where(F.col(CORRUPT).isNotNull())
-        senders = part.files().select("file_id", "sender")
-        alerts = bad.join(senders, "file_id", "inner").select("line_no", F.col(CORRUPT).alias("line"), "sender", "file_id")
-        sinks.replace_partitions(alerts, table)
+        senders = part.files().select("file_id", "sender", F.col("drop_date").alias("load_dt"))
+        alerts = bad.join(senders, "file_id", "inner").select("line_no", F.col(CORRUPT).alias("line"), "sender", "file_id", "load_dt")
+        maintenance.replace_files(alerts, table, ids)
 
     run_until_caught_up(arrivals(spark, arrivals_dir, files_per_batch), write, checkpoint)
     spark.catalog.refreshTable(table)
