@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload import catalog, sinks
+from lakeload import catalog
 from lakeload.functions.dates import utc_date
 from lakeload.plans import ingest, maintenance, master
 from lakeload.plans.reports import records_per_file
@@ -131,8 +131,8 @@ def stream_daily_record_counts(
     """Keep per (drop day, format) the files, records and late records seen so far.
 
     Each micro-batch counts the records of its announced files (reading only those files'
-    rows) and writes one fact row per file into a per-file state table kept with the
-    checkpoint, overwriting that file's partition, so replays never double count. The running
+    rows) and writes one fact row per file into a state table kept with the checkpoint, in
+    place of that file's earlier one, so replays never double count. The running
     totals are then re-derived from the state table, which has one row per file, and a late
     file simply updates its own drop day's row.
     """
@@ -141,9 +141,9 @@ def stream_daily_record_counts(
         catalog.create_table(
             spark,
             state_table,
-            "drop_date date, source_system string, records bigint, late_records bigint, file_id bigint",
+            "source_system string, records bigint, late_records bigint, file_id bigint, drop_date date",
             location=f"{checkpoint.rstrip('/')}/state",
-            partition_by=["file_id"],
+            partition_by=["drop_date"],
         )
     zone = LandingZone(spark, source_dir)
 
@@ -153,9 +153,8 @@ def stream_daily_record_counts(
             return
         counts = records_per_file(zone.restricted(ids)).select("file_id", "records")
         late = utc_date(F.col("arrived_ts")) > F.col("drop_date")
-        facts = batch.select("file_id", "drop_date", F.col("format").alias("source_system"), late.alias("late")).join(
-            counts, "file_id", "left"
-        )
+        facts = batch.select("file_id", "drop_date", F.col("format").alias("source_system"), late.alias("late"))
+        facts = facts.dropDuplicates(["file_id"]).join(counts, "file_id", "left")
         facts = facts.select(
             "drop_date",
             "source_system",
@@ -163,7 +162,7 @@ def stream_daily_record_counts(
             F.when(F.col("late"), F.col("records")).otherwise(F.lit(0)).cast("bigint").alias("late_records"),
             "file_id",
         )
-        sinks.replace_partitions(facts, state_table)
+        maintenance.replace_files(facts, state_table, ids, "drop_date")
 
     run_until_caught_up(arrivals(spark, arrivals_dir, files_per_batch), write, checkpoint)
     spark.catalog.refreshTable(state_table)
