@@ -144,6 +144,16 @@ def replace_day(df: DataFrame, table: str, day: dt.date, column: str = "load_dt"
     spark.catalog.refreshTable(table)
 
 
+def replace_days(df: DataFrame, table: str, days: Sequence[dt.date], column: str = "load_dt") -> None:
+    """Make the partitions of ``days`` hold exactly ``df``, which has rows of no other days."""
+    spark = df.sparkSession
+    held = {r[0] for r in spark.table(table).where(F.col(column).isin(list(days))).select(column).distinct().collect()}
+    emptied = held - {r[0] for r in df.select(column).distinct().collect()} if held else held
+    replace_partitions(df.hint("rebalance", column), table)
+    for day in sorted(emptied):
+        replace_day(df.where("false").drop(column), table, day, column)
+
+
 def replace_partitions(df: DataFrame, table: str) -> None:
     """Overwrite only the partitions of ``table`` that occur in ``df``; others are untouched."""
     spark = df.sparkSession

@@ -55,3 +55,14 @@ def test_a_day_that_turns_out_empty_is_cleared(spark, scratch):
     daily.run_day(spark, emptied, day, database)
     assert spark.table(f"{database}.{daily.CUSTOMERS}").count() == 0
     assert [tuple(r) for r in spark.table(f"{database}.{daily.RUN_LOG}").collect()] == [(day, 1, 0, 0, 0, 0, 0)]
+
+
+def test_overdue_days_are_caught_up_together(spark, scratch, monkeypatch):
+    root, run_days, groups, logs = _zone(os.path.join(scratch, "zone")), daily.run_days, [], []
+    monkeypatch.setattr(daily, "run_days", lambda *args: groups.append(len(args[2])) or run_days(*args))
+    for at_once in (1, 2, daily.DAYS_AT_ONCE):
+        monkeypatch.setattr(daily, "DAYS_AT_ONCE", at_once)
+        database = f"daily_{uuid.uuid4().hex[:8]}"
+        daily.run_daily_loads(spark, root, database)
+        logs.append({t: sorted(map(str, spark.table(f"{database}.{t}").collect())) for t in [*daily.TABLES, daily.RUN_LOG]})
+    assert groups == [1, 1, 1, 2, 1, 3] and logs[0] == logs[1] == logs[2]
