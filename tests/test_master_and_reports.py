@@ -148,6 +148,13 @@ def test_audit_counts_repeats_and_sums_exactly(spark):
     assert got == {("csv", 3, 1, 2, Decimal("0.30")), ("json", 1, 1, 0, None)}
 
 
+def test_daily_appends_do_not_search_all_drops_again(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(LandingZone, "restricted", lambda *args: pytest.fail("searches the drops for one day's files"))
+    loaded = ingest.ingest_incremental_daily(spark, sf0001, database=f"inc_{uuid.uuid4().hex[:8]}")
+    days = LandingZone(spark, sf0001).drops("drop_date").groupBy("drop_date").count().collect()
+    assert {tuple(r) for r in loaded.groupBy("load_dt").count().collect()} == {tuple(r) for r in days}
+
+
 def test_an_unreadable_commit_log_stops_the_load(spark, scratch):
     with open(os.path.join(scratch, "part-0.parquet"), "wb") as broken:
         broken.write(b"made-up bytes that are no Parquet file")
