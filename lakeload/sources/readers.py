@@ -90,6 +90,10 @@ def read_csv_quoted(
     return read_csv(spark, path, schema=schema, options={"quote": quote, "escape": escape, "multiLine": str(multiline).lower()})
 
 
+#: Never part of a JSON text, whose strings may hold control characters only as escapes.
+DOCUMENT_END = "\x00\x00"
+
+
 def read_json(
     spark: SparkSession,
     path: str | Sequence[str],
@@ -98,8 +102,15 @@ def read_json(
     schema: StructType | str | None = None,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """JSON lines, or one document per file (a top-level array gives one row per element)."""
-    reader = spark.read.options(**{"multiLine": str(multiline).lower(), **(options or {})})
+    """JSON lines, or one document per file (a top-level array gives one row per element).
+
+    Reading numbers as text, Spark goes back to the file for each number of a multi-line document. So
+    with a schema, documents are read as files of one long line, which is done in one go.
+    """
+    opts = {"multiline": str(multiline).lower(), **{k.lower(): v for k, v in (options or {}).items()}}
+    if schema is not None and str(opts["multiline"]).lower() == "true" and not opts.keys() & {"encoding", "charset", "linesep"}:
+        opts |= {"multiline": "false", "linesep": DOCUMENT_END}
+    reader = spark.read.options(**opts)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)

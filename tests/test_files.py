@@ -11,6 +11,7 @@ import pytest
 
 from lakeload import catalog
 from lakeload.plans.files import FileSource, load_files
+from lakeload.sources import readers
 
 
 def _write(folder, name, text):
@@ -63,3 +64,13 @@ def test_modes_that_keep_a_table_are_refused(spark, landed):
     with pytest.raises(ValueError, match="overwrite or append"):
         load_files(spark, [], "no_such_db.t", mode="ignore")
     assert not catalog.table_exists(spark, "no_such_db.t")
+
+
+def test_numbers_of_a_document_are_not_read_one_by_one(spark, scratch):
+    path = os.path.join(scratch, "numbers.json")
+    _write(scratch, "numbers.json", json.dumps([{"customer_id": i, "amount": i + 0.5} for i in range(20_000)], indent=1))
+    statistics = lambda: sum(x.getBytesRead() for x in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+    before = statistics()
+    rows = readers.read_json(spark, path, multiline=True, schema="customer_id string, amount string").where("amount LIKE '%.5'")
+    assert rows.count() == 20_000
+    assert statistics() - before < 3 * os.path.getsize(path)
