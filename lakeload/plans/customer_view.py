@@ -82,7 +82,9 @@ def build_customer_view(
     """
     name = f"{database}.{table}"
     catalog.create_database(spark, database)
-    view = latest_values(sightings(zone or LandingZone(spark, source_dir)))
+    # A maximum of texts is found by sorting, and every value brings its place along. Dealt out evenly,
+    # the records that one task has to sort do not grow with the files.
+    view = latest_values(sightings(zone or LandingZone(spark, source_dir)).hint("rebalance"))
     if merge and catalog.table_exists(spark, name):
         view = merge_views(spark.table(name), view)
     sinks.write_table(view, name, "overwrite", path=ingest.table_location(spark, database, table))

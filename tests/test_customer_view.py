@@ -60,3 +60,10 @@ def test_latest_present_values_win_in_any_order(spark, landed):
         part = zone.of_files(F.col("file_id").isin(ids))
         merged = customer_view.build_customer_view(spark, landed, database, "merged", zone=part, merge=True)
     assert read(merged) == _expected(rows)
+
+
+def test_records_are_dealt_out_before_they_are_sorted(spark, landed, monkeypatch):
+    plans, latest = [], customer_view.latest_values
+    monkeypatch.setattr(customer_view, "latest_values", lambda seen: plans.append(seen._jdf.queryExecution().optimizedPlan().toString()) or latest(seen))
+    customer_view.build_customer_view(spark, landed, f"view_{uuid.uuid4().hex[:8]}")
+    assert plans[0].startswith("RebalancePartitions")
