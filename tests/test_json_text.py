@@ -181,3 +181,10 @@ def test_schema_counts_records_that_repeat_a_key(spark, scratch):
     root = write_zone(scratch, files=[file_row(1, "json", "2024-03-01")], json=text_lines(1, lines))
     got = {r.column_name: r.data_type for r in infer_json_schema(spark, root).collect()}
     assert got == {"customer_id": "bigint", "amount": "double", "extra": "boolean"}
+
+
+def test_a_filter_on_parsed_records_does_not_parse_them_again(spark):
+    texts = spark.createDataFrame([('{"customer_id": 1}',), ('{"customer_id": ',)], "text string")
+    kept = parse_records(texts).where("_corrupt_record IS NULL AND customer_id IS NOT NULL")
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    assert [r.customer_id for r in kept.collect()] == ["1"]
