@@ -140,6 +140,26 @@ def test_committing_often_does_not_parse_often(spark, sf0001, monkeypatch):
     assert restart.committed_files(spark, log).count() == 12
 
 
+def test_a_resumed_load_reads_only_new_and_changed_files(spark, scratch, monkeypatch):
+    # Made-up files: between the runs, file 2 is sent again with other content and file 4 arrives.
+    def zone(second, *more):
+        files = [file_row(1, "csv", "2024-01-01"), file_row(2, "csv", "2024-01-02", arrived=second), file_row(3, "json", "2024-01-03"), *more]
+        csv = [*text_lines(1, ["customer_id", "1"]), *text_lines(2, ["customer_id", str(second.day)]), *text_lines(4, ["customer_id", "4"])]
+        return write_zone(os.path.join(scratch, "z"), files=files, csv=csv, json=text_lines(3, ['{"customer_id": 3}']))
+
+    raw_source, read = ingest.raw_source, []
+    monkeypatch.setattr(ingest, "raw_source", lambda zone, fmt: read.append((fmt, zone.files_of(fmt).count())) or raw_source(zone, fmt))
+    to = f"r_{uuid.uuid4().hex[:8]}.t", workspace.fresh_location(spark, "r"), workspace.fresh_location(spark, "r-log")
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(restart, "commit_files", lambda *args: 1 / 0)
+        restart.restartable_ingest(spark, zone(dt.datetime(2024, 1, 2, tzinfo=UTC)), *to, files_per_job=1)
+    assert sorted(read) == [("csv", 2), ("json", 1)]
+    read.clear()
+    out = restart.restartable_ingest(spark, zone(dt.datetime(2024, 1, 20, tzinfo=UTC), file_row(4, "csv", "2024-01-04")), *to)
+    assert sorted((r.file_id, r.customer_id) for r in out.collect()) == [(1, 1), (2, 20), (3, 3), (4, 4)]
+    assert read == [("csv", 2)]
+
+
 def test_audit_counts_repeats_and_sums_exactly(spark):
     day = dt.date(2024, 1, 1)
     rows = [(day, "csv", 1, True, "0.10"), (day, "csv", 1, True, "0.20"), (day, "csv", None, None, None), (day, "json", 2, False, None)]
