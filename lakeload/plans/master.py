@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload import catalog, sinks, workspace
-from lakeload.functions.conform import TARGET_COLUMNS
+from lakeload.functions.conform import DEFAULT_TRIM_COLUMNS, TARGET_COLUMNS
 from lakeload.functions.dates import utc_date
+from lakeload.operators.cleaning import standardize
 from lakeload.plans import ingest
 from lakeload.sources.landing import LandingZone
 
@@ -32,7 +33,8 @@ STORED_MASTER_COLUMNS = [*MASTER_COLUMNS, "source_arrived_ts", "source_file_id"]
 
 def cleaned_versions(drops: DataFrame) -> DataFrame:
     """Drop rows (with ``arrived_ts``) cleaned as in the Parquet load, ready to merge."""
-    cleaned = ingest.clean_source(drops, "parquet", None, keep=("file_id", "arrived_ts"))
+    columns = drops.select("file_id", "arrived_ts", *MASTER_COLUMNS)
+    cleaned = standardize(columns, trim=DEFAULT_TRIM_COLUMNS, cast_map=ingest.TARGET_CAST_MAP, stamp=False)
     return cleaned.where(F.col("customer_id").isNotNull()).select(
         *MASTER_COLUMNS, F.col("arrived_ts").alias("source_arrived_ts"), F.col("file_id").alias("source_file_id")
     )

@@ -65,7 +65,7 @@ def run_until_caught_up(stream: DataFrame, batch: Callable[[DataFrame, int], Non
 
 def _file_ids(batch: DataFrame, fmt: str | None = None) -> list[int]:
     rows = batch if fmt is None else batch.where(F.col("format") == fmt)
-    return [r.file_id for r in rows.select("file_id").distinct().collect()]
+    return sorted({r.file_id for r in rows.select("file_id").collect()})
 
 
 # --- drops into the partitioned table ------------------------------------------------------

@@ -63,6 +63,16 @@ def test_master_is_order_independent_and_idempotent(spark, drops_zone):
     assert _master(spark, drops_zone, [[1], [2], [2], [3], [1]]) == all_at_once
 
 
+def test_views_of_a_zone_read_its_schemas_once(spark, drops_zone):
+    zone = LandingZone(spark, drops_zone)
+    whole, group = zone.table("customer_drops"), f"views-{uuid.uuid4().hex[:8]}"
+    spark.sparkContext.setJobGroup(group, "views of a zone")
+    views = [view.table("customer_drops") for view in (zone.restricted([1]), zone.restricted([2]).restricted([2]))]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+    assert [v.count() for v in views] == [3, 3] and all(v.schema == whole.schema for v in views)
+
+
 def test_append_snapshot_numbers_loads_and_rejects_empty(spark, drops_zone, scratch):
     db = f"s_{uuid.uuid4().hex[:8]}"
     catalog.create_database(spark, db)
